@@ -130,3 +130,12 @@ def parse_as(c: Column | str, data_type: str, strip: str = "") -> Column:
     if t == "string":
         return _col(c).cast("string")
     return _col(c).try_cast(t)
+
+
+def whole_number(c: Column | str, to: str = "bigint") -> Column:
+    """Text that is a whole number after trimming white space, as ``to``; anything else NULL.
+
+    Used for listing ids: broken rows whose id holds a text fragment get NULL.
+    """
+    s = strip_blanks(c)
+    return F.when(s.rlike(r"^[+-]?[0-9]+$"), s).try_cast(to)

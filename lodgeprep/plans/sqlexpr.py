@@ -61,3 +61,9 @@ def text_cols(cols: Sequence[str], table_cols: Sequence[str] | None = None) -> s
 def table(name: str) -> str:
     """Tables are registered as views under their names."""
     return name
+
+
+def whole_id(e: str) -> str:
+    """A listing id that is a whole number after trimming, as BIGINT, else NULL."""
+    t = trimmed(e)
+    return f"TRY_CAST(CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN {t} END AS BIGINT)"
