@@ -28,7 +28,7 @@ def register_table(spark: SparkSession, path: str, database: str, name: str,
     """
     ensure_database(spark, database, database_location)
     full = f"{_ident(database)}.{_ident(name)}"
-    if spark.catalog.tableExists(name, database):
+    if spark.catalog.tableExists(f"{database}.{name}"):
         spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {full}")
     else:

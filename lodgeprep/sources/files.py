@@ -23,10 +23,12 @@ def read_csv_dialect(spark: SparkSession, path: str, quote: str = "'", trim: boo
                      schema: StructType | str | None = None) -> DataFrame:
     """Reads comma-separated text quoted with ``quote`` and padded with blanks, all as text.
 
-    White space around values is trimmed when ``trim``; empty values become NULL. A header
+    Quoted values may span lines. White space around values is trimmed when ``trim``; empty
+    values become NULL. A header
     with a single column means the file is not in this dialect and is rejected.
     """
     reader = (spark.read.option("header", True).option("sep", ",").option("quote", quote)
+              .option("multiLine", True)
               .option("escape", "\\").option("ignoreLeadingWhiteSpace", trim)
               .option("ignoreTrailingWhiteSpace", trim).option("mode", "PERMISSIVE"))
     if schema is not None:
