@@ -140,13 +140,18 @@ _OBS = ("SELECT " + ", ".join(S.q(c) for c in _LATEST45)
         + ", ".join(S.q(c) for c in _LATEST45)
         + ", batch_id, CAST(delivered_at AS TIMESTAMP), delivery_id FROM latest_deliveries")
 
+def _nulls_first(c: str) -> str:
+    """A struct field that orders like Spark's: NULL below every value."""
+    return f"'{c}': {{'n': {S.q(c)} IS NOT NULL, 'v': {S.q(c)}}}"
+
+
 # Newest observation per listing over the snapshot and all deliveries.
 UPSERT_LATEST_STATE_SQL = (
-    f"WITH o AS ({_OBS})\nSELECT " + ", ".join(f"w.{S.q(c)} AS {S.q(c)}" for c in
+    f"WITH o AS ({_OBS})\nSELECT " + ", ".join(f"w.{S.q(c)}.v AS {S.q(c)}" for c in
                                                _LATEST45 + STATE_EXTRA)
     + " FROM (SELECT id AS gid, max({'k1': coalesce(last_scraped, ''), 'k2': "
       "coalesce(delivered_at, TIMESTAMP '0001-01-01'), 'k3': coalesce(delivery_id, -1), "
-    + ", ".join(f"'{c}': {S.q(c)}" for c in _LATEST45 + STATE_EXTRA)
+    + ", ".join(_nulls_first(c) for c in _LATEST45 + STATE_EXTRA)
     + "}) AS w FROM o GROUP BY id)")
 
 # Clean rows of the current state.
@@ -179,13 +184,13 @@ DEDUPED_DELIVERIES_SQL = ("SELECT DISTINCT " + ", ".join(S.q(c) for c in _LATEST
 
 # Newest delivered record per listing.
 STREAM_LATEST_STATE_SQL = (
-    "SELECT " + ", ".join(f"w.{S.q(c)} AS {S.q(c)}" for c in
+    "SELECT " + ", ".join(f"w.{S.q(c)}.v AS {S.q(c)}" for c in
                           _LATEST45 + ["delivery_id", "batch_id", "delivered_at"])
     + " FROM (SELECT id AS gid, max({'k1': coalesce(last_scraped, ''), 'k2': delivered_at, "
       "'k3': delivery_id, "
-    + ", ".join(f"'{c}': {S.q(c)}" for c in _LATEST45 + ["delivery_id", "batch_id"])
-    + ", 'delivered_at': CAST(delivered_at AS TIMESTAMP)}) AS w FROM latest_deliveries "
-      "GROUP BY id)")
+    + ", ".join(_nulls_first(c) for c in _LATEST45 + ["delivery_id", "batch_id"])
+    + ", 'delivered_at': {'n': true, 'v': CAST(delivered_at AS TIMESTAMP)}}) AS w "
+      "FROM latest_deliveries GROUP BY id)")
 
 _DELIVERY_COLUMNS = ["delivery_id", "batch_id", "delivered_at"] + _LATEST45
 # NULLs per column over distinct deliveries.
