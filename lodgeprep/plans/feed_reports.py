@@ -366,6 +366,38 @@ def host_consistency_report(historical: DataFrame) -> DataFrame:
                      | (F.col("superhost_values") > 1))
 
 
+LOADABLE = "loadable"
+
+
+def quarantine_reason(historical: DataFrame) -> Column:
+    """The first failing check of a historical row, or ``loadable``.
+
+    ``bad_id``: the trimmed id is not a whole number fitting 64 bits; ``bad_coordinates``:
+    latitude or longitude missing or not a number; ``bad_price``: a price that is present but
+    not a number after dropping '$' and ','.
+    """
+    price = F.col("price")
+    return (F.when(whole_number("id").isNull(), F.lit("bad_id"))
+            .when(parse_double("latitude").isNull() | parse_double("longitude").isNull(),
+                  F.lit("bad_coordinates"))
+            .when(price.isNotNull() & parse_double(price, strip="$,").isNull(), F.lit("bad_price"))
+            .otherwise(F.lit(LOADABLE)))
+
+
+def split_quarantine(historical: DataFrame, root: str, mode: str = "errorifexists") -> DataFrame:
+    """Writes every historical row exactly once, into ``reason=loadable`` or a quarantine folder.
+
+    One pass and one write: rows are partitioned by their reason, so the loadable rows
+    (``<root>/reason=loadable``, columns unchanged) and each quarantine reason get their own
+    folder. Returns the quarantined rows: col0, id, last_scraped and reason.
+    """
+    historical.withColumn("reason", quarantine_reason(historical)).write.mode(mode) \
+        .partitionBy("reason").parquet(root)
+    spark = historical.sparkSession
+    out = spark.read.schema(historical.schema.add("reason", "string")).parquet(root)
+    return out.where(F.col("reason") != LOADABLE).select("col0", "id", "last_scraped", "reason")
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs reading a folder of feeds.
 
@@ -411,6 +443,9 @@ def duplicate_id_report_job(spark, folder):
     return duplicate_id_report(_h(spark, folder), _l(spark, folder))
 def new_listings_per_scrape_job(spark, folder): return new_listings_per_scrape(_h(spark, folder))
 def host_consistency_report_job(spark, folder): return host_consistency_report(_h(spark, folder))
+def quarantine_unparseable_rows_job(spark, folder):
+    from lodgeprep.sources.workspace import new_folder
+    return split_quarantine(_h(spark, folder), new_folder(spark, "historical-split"))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -569,3 +604,11 @@ HOST_CONSISTENCY_REPORT_SQL = (
     "host_is_superhost IS NULL THEN 1 ELSE 0 END) AS superhost_values FROM listing_history "
     "WHERE host_id IS NOT NULL GROUP BY host_id) WHERE names > 1 OR since_values > 1 OR "
     "superhost_values > 1")
+
+_LAT, _LON = S.dbl(S.q("latitude")), S.dbl(S.q("longitude"))
+# Quarantined historical rows with their first failing check.
+QUARANTINE_UNPARSEABLE_ROWS_SQL = (
+    f"SELECT * FROM (SELECT col0, id, last_scraped, CASE WHEN {_VID} IS NULL THEN 'bad_id' "
+    f"WHEN {_LAT} IS NULL OR {_LON} IS NULL THEN 'bad_coordinates' WHEN price IS NOT NULL AND "
+    f"{_PRICE} IS NULL THEN 'bad_price' ELSE 'loadable' END AS reason FROM listing_history) "
+    f"WHERE reason <> 'loadable'")

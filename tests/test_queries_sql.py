@@ -59,6 +59,8 @@ CASES = {
                                 feed_reports.NEW_LISTINGS_PER_SCRAPE_SQL),
     "host_consistency_report": (feed_reports.host_consistency_report_job,
                                 feed_reports.HOST_CONSISTENCY_REPORT_SQL),
+    "quarantine_unparseable_rows": (feed_reports.quarantine_unparseable_rows_job,
+                                    feed_reports.QUARANTINE_UNPARSEABLE_ROWS_SQL),
     "ingest_latest_snapshot": (publish.ingest_latest_snapshot_job, publish.RAW_SNAPSHOT_SQL),
     "ingest_latest_partitioned_read": (publish.ingest_latest_partitioned_read_job,
                                        publish.RAW_SNAPSHOT_SQL),
