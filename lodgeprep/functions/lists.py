@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lodgeprep.functions.parsing import _col
 
-# Splits on commas that are followed by an even number of double quotes, i.e. outside quotes.
-_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One item: a double-quoted run (commas allowed inside) or a run without commas.
+_ITEM = r'("[^"]*"|[^,"]+)+'
 
 
 def amenity_items(c: Column | str) -> Column:
@@ -18,7 +18,7 @@ def amenity_items(c: Column | str) -> Column:
     quotes, trims white space and drops empty items. Case is kept.
     """
     s = F.regexp_replace(_col(c), r"^\s*[\{\[]|[\}\]]\s*$", "")
-    items = F.split(s, _COMMA_OUTSIDE_QUOTES)
+    items = F.regexp_extract_all(s, F.lit(_ITEM), 0)
     cleaned = F.transform(items, lambda x: F.regexp_replace(F.regexp_replace(x, '"', ""),
                                                             r"^\s+|\s+$", ""))
     return F.array_distinct(F.filter(cleaned, lambda x: x != ""))

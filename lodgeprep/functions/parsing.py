@@ -10,6 +10,8 @@ the target type, becomes NULL instead of failing the job.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -114,10 +116,16 @@ def with_number_text(df, columns: dict[str, str], prefix: str = "_n_"):
     Parsing in two projections keeps the trim-and-check of each column computed once even when
     several typed expressions read it, and keeps the generated code of wide tables small.
     """
-    return df.select("*", *[number_text(c, strip).alias(f"{prefix}{c}")
+    return df.select("*", *[_named_number_text(c, strip, prefix)
                              for c, strip in columns.items()])
 
 
+@lru_cache(maxsize=1024)
+def _named_number_text(c: str, strip: str, prefix: str) -> Column:
+    # Expressions of named columns are built once per process: building them is many JVM calls.
+    return number_text(c, strip).alias(f"{prefix}{c}")
+
+
 def parse_as(c: Column | str, data_type: str, strip: str = "") -> Column:
     """Lenient typed parse used by schema conformance: integers truncate, doubles keep fractions."""
     t = data_type.lower()

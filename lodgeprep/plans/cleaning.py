@@ -13,6 +13,8 @@ the shuffle collapses heavily repeated rows), then a single projection of built-
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,6 +92,19 @@ STANDARD_NUMERIC = {
 def standard_rules(price_fill: Column | None = None,
                    fractional_extra_people: bool = False) -> dict[str, Column]:
     """Per-column expressions of the standard cleaning, over the projected text columns."""
+    if price_fill is None:
+        return dict(_fixed_standard_rules(fractional_extra_people))
+    return _build_standard_rules(price_fill, fractional_extra_people)
+
+
+@lru_cache(maxsize=4)
+def _fixed_standard_rules(fractional_extra_people: bool) -> dict[str, Column]:
+    # The fixed rules are built once per process: building them is many JVM calls.
+    return _build_standard_rules(None, fractional_extra_people)
+
+
+def _build_standard_rules(price_fill: Column | None,
+                          fractional_extra_people: bool) -> dict[str, Column]:
     c = F.col
     price = text_to_double(_n("price"))
     rules = {
@@ -186,6 +201,11 @@ DETAILED_NUMERIC = {"id": "", "security_deposit": "$,", "price": "$,", "extra_pe
 
 
 def detailed_rules() -> dict[str, Column]:
+    return dict(_detailed_rules())
+
+
+@lru_cache(maxsize=1)
+def _detailed_rules() -> dict[str, Column]:
     c = F.col
     rules: dict[str, Column] = {
         "id": text_to_integer(_n("id"), "bigint"),
