@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from lodgeprep.functions.parsing import (_col, number_text, text_to_double,
                                          text_to_integer)
 
+# Control characters that never occur in feed text: key separator and NULL marker of draws.
+KEY_SEPARATOR = "\u0001"
+NULL_MARK = "\u0002"
+
 # Lower-case English month names, January first; month number m is entry m.
 MONTH_NAMES = ["january", "february", "march", "april", "may", "june", "july", "august",
                "september", "october", "november", "december"]
@@ -76,17 +80,26 @@ def month_title(c: Column | str, number: Column | None = None) -> Column:
     return F.when(m.isNotNull(), F.element_at(names, m))
 
 
+def draw_key(keys: Sequence[Column | str]) -> Column:
+    """The text a row's draws hash: its key columns joined, NULL marked apart from empty text."""
+    return F.concat_ws(KEY_SEPARATOR, *[F.coalesce(_col(k).cast("string"), F.lit(NULL_MARK))
+                                        for k in keys])
+
+
+def choose_by_key(values: Sequence, key: Column, seed: int, salt: str) -> Column:
+    """Pick one entry of ``values`` from a hash of the seed, the salt and a row key text."""
+    digest = F.md5(F.concat_ws(KEY_SEPARATOR, F.lit(str(seed)), F.lit(salt), key))
+    h = F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
+    arr = F.array(*[F.lit(v) for v in values])
+    return F.element_at(arr, (F.pmod(h, F.lit(len(values))) + 1).cast("int"))
+
+
 def choose_from(values: Sequence, keys: Sequence[Column | str], seed: int, salt: str) -> Column:
     """Pick one entry of ``values`` per row, uniformly over positions (repeats add weight).
 
     The draw is a hash of the seed, the salt (usually a column name) and the row's key columns,
-    so equal rows get equal values under any partitioning, and reruns reproduce the draw.
+    so equal rows get equal values under any partitioning, and reruns reproduce the draw. Key
+    columns are joined with a separator that cannot appear in feed text, and NULL is encoded
+    apart from empty text, so distinct rows hash distinct inputs.
     """
-    parts = [F.lit(str(seed)), F.lit(salt)] + [
-        F.coalesce(_col(k).cast("string"), F.lit("\u0000")) for k in keys]
-    # Key columns are joined with a separator that cannot appear in feed text, and NULL is
-    # encoded apart from empty text so that distinct rows hash to distinct inputs.
-    digest = F.md5(F.concat_ws("\u0001", *parts))
-    h = F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
-    arr = F.array(*[F.lit(v) for v in values])
-    return F.element_at(arr, (F.pmod(h, F.lit(len(values))) + 1).cast("int"))
+    return choose_by_key(values, draw_key(keys), seed, salt)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lodgeprep.functions.parsing import parse_as
-from lodgeprep.functions.recode import choose_from
+from lodgeprep.functions.recode import choose_by_key, draw_key
 
 
 def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -64,4 +64,6 @@ def backfill_columns(df: DataFrame, domains: Mapping[str, Sequence], keys: Seque
     The values are synthetic. Each column's draw hashes the seed, the column name and ``keys``,
     so equal rows receive equal values and the result does not depend on partitioning.
     """
-    return df.withColumns({c: choose_from(list(vals), keys, seed, c) for c, vals in domains.items()})
+    keyed = df.withColumn("_draw_key", draw_key(keys))
+    return keyed.withColumns({c: choose_by_key(list(vals), F.col("_draw_key"), seed, c)
+                              for c, vals in domains.items()}).drop("_draw_key")

@@ -539,3 +539,27 @@ CLEAN_FEED_CONTRIBUTION_SQL = (
     "UNION ALL SELECT 'latest', 'after_repeats', (SELECT count(*) FROM dl)\n"
     "UNION ALL SELECT 'latest', 'after_drops', (SELECT count(*) FROM dl WHERE name IS NOT NULL "
     "AND host_name IS NOT NULL)")
+
+
+def _draw_sql(values: list, keys: list[str], seed: int, salt: str) -> str:
+    parts = [f"'{seed}'", f"'{salt}'"] + [f"coalesce(CAST({S.q(k)} AS VARCHAR), chr(2))"
+                                         for k in keys]
+    digest = f"md5(concat_ws(chr(1), {', '.join(parts)}))"
+    h = f"CAST('0x' || substr({digest}, 1, 15) AS BIGINT)"
+    lst = "[" + ", ".join(f"'{v}'" if isinstance(v, str) else str(v) for v in values) + "]"
+    return f"{lst}[({h} % {len(values)}) + 1]"
+
+
+# The latest feed in the 40-column shape, backfilled columns drawn with seed 0.
+HARMONIZE_LATEST_SQL = (
+    "SELECT " + ", ".join(S.q(c) for c in LATEST34) + ", "
+    + ", ".join(f"CAST({_draw_sql(v, LATEST34, 0, c)} AS "
+                f"{'INTEGER' if c in ('security_deposit', 'guests_included', 'extra_people') else 'VARCHAR'}) "
+                f"AS {S.q(c)}" for c, v in BACKFILL_DOMAINS.items())
+    + f", '{HARMONIZED_CITY}' AS city FROM listing_latest")
+
+# Row and distinct-row counts of the historical feed, the harmonised latest feed and their union.
+MERGE_HARMONIZED_FEEDS_SQL = _audit_sql(
+    f"SELECT {S.text_cols(LATEST34 + list(BACKFILL_DOMAINS) + ['city'])} FROM listing_history",
+    f"SELECT {S.text_cols(LATEST34 + list(BACKFILL_DOMAINS) + ['city'])} FROM "
+    f"({HARMONIZE_LATEST_SQL})", "historical", "harmonized_latest")

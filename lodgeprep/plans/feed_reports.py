@@ -612,3 +612,35 @@ QUARANTINE_UNPARSEABLE_ROWS_SQL = (
     f"WHEN {_LAT} IS NULL OR {_LON} IS NULL THEN 'bad_coordinates' WHEN price IS NOT NULL AND "
     f"{_PRICE} IS NULL THEN 'bad_price' ELSE 'loadable' END AS reason FROM listing_history) "
     f"WHERE reason <> 'loadable'")
+
+# NULLs per column of both feeds.
+NULL_COUNTS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{feed}' AS feed, column_name, null_count FROM (UNPIVOT (SELECT count(*) - "
+    f"count(COLUMNS(*)) AS '\\0' FROM {t}) ON COLUMNS(*) INTO NAME column_name VALUE null_count)"
+    for feed, t in (("historical", "listing_history"), ("latest", "listing_latest")))
+
+# Observation keys with several rows, per feed.
+DUPLICATE_ID_REPORT_SQL = "\nUNION ALL ".join(
+    f"SELECT '{feed}' AS feed, CAST(id AS VARCHAR) AS id, last_scraped, CAST(sum(n) AS BIGINT) "
+    f"AS rows, count(*) AS distinct_rows FROM (SELECT *, count(*) AS n FROM {t} GROUP BY ALL) "
+    f"GROUP BY id, last_scraped HAVING sum(n) > 1"
+    for feed, t in (("historical", "listing_history"), ("latest", "listing_latest")))
+
+_VERIF = ("CASE WHEN host_verifications IS NULL OR trim(host_verifications) = 'None' THEN "
+          "CAST([] AS VARCHAR[]) ELSE list_distinct(list_filter(list_transform(string_split("
+          "regexp_replace(host_verifications, '^\\s*\\[|\\]\\s*$', '', 'g'), ','), "
+          "lambda x: regexp_replace(x, '^[\\s'']+|[\\s'']+$', '', 'g')), lambda x: x <> '')) END")
+# Hosts and rows per verification method.
+HOST_VERIFICATION_COUNTS_SQL = (
+    f"SELECT verification, count(DISTINCT host_id) AS hosts, count(*) AS rows FROM (SELECT "
+    f"host_id, unnest({_VERIF}) AS verification FROM listing_history) GROUP BY verification")
+
+_AMEN = ("list_distinct(list_filter(list_transform(regexp_extract_all(regexp_replace(amenities, "
+         "'^\\s*[\\{\\[]|[\\}\\]]\\s*$', '', 'g'), '(\"[^\"]*\"|[^,\"]+)+', 0), lambda x: "
+         "regexp_replace(replace(x, '\"', ''), '^\\s+|\\s+$', '', 'g')), lambda x: x <> ''))")
+# Listings and rows per amenity across both feeds.
+AMENITY_COUNTS_SQL = (
+    f"WITH src AS (SELECT {_VID} AS lid, amenities FROM listing_history UNION ALL SELECT id, "
+    f"amenities FROM listing_latest)\n"
+    f"SELECT amenity, count(DISTINCT lid) AS listings, count(*) AS rows FROM (SELECT lid, "
+    f"unnest({_AMEN}) AS amenity FROM src WHERE lid IS NOT NULL) GROUP BY amenity")

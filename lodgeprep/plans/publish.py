@@ -210,3 +210,8 @@ RAW_SNAPSHOT_SQL = "SELECT * FROM listing_latest"
 # Listings and mean price per room type of the published clean table.
 ROOM_TYPE_SUMMARY_SQL = (f"WITH clean AS ({CLEAN_LISTINGS_SQL})\n"
                          + ROOM_TYPE_SUMMARY_QUERY.format(table="clean"))
+
+# The clean table with month moved last, as folder-per-month storage returns it.
+CLEAN_BY_MONTH_SQL = (f"WITH clean AS ({CLEAN_LISTINGS_SQL})\nSELECT "
+                      + ", ".join(f'"{c}"' for c in CORE34 if c != "month")
+                      + ", month FROM clean")

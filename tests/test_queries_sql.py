@@ -80,6 +80,17 @@ CASES = {
                             incremental.LATE_ARRIVAL_REPORT_SQL),
     "knn_fill_neighbourhood": (models.knn_fill_neighbourhood_job,
                                models.KNN_FILL_NEIGHBOURHOOD_SQL),
+    "harmonize_latest": (cleaning.harmonize_latest_job, cleaning.HARMONIZE_LATEST_SQL),
+    "merge_harmonized_feeds": (cleaning.merge_harmonized_feeds_job,
+                               cleaning.MERGE_HARMONIZED_FEEDS_SQL),
+    "null_counts": (feed_reports.null_counts_job, feed_reports.NULL_COUNTS_SQL),
+    "duplicate_id_report": (feed_reports.duplicate_id_report_job,
+                            feed_reports.DUPLICATE_ID_REPORT_SQL),
+    "host_verification_counts": (feed_reports.host_verification_counts_job,
+                                 feed_reports.HOST_VERIFICATION_COUNTS_SQL),
+    "amenity_counts": (feed_reports.amenity_counts_job, feed_reports.AMENITY_COUNTS_SQL),
+    "publish_partitioned_by_month": (publish.publish_partitioned_by_month_job,
+                                     publish.CLEAN_BY_MONTH_SQL),
 }
 
 
