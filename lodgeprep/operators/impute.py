@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgeprep.functions.parsing import _col
+from lodgeprep.operators.joins import small_side
 
 ROUNDINGS = ("trunc", "half_up", "half_even", "none")
 
@@ -94,8 +95,9 @@ def fill_by_group(df: DataFrame, column: str, by: Column | str, value: Column |
                   rounding: str = "half_up") -> DataFrame:
     """Fills ``column`` with the rounded mean of its group, falling back to the global mean.
 
-    The per-group statistic is one small aggregate joined back on a null-safe key; the join
-    strategy (broadcast or shuffle) is left to adaptive execution, which sees the real size.
+    The per-group statistic is one small aggregate joined back on a null-safe key, broadcast
+    after a size check (see ``operators.joins``), so a group holding most rows is not shuffled
+    to one task.
     """
     v = F.col(column) if value is None else value
     key = _col(by)
@@ -105,6 +107,7 @@ def fill_by_group(df: DataFrame, column: str, by: Column | str, value: Column |
                   .alias("_group_fill")))
     overall = base.agg(apply_rounding(exact_mean(F.col("_value")), rounding).cast("double")
                        .alias("m")).scalar()
+    stats = small_side(stats)
     joined = base.join(stats, base["_group_key"].eqNullSafe(stats["_group_key"]), "left")
     return (joined.withColumn(column, F.coalesce(base["_value"].cast("double"),
                                                  F.col("_group_fill"), overall))

@@ -1,0 +1,26 @@
+"""Attaching small per-group tables to large inputs without hot-key shuffles.
+
+Group statistics (one row per room type, guest count or neighbourhood) are joined back to the
+rows they describe. The join key is exactly the kind of key where one value can hold a third of
+all rows, so a shuffle join would send that value to a single task. The statistic table is
+materialised once in the shared checkpoint folder and counted; within the row bound it is
+broadcast (no shuffle of the large side at all), beyond it the ordinary shuffle join is used,
+which adaptive execution splits when a key is skewed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from lodgeprep.sources.workspace import work_dir
+
+# Largest group table broadcast to every task (rows; a few small columns each).
+BROADCAST_MAX_ROWS = 500_000
+
+
+def small_side(table: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """The table, checkpointed, marked for broadcast when its row count is within ``max_rows``."""
+    from pyspark.sql import functions as F
+    work_dir(table.sparkSession)
+    table = table.checkpoint()
+    return F.broadcast(table) if table.count() <= max_rows else table

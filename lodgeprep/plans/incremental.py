@@ -87,13 +87,26 @@ def late_arrivals(deliveries: DataFrame) -> DataFrame:
 
     Over distinct deliveries, ``newest_before`` is the greatest scrape date among records of
     the listing delivered strictly earlier; the record is late when that is newer than its own.
+
+    A listing can be delivered very often, so no window runs over all its records: records are
+    split by UTC delivery day. Earlier days contribute through a per-(listing, day) maximum and
+    a prefix over days (one row per day); the same day contributes through a window over that
+    day's records only.
     """
     from pyspark.sql import Window
-    distinct = deliveries.dropDuplicates(["delivery_id"])
-    w = (Window.partitionBy("id").orderBy(F.unix_micros("delivered_at"))
-         .rangeBetween(Window.unboundedPreceding, -1))
-    seen = distinct.select("delivery_id", "id", "batch_id", "last_scraped",
-                           F.max("last_scraped").over(w).alias("newest_before"))
+    micros = F.unix_micros("delivered_at")
+    d = deliveries.dropDuplicates(["delivery_id"]).select(
+        "delivery_id", "id", "batch_id", "last_scraped", "delivered_at",
+        F.floor(micros / F.lit(86_400_000_000)).alias("_day"))
+    per_day = d.groupBy("id", "_day").agg(F.max("last_scraped").alias("_day_max"))
+    days = Window.partitionBy("id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_day.select("id", "_day", F.max("_day_max").over(days).alias("_prior"))
+    same_day = (Window.partitionBy("id", "_day").orderBy(micros)
+                .rangeBetween(Window.unboundedPreceding, -1))
+    within = d.select("*", F.max("last_scraped").over(same_day).alias("_same"))
+    seen = within.join(before, ["id", "_day"]).select(
+        "delivery_id", "id", "batch_id", "last_scraped",
+        F.greatest("_prior", "_same").alias("newest_before"))
     return seen.where(F.col("newest_before") > F.col("last_scraped"))
 
 

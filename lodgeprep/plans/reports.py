@@ -3,8 +3,8 @@
 Each report is one grouped aggregate over the clean table (partial aggregation before the
 shuffle, so a neighbourhood or room type holding a large share of rows costs no more than any
 other). Shares use the grand total as a scalar subquery rather than a window over everything.
-Group statistics that must be joined back to rows (price fences) are small per-group tables;
-adaptive execution broadcasts them when their measured size allows.
+Group statistics that must be joined back to rows (price fences) are small per-group tables,
+broadcast after an explicit size check.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lodgeprep.columns import CORE34
 from lodgeprep.functions.recode import MONTH_NAMES
+from lodgeprep.operators.joins import small_side
 from lodgeprep.plans import sqlexpr as S
 from lodgeprep.plans.cleaning import (CLEAN_LISTINGS_HOSTS_SQL, CLEAN_LISTINGS_SQL,
                                       clean_listings, clean_listings_hosts)
@@ -116,13 +117,15 @@ def geo_grid_density(clean: DataFrame, cell: float = 0.01) -> DataFrame:
 def outlier_prices(clean: DataFrame, k: float = 3.0) -> DataFrame:
     """Rows priced above their room type's fence Q3 + k (Q3 - Q1), with that fence.
 
-    Quartiles are exact lower quantiles per group. The per-group fences are a small table
-    joined back on a null-safe key.
+    Quartiles are exact lower quantiles per group. The per-group fences are a small table,
+    broadcast back to the rows after a size check (see ``operators.joins``), so the largest room
+    type is never shuffled to one task.
     """
     fences = clean.groupBy("room_type").agg(
         percentile_disc(0.25, "price").alias("q1"), percentile_disc(0.75, "price").alias("q3")
     ).select(F.col("room_type").alias("_rt"),
              (F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))).alias("fence"))
+    fences = small_side(fences)
     joined = clean.join(fences, clean["room_type"].eqNullSafe(fences["_rt"]))
     return joined.where(F.col("price") > F.col("fence")).select("id", "room_type", "price",
                                                                  "fence")
