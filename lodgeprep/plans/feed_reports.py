@@ -366,6 +366,21 @@ def host_consistency_report(historical: DataFrame) -> DataFrame:
                      | (F.col("superhost_values") > 1))
 
 
+def host_listing_count_check(historical: DataFrame) -> DataFrame:
+    """Hosts whose reported listing count disagrees with the listings seen in the same scrape.
+
+    Per (host_id, scrape date): ``reported`` is the largest parsed
+    ``calculated_host_listings_count`` among the host's rows, ``seen`` the distinct valid
+    listing ids of the host in that scrape; rows where both are known and differ.
+    """
+    valid = _valid(historical).where(F.col("host_id").isNotNull())
+    per = valid.groupBy("host_id", "last_scraped").agg(
+        F.max(parse_integer("calculated_host_listings_count", "int")).alias("reported"),
+        F.count_distinct("_lid").alias("seen"))
+    return per.where(F.col("reported").isNotNull() & (F.col("reported") != F.col("seen"))) \
+        .withColumn("difference", F.col("reported") - F.col("seen"))
+
+
 LOADABLE = "loadable"
 
 
@@ -443,6 +458,7 @@ def duplicate_id_report_job(spark, folder):
     return duplicate_id_report(_h(spark, folder), _l(spark, folder))
 def new_listings_per_scrape_job(spark, folder): return new_listings_per_scrape(_h(spark, folder))
 def host_consistency_report_job(spark, folder): return host_consistency_report(_h(spark, folder))
+def host_listing_count_check_job(spark, folder): return host_listing_count_check(_h(spark, folder))
 def quarantine_unparseable_rows_job(spark, folder):
     from lodgeprep.sources.workspace import new_folder
     return split_quarantine(_h(spark, folder), new_folder(spark, "historical-split"))
@@ -644,3 +660,10 @@ AMENITY_COUNTS_SQL = (
     f"amenities FROM listing_latest)\n"
     f"SELECT amenity, count(DISTINCT lid) AS listings, count(*) AS rows FROM (SELECT lid, "
     f"unnest({_AMEN}) AS amenity FROM src WHERE lid IS NOT NULL) GROUP BY amenity")
+
+# Hosts whose reported listing count differs from the listings seen in a scrape.
+HOST_LISTING_COUNT_CHECK_SQL = (
+    f"SELECT *, reported - seen AS difference FROM (SELECT host_id, last_scraped, "
+    f"max({S.whole(S.q('calculated_host_listings_count'))}) AS reported, count(DISTINCT lid) "
+    f"AS seen FROM {_VALID} WHERE host_id IS NOT NULL GROUP BY ALL) WHERE reported IS NOT NULL "
+    f"AND reported <> seen")

@@ -89,6 +89,8 @@ CASES = {
     "host_verification_counts": (feed_reports.host_verification_counts_job,
                                  feed_reports.HOST_VERIFICATION_COUNTS_SQL),
     "amenity_counts": (feed_reports.amenity_counts_job, feed_reports.AMENITY_COUNTS_SQL),
+    "host_listing_count_check": (feed_reports.host_listing_count_check_job,
+                                 feed_reports.HOST_LISTING_COUNT_CHECK_SQL),
     "publish_partitioned_by_month": (publish.publish_partitioned_by_month_job,
                                      publish.CLEAN_BY_MONTH_SQL),
 }
