@@ -18,8 +18,6 @@ from lodgeprep.operators.schema import as_text
 from lodgeprep.plans import sqlexpr as S
 from lodgeprep.sources import feeds
 
-FEED_NAMES = ("historical", "latest")
-
 # Coded columns of the historical feed whose raw vocabularies are listed.
 CODED_COLUMNS = ["month", "instant_bookable", "cancellation_policy", "city",
                  "host_response_time", "room_type"]
@@ -409,7 +407,8 @@ def split_quarantine(historical: DataFrame, root: str, mode: str = "errorifexist
     historical.withColumn("reason", quarantine_reason(historical)).write.mode(mode) \
         .partitionBy("reason").parquet(root)
     spark = historical.sparkSession
-    out = spark.read.schema(historical.schema.add("reason", "string")).parquet(root)
+    full = StructType(list(historical.schema.fields) + [StructField("reason", StringType())])
+    out = spark.read.schema(full).parquet(root)
     return out.where(F.col("reason") != LOADABLE).select("col0", "id", "last_scraped", "reason")
 
 
@@ -494,15 +493,6 @@ PRICE_CHANGE_EVENTS_SQL = (
     "SELECT *, price - previous_price AS change FROM s WHERE previous_price IS NOT NULL AND "
     "price IS NOT NULL AND price <> previous_price")
 
-# NULLs per column of both feeds: generated from the table schemas at test time.
-def null_counts_sql(history_columns: list[str], latest_columns: list[str]) -> str:
-    parts = [f"SELECT 'historical' AS feed, '{c}' AS column_name, count(*) FILTER (WHERE "
-             f"{S.q(c)} IS NULL) AS null_count FROM listing_history" for c in history_columns]
-    parts += [f"SELECT 'latest', '{c}', count(*) FILTER (WHERE {S.q(c)} IS NULL) FROM "
-              f"listing_latest" for c in latest_columns]
-    return "\nUNION ALL ".join(parts)
-
-
 # Distinct raw values of the coded columns.
 DISTINCT_VALUES_SQL = "\nUNION ".join(
     f"SELECT DISTINCT '{c}' AS column_name, {S.q(c)} AS value FROM listing_history"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lodgeprep.columns import CORE34
 from lodgeprep.plans import sqlexpr as S
-from lodgeprep.plans.cleaning import (CLEAN_LISTINGS_SQL, STANDARD_NUMERIC, _select,
+from lodgeprep.plans.cleaning import (STANDARD_NUMERIC, _select,
                                       _standard_sql_rules, apply_rules, standard_rules)
 from lodgeprep.sources import feeds
 from lodgeprep.sources.workspace import new_folder

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from lodgeprep.columns import CORE34
 from lodgeprep.functions.recode import MONTH_NAMES
+from lodgeprep.operators.geo import grid_cell
 from lodgeprep.operators.joins import small_side
+from lodgeprep.operators.profiling import preview
 from lodgeprep.plans import sqlexpr as S
 from lodgeprep.plans.cleaning import (CLEAN_LISTINGS_HOSTS_SQL, CLEAN_LISTINGS_SQL,
                                       clean_listings, clean_listings_hosts)
@@ -105,11 +107,10 @@ def sample_listings(clean: DataFrame, seed: int = 0, fraction: float = 0.01) ->
 
 def geo_grid_density(clean: DataFrame, cell: float = 0.01) -> DataFrame:
     """Rows, distinct listings and mean price per grid cell named by its south-west corner."""
-    per = round(1 / cell)
     located = clean.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     return located.groupBy(
-        (F.floor(F.col("latitude") * per) / per).alias("cell_lat"),
-        (F.floor(F.col("longitude") * per) / per).alias("cell_lon"),
+        grid_cell(F.col("latitude"), cell).alias("cell_lat"),
+        grid_cell(F.col("longitude"), cell).alias("cell_lon"),
     ).agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("listings"),
           F.avg("price").alias("mean_price"))
 
@@ -245,7 +246,6 @@ def validate_clean_listings_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preview_rows_job(spark: SparkSession, folder: str) -> DataFrame:
-    from lodgeprep.operators.profiling import preview
     order = [F.asc_nulls_first(c) for c in ("id", "name", "neighbourhood", "room_type", "price")]
     return preview(_clean(spark, folder), ["id", "name", "neighbourhood", "room_type", "price"],
                    order, 20)

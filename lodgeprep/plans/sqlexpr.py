@@ -54,15 +54,11 @@ def exact_mean(e: str) -> str:
             f"nullif(count({e}), 0))")
 
 
-def text_cols(cols: Sequence[str], table_cols: Sequence[str] | None = None) -> str:
+def text_cols(cols: Sequence[str]) -> str:
+    """Columns cast to text under their own names."""
     return ", ".join(f"CAST({q(c)} AS VARCHAR) AS {q(c)}" for c in cols)
 
 
-def table(name: str) -> str:
-    """Tables are registered as views under their names."""
-    return name
-
-
 def whole_id(e: str) -> str:
     """A listing id that is a whole number after trimming, as BIGINT, else NULL."""
     t = trimmed(e)

@@ -31,7 +31,6 @@ from pyspark.sql.types import StructType
 from lodgeprep.columns import CORE34
 from lodgeprep.functions.parsing import parse_double
 from lodgeprep.plans.cleaning import STANDARD_NUMERIC, apply_rules, standard_rules
-from lodgeprep.sources.files import path_exists
 
 DEFAULT_DELAY = "14 days"
 
@@ -274,7 +273,3 @@ def stream_batch_audit(spark: SparkSession, landing: str, schema: StructType, fa
         F.count_if(F.col("late")).alias("late"),
         F.min("first_delivered").alias("first_delivered"),
         F.max("last_delivered").alias("last_delivered"))
-
-
-def checkpoint_exists(spark: SparkSession, checkpoint: str) -> bool:
-    return path_exists(spark, f"{checkpoint}/offsets")

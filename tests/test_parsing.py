@@ -1,7 +1,6 @@
 """Parsing and recoding edge cases, under both ANSI settings."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from lodgeprep.functions.parsing import (parse_double, parse_integer, parse_money,
                                          round_half_up, whole_number)
