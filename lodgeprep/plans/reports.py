@@ -19,7 +19,8 @@ from lodgeprep.operators.joins import small_side
 from lodgeprep.operators.profiling import preview
 from lodgeprep.plans import sqlexpr as S
 from lodgeprep.plans.cleaning import (CLEAN_LISTINGS_HOSTS_SQL, CLEAN_LISTINGS_SQL,
-                                      clean_listings, clean_listings_hosts)
+                                      STANDARD_NUMERIC, apply_rules, clean_listings,
+                                      clean_listings_hosts, merged_rows, standard_rules)
 from lodgeprep.sources import feeds
 
 # Room types with their own column in the neighbourhood cross-tab, and the column names.
@@ -221,8 +222,22 @@ def approx_price_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx_price_quantiles(_clean(spark, folder))
 
 
+def sample_clean_listings(historical: DataFrame, latest: DataFrame, seed: int = 0,
+                          fraction: float = 0.01) -> DataFrame:
+    """A reproducible sample of the clean table, drawn before the cleaning.
+
+    Cleaning maps each merged raw row to one clean row, so sampling the raw rows and cleaning
+    the kept ones gives clean rows unchanged. The draw then reads plain text columns, and the
+    sampling filter runs below the de-duplication shuffle: only the sample is shuffled.
+    """
+    rows = merged_rows(historical, latest, CORE34, ["name", "host_name"])
+    kept = sample_listings(rows, seed, fraction)
+    return apply_rules(kept, CORE34, standard_rules(), STANDARD_NUMERIC)
+
+
 def sample_listings_job(spark: SparkSession, folder: str) -> DataFrame:
-    return sample_listings(_clean(spark, folder), seed=0)
+    return sample_clean_listings(feeds.listing_history(spark, folder),
+                                 feeds.listing_latest(spark, folder), seed=0)
 
 
 def geo_grid_density_job(spark: SparkSession, folder: str) -> DataFrame:

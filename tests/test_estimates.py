@@ -95,3 +95,16 @@ def test_harmonized_merge_adds_up(spark, folder):
     rows = {r[0]: (r[1], r[2]) for r in cleaning.merge_harmonized_feeds(h, l_).collect()}
     assert rows["union"][0] == rows["historical"][0] + rows["harmonized_latest"][0]
     assert rows["union"][1] <= rows["historical"][1] + rows["harmonized_latest"][1]
+
+
+def test_sample_before_cleaning_keeps_clean_rows(spark, folder):
+    h, l_ = feeds.listing_history(spark, folder), feeds.listing_latest(spark, folder)
+    clean = cleaning.clean_listings(h, l_)
+    sample = reports.sample_clean_listings(h, l_, seed=5, fraction=0.2)
+    got = [tuple(r) for r in sample.collect()]
+    all_rows = {tuple(r) for r in clean.collect()}
+    assert got and all(r in all_rows for r in got)
+    assert abs(len(got) - 0.2 * len(all_rows)) <= 3 * math.sqrt(len(all_rows) * 0.16) + 1
+    again = [tuple(r) for r in reports.sample_clean_listings(h.repartition(3), l_, seed=5,
+                                                             fraction=0.2).collect()]
+    assert sorted(map(str, got)) == sorted(map(str, again))
