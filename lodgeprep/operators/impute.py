@@ -44,9 +44,13 @@ def replace_sentinels(value: Column | str, sentinels: Sequence, fill) -> Column:
 
 
 def exact_mean(value: Column) -> Column:
-    """Mean that does not depend on row order: an exact decimal sum divided by the count."""
-    dec = value.try_cast("decimal(38,18)")
-    return F.try_divide(F.sum(dec), F.count(dec))
+    """Mean that does not depend on row order: an exact decimal sum divided by the count.
+
+    Values are summed as decimal(38,10), exact for sums below 10^28; a larger sum gives NULL
+    rather than failing the job, whatever the session's ANSI setting.
+    """
+    dec = value.try_cast("decimal(38,10)")
+    return F.try_divide(F.try_sum(dec), F.count(dec))
 
 
 def apply_rounding(mean: Column, rounding: str) -> Column:
