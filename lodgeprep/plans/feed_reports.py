@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lodgeprep.functions.lists import amenity_items, verification_items
-from lodgeprep.functions.parsing import (parse_double, parse_integer, whole_number)
+from lodgeprep.functions.parsing import parse_double, parse_integer, whole_number
 from lodgeprep.operators import impute, profiling
+from lodgeprep.columns import CORE34
 from lodgeprep.operators.schema import as_text
+from lodgeprep.operators.schema import cast_columns as lenient_casts
 from lodgeprep.plans import sqlexpr as S
 from lodgeprep.sources import feeds
+from lodgeprep.sources.workspace import new_folder
 
 # Coded columns of the historical feed whose raw vocabularies are listed.
 CODED_COLUMNS = ["month", "instant_bookable", "cancellation_policy", "city",
@@ -119,7 +122,6 @@ def approx_distinct_row_count(historical: DataFrame, latest: DataFrame,
     Each feed gets one mergeable HLL sketch of row fingerprints in a single pass; the union's
     estimate merges the two sketches, so no de-duplication shuffle is needed.
     """
-    from lodgeprep.columns import CORE34
     h = as_text(historical.select(*CORE34))
     l_ = as_text(latest.select(*CORE34))
     tagged = (h.select(F.lit("historical").alias("feed"), row_fingerprint(h).alias("fp"))
@@ -261,8 +263,7 @@ def valid_rows(historical: DataFrame) -> DataFrame:
 
 def cast_columns(historical: DataFrame) -> DataFrame:
     """Lenient typing of the numeric text columns; bad text and overflow become NULL."""
-    from lodgeprep.operators.schema import cast_columns as cast
-    return cast(historical.select("col0", *CAST_TYPES), CAST_TYPES)
+    return lenient_casts(historical.select("col0", *CAST_TYPES), CAST_TYPES)
 
 
 def fill_mode(historical: DataFrame) -> DataFrame:
@@ -423,43 +424,123 @@ def _l(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.listing_latest(spark, folder)
 
 
-def host_portfolio_job(spark, folder): return host_portfolio(_h(spark, folder))
-def price_history_per_listing_job(spark, folder): return price_history_per_listing(_h(spark, folder))
-def price_change_events_job(spark, folder): return price_change_events(_h(spark, folder))
-def amenity_counts_job(spark, folder): return amenity_counts(_h(spark, folder), _l(spark, folder))
-def host_verification_counts_job(spark, folder): return host_verification_counts(_h(spark, folder))
-def approx_distinct_listings_job(spark, folder): return approx_distinct_listings(_h(spark, folder))
-def approx_distinct_row_count_job(spark, folder):
+def host_portfolio_job(spark: SparkSession, folder: str) -> DataFrame:
+    return host_portfolio(_h(spark, folder))
+
+
+def price_history_per_listing_job(spark: SparkSession, folder: str) -> DataFrame:
+    return price_history_per_listing(_h(spark, folder))
+
+
+def price_change_events_job(spark: SparkSession, folder: str) -> DataFrame:
+    return price_change_events(_h(spark, folder))
+
+
+def amenity_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return amenity_counts(_h(spark, folder), _l(spark, folder))
+
+
+def host_verification_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return host_verification_counts(_h(spark, folder))
+
+
+def approx_distinct_listings_job(spark: SparkSession, folder: str) -> DataFrame:
+    return approx_distinct_listings(_h(spark, folder))
+
+
+def approx_distinct_row_count_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx_distinct_row_count(_h(spark, folder), _l(spark, folder))
-def approx_top_hosts_job(spark, folder): return approx_top_hosts(_h(spark, folder))
-def null_counts_job(spark, folder): return null_counts(_h(spark, folder), _l(spark, folder))
-def distinct_values_job(spark, folder): return distinct_values(_h(spark, folder))
-def column_means_job(spark, folder): return column_means(_h(spark, folder))
-def filtered_mean_job(spark, folder): return filtered_mean(_h(spark, folder))
-def value_counts_job(spark, folder): return value_counts(_h(spark, folder), _l(spark, folder))
-def profile_feeds_job(spark, folder): return profile_feeds(_h(spark, folder), _l(spark, folder))
-def top_values_job(spark, folder): return top_values(_h(spark, folder), _l(spark, folder))
-def null_counts_by_scrape_job(spark, folder): return null_counts_by_scrape(_h(spark, folder))
-def feed_schema_diff_job(spark, folder):
+
+
+def approx_top_hosts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return approx_top_hosts(_h(spark, folder))
+
+
+def null_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return null_counts(_h(spark, folder), _l(spark, folder))
+
+
+def distinct_values_job(spark: SparkSession, folder: str) -> DataFrame:
+    return distinct_values(_h(spark, folder))
+
+
+def column_means_job(spark: SparkSession, folder: str) -> DataFrame:
+    return column_means(_h(spark, folder))
+
+
+def filtered_mean_job(spark: SparkSession, folder: str) -> DataFrame:
+    return filtered_mean(_h(spark, folder))
+
+
+def value_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return value_counts(_h(spark, folder), _l(spark, folder))
+
+
+def profile_feeds_job(spark: SparkSession, folder: str) -> DataFrame:
+    return profile_feeds(_h(spark, folder), _l(spark, folder))
+
+
+def top_values_job(spark: SparkSession, folder: str) -> DataFrame:
+    return top_values(_h(spark, folder), _l(spark, folder))
+
+
+def null_counts_by_scrape_job(spark: SparkSession, folder: str) -> DataFrame:
+    return null_counts_by_scrape(_h(spark, folder))
+
+
+def feed_schema_diff_job(spark: SparkSession, folder: str) -> DataFrame:
     return feed_schema_diff(_h(spark, folder), _l(spark, folder))
-def missing_rows_job(spark, folder): return missing_rows(_h(spark, folder))
-def valid_rows_job(spark, folder): return valid_rows(_h(spark, folder))
-def cast_columns_job(spark, folder): return cast_columns(_h(spark, folder))
-def fill_mode_job(spark, folder): return fill_mode(_h(spark, folder))
-def fill_by_group_job(spark, folder): return fill_by_group(_l(spark, folder))
-def normalize_rating_scales_job(spark, folder):
+
+
+def missing_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    return missing_rows(_h(spark, folder))
+
+
+def valid_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    return valid_rows(_h(spark, folder))
+
+
+def cast_columns_job(spark: SparkSession, folder: str) -> DataFrame:
+    return cast_columns(_h(spark, folder))
+
+
+def fill_mode_job(spark: SparkSession, folder: str) -> DataFrame:
+    return fill_mode(_h(spark, folder))
+
+
+def fill_by_group_job(spark: SparkSession, folder: str) -> DataFrame:
+    return fill_by_group(_l(spark, folder))
+
+
+def normalize_rating_scales_job(spark: SparkSession, folder: str) -> DataFrame:
     return normalize_rating_scales(_h(spark, folder), _l(spark, folder))
-def cross_feed_overlap_job(spark, folder):
+
+
+def cross_feed_overlap_job(spark: SparkSession, folder: str) -> DataFrame:
     return cross_feed_overlap(_h(spark, folder), _l(spark, folder))
-def listing_latest_observation_job(spark, folder):
+
+
+def listing_latest_observation_job(spark: SparkSession, folder: str) -> DataFrame:
     return listing_latest_observation(_h(spark, folder), _l(spark, folder))
-def duplicate_id_report_job(spark, folder):
+
+
+def duplicate_id_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return duplicate_id_report(_h(spark, folder), _l(spark, folder))
-def new_listings_per_scrape_job(spark, folder): return new_listings_per_scrape(_h(spark, folder))
-def host_consistency_report_job(spark, folder): return host_consistency_report(_h(spark, folder))
-def host_listing_count_check_job(spark, folder): return host_listing_count_check(_h(spark, folder))
-def quarantine_unparseable_rows_job(spark, folder):
-    from lodgeprep.sources.workspace import new_folder
+
+
+def new_listings_per_scrape_job(spark: SparkSession, folder: str) -> DataFrame:
+    return new_listings_per_scrape(_h(spark, folder))
+
+
+def host_consistency_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    return host_consistency_report(_h(spark, folder))
+
+
+def host_listing_count_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    return host_listing_count_check(_h(spark, folder))
+
+
+def quarantine_unparseable_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     return split_quarantine(_h(spark, folder), new_folder(spark, "historical-split"))
 
 

@@ -9,7 +9,7 @@ state version after each, so a stopped run resumes at the first uncommitted batc
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgeprep.columns import CORE34
@@ -93,7 +93,6 @@ def late_arrivals(deliveries: DataFrame) -> DataFrame:
     a prefix over days (one row per day); the same day contributes through a window over that
     day's records only.
     """
-    from pyspark.sql import Window
     micros = F.unix_micros("delivered_at")
     d = deliveries.dropDuplicates(["delivery_id"]).select(
         "delivery_id", "id", "batch_id", "last_scraped", "delivered_at",

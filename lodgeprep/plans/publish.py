@@ -20,8 +20,8 @@ from lodgeprep.columns import CORE34, clean_ddl
 from lodgeprep.plans.cleaning import CLEAN_LISTINGS_SQL, clean_listings
 from lodgeprep.sources import feeds
 from lodgeprep.sources.catalog import register_table, run_sql
-from lodgeprep.sources.files import (path_exists, read_csv, write_csv, write_files,
-                                     write_parquet)
+from lodgeprep.sources.files import (path_exists, read_csv, read_csv_dialect, write_csv,
+                                     write_files, write_parquet)
 from lodgeprep.sources.jdbc import read_in_ranges
 from lodgeprep.sources.workspace import new_folder
 
@@ -32,7 +32,7 @@ ROOM_TYPE_SUMMARY_QUERY = ("SELECT room_type, count(*) AS listings, avg(price) A
                            "FROM {table} GROUP BY room_type")
 
 
-def ingest_snapshot(source: DataFrame, raw_path: str, files: int = 1,
+def ingest_table(source: DataFrame, raw_path: str, files: int = 1,
                     mode: str = "errorifexists") -> DataFrame:
     """Copies a source table unchanged (names, order, types, NULLs) into the raw zone.
 
@@ -45,8 +45,8 @@ def ingest_snapshot(source: DataFrame, raw_path: str, files: int = 1,
 def ingest_partitioned(source: DataFrame, raw_path: str, column: str = "id",
                        partitions: int = 4, files: int = 1,
                        mode: str = "errorifexists") -> DataFrame:
-    """As ``ingest_snapshot``, reading the source as ``partitions`` parallel ranges of ``column``."""
-    return ingest_snapshot(read_in_ranges(source, column, partitions), raw_path, files, mode)
+    """As ``ingest_table``, reading the source as ``partitions`` parallel ranges of ``column``."""
+    return ingest_table(read_in_ranges(source, column, partitions), raw_path, files, mode)
 
 
 @dataclass(frozen=True)
@@ -95,7 +95,7 @@ def publish_listings(spark: SparkSession, latest_source: DataFrame, historical_p
     """
     _check_targets(spark, zones, mode)
     if "ingest" in steps:
-        ingest_snapshot(latest_source, zones.raw, files=files, mode=mode)
+        ingest_table(latest_source, zones.raw, files=files, mode=mode)
     if "clean" not in steps:
         return spark.read.parquet(zones.raw)
     historical = spark.read.parquet(historical_path)
@@ -135,7 +135,7 @@ def _fresh_zones(spark: SparkSession) -> Zones:
 
 
 def ingest_latest_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest_snapshot(feeds.listing_latest(spark, folder), new_folder(spark, "raw-latest"))
+    return ingest_table(feeds.listing_latest(spark, folder), new_folder(spark, "raw-latest"))
 
 
 def ingest_latest_partitioned_read_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,7 +195,6 @@ def publish_partitioned_by_month_job(spark: SparkSession, folder: str) -> DataFr
 
 def read_quoted_csv(spark: SparkSession, path: str) -> DataFrame:
     """Reads single-quoted, padded CSV; values trimmed, empty text as NULL, all columns text."""
-    from lodgeprep.sources.files import read_csv_dialect
     df = read_csv_dialect(spark, path, quote="'", trim=True)
     trimmed = {c: F.regexp_replace(F.col(c), r"^\s+|\s+$", "") for c in df.columns}
     return df.select(*[F.nullif(trimmed[c], F.lit("")).alias(c) for c in df.columns])

@@ -26,10 +26,10 @@ def test_csv_round_trip_keeps_text(spark, tmp_dir):
 def test_writes_refuse_existing_targets(spark, tmp_dir, folder):
     latest = feeds.listing_latest(spark, folder)
     path = f"{tmp_dir}/raw"
-    publish.ingest_snapshot(latest, path)
+    publish.ingest_table(latest, path)
     with pytest.raises(Exception):
-        publish.ingest_snapshot(latest, path)
-    again = publish.ingest_snapshot(latest, path, files=3, mode="overwrite")
+        publish.ingest_table(latest, path)
+    again = publish.ingest_table(latest, path, files=3, mode="overwrite")
     assert multiset(again.collect()) == multiset(latest.collect())
     assert len(files.data_files(spark, path)) == 3
 
