@@ -738,3 +738,31 @@ HOST_LISTING_COUNT_CHECK_SQL = (
     f"max({S.whole(S.q('calculated_host_listings_count'))}) AS reported, count(DISTINCT lid) "
     f"AS seen FROM {_VALID} WHERE host_id IS NOT NULL GROUP BY ALL) WHERE reported IS NOT NULL "
     f"AND reported <> seen")
+
+# Column types of both feeds under Spark's names, from DuckDB's catalog of the views.
+_SPARK_TYPE = ("CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' "
+               "WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double' "
+               "WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' ELSE lower(data_type) END")
+_COLUMNS = (f"SELECT table_name, column_name, column_index AS position, {_SPARK_TYPE} AS t "
+            f"FROM duckdb_columns() WHERE table_name IN ('listing_history', 'listing_latest')")
+
+# Columns each feed lacks and columns whose types differ.
+FEED_SCHEMA_DIFF_SQL = (
+    f"WITH c AS ({_COLUMNS}),\n"
+    "h AS (SELECT column_name, t FROM c WHERE table_name = 'listing_history'),\n"
+    "l AS (SELECT column_name, t FROM c WHERE table_name = 'listing_latest')\n"
+    "SELECT coalesce(h.column_name, l.column_name) AS column_name, h.t AS history_type, "
+    "l.t AS latest_type, CASE WHEN l.t IS NULL THEN 'historical_only' WHEN h.t IS NULL THEN "
+    "'latest_only' WHEN h.t = l.t THEN 'both_same' ELSE 'both_differ' END AS status "
+    "FROM h FULL OUTER JOIN l ON h.column_name = l.column_name")
+
+# Position, type, rows, NULLs and distinct non-NULL values of every column of both feeds.
+PROFILE_FEEDS_SQL = f"WITH c AS ({_COLUMNS})\n" + "\nUNION ALL ".join(
+    f"SELECT '{feed}' AS feed, CAST(c.position AS INTEGER) AS position, c.column_name, "
+    f"c.t AS data_type, (SELECT count(*) FROM {t}) AS rows, n.nulls, d.distinct_values FROM c "
+    f"JOIN (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) AS '\\0' FROM {t}) ON COLUMNS(*) "
+    f"INTO NAME column_name VALUE nulls) n USING (column_name) "
+    f"JOIN (UNPIVOT (SELECT count(DISTINCT COLUMNS(*)) AS '\\0' FROM {t}) ON COLUMNS(*) "
+    f"INTO NAME column_name VALUE distinct_values) d USING (column_name) "
+    f"WHERE c.table_name = '{t}'"
+    for feed, t in (("historical", "listing_history"), ("latest", "listing_latest")))

@@ -89,6 +89,8 @@ CASES = {
     "host_verification_counts": (feed_reports.host_verification_counts_job,
                                  feed_reports.HOST_VERIFICATION_COUNTS_SQL),
     "amenity_counts": (feed_reports.amenity_counts_job, feed_reports.AMENITY_COUNTS_SQL),
+    "feed_schema_diff": (feed_reports.feed_schema_diff_job, feed_reports.FEED_SCHEMA_DIFF_SQL),
+    "profile_feeds": (feed_reports.profile_feeds_job, feed_reports.PROFILE_FEEDS_SQL),
     "host_listing_count_check": (feed_reports.host_listing_count_check_job,
                                  feed_reports.HOST_LISTING_COUNT_CHECK_SQL),
     "publish_partitioned_by_month": (publish.publish_partitioned_by_month_job,
