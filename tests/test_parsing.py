@@ -74,3 +74,39 @@ def test_months(spark, ansi):
         ["april", "april", "april", "december", "13", "0", "-1", "apr", "Mar", None]
     assert one_col(spark, vals, month_title("x")) == \
         ["April", "April", "April", "December", None, None, None, None, None, None]
+
+
+def test_parsers_agree_with_decimal_semantics(spark, ansi):
+    # Made-up numeric texts: random signs, digits, fractions, padding and junk suffixes.
+    import random
+    from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+
+    rnd = random.Random(17)
+    texts = []
+    for _ in range(600):
+        whole = "".join(rnd.choice("0123456789") for _ in range(rnd.randint(0, 12)))
+        frac = "".join(rnd.choice("0123456789") for _ in range(rnd.randint(0, 6)))
+        t = rnd.choice(["", "-", "+"]) + whole + (("." + frac) if rnd.random() < 0.6 else "")
+        t = rnd.choice(["", " ", "\t"]) + t + rnd.choice(["", " ", "x", "\n"])
+        texts.append(t)
+
+    def expected(t):
+        s = t.strip(" \t\n")
+        try:
+            body = s.lstrip("+-")
+            if not body or body == "." or not all(ch.isdigit() or ch == "." for ch in body) \
+                    or body.count(".") > 1:
+                return None, None
+            d = Decimal(s)
+        except InvalidOperation:
+            return None, None
+        trunc = int(d)
+        half = int(d.quantize(Decimal(1), rounding=ROUND_HALF_UP))
+        def fits(v):
+            return -2**31 <= v < 2**31
+        return (trunc if fits(trunc) else None), (half if fits(half) else None)
+
+    df = spark.createDataFrame([(t,) for t in texts], "x string")
+    got = df.select("x", parse_integer("x", "int"), round_half_up("x")).collect()
+    for t, trunc, half in got:
+        assert (trunc, half) == expected(t), t
