@@ -87,3 +87,28 @@ def test_range_predicates_cover_everything(spark):
     assert sum(counts) == len(ids)
     parts = jdbc.read_in_ranges(df, "id", 3)
     assert sorted(map(str, parts.collect())) == sorted(map(str, df.collect()))
+
+
+def test_register_refreshes_after_rewrite(spark, tmp_dir):
+    from lodgeprep.sources.catalog import register_table
+    path = f"{tmp_dir}/zone"
+    spark.createDataFrame([(1, "a")], "id bigint, v string").write.parquet(path)
+    name = "t_" + os.path.basename(tmp_dir).replace("-", "_")
+    first = register_table(spark, path, "listings_refresh", name, f"{tmp_dir}/db")
+    assert [tuple(r) for r in first.collect()] == [(1, "a")]
+    spark.createDataFrame([(2, "b"), (3, "c")], "id bigint, v string").write.mode(
+        "overwrite").parquet(path)
+    again = register_table(spark, path, "listings_refresh", name, f"{tmp_dir}/db")
+    assert sorted(tuple(r) for r in again.collect()) == [(2, "b"), (3, "c")]
+    assert spark.table(f"listings_refresh.{name}").count() == 2
+
+
+def test_clean_zone_refuses_existing_folder(spark, folder, tmp_dir):
+    from lodgeprep.plans.cleaning import clean_listings_job
+    out = f"{tmp_dir}/clean"
+    first = multiset(clean_listings_job(spark, folder, out).collect())
+    with pytest.raises(Exception):
+        clean_listings_job(spark, folder, out)
+    assert multiset(spark.read.parquet(out).collect()) == first
+    again = clean_listings_job(spark, folder, out, mode="overwrite")
+    assert multiset(again.collect()) == first
