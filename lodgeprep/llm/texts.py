@@ -17,6 +17,8 @@ import pyarrow as pa
 U64 = np.uint64
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
+#: Everything in ASCII but letters and digits.
+PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -71,7 +73,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Words(NamedTuple):
-    """The words of a block: longest runs without a space, tab or line break."""
+    """The words of a block: longest runs without a separator."""
 
     text: np.ndarray  #: place of the word's text in the block
     hash: np.ndarray  #: 64-bit hash of the word with A-Z in lower case
@@ -79,8 +81,9 @@ class Words(NamedTuple):
     end: np.ndarray  #: byte after the last
 
 
-def words(block: Block) -> Words:
-    space = SPACES[block.data]
+def words(block: Block, between: np.ndarray = SPACES) -> Words:
+    """``between`` marks the bytes that separate words."""
+    space = between[block.data]
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     begin, end = edges[0::2], edges[1::2]
     power, inverse = _powers(1 << max(20, len(block.data).bit_length()))
