@@ -11,6 +11,8 @@ import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +25,24 @@ from lodgeprep.llm.frames import table
 from lodgeprep.sources.workspace import new_folder
 
 END = 2
-#: Pieces whose ids a task remembers; beyond it the memory starts anew.
-MAX_PIECES = 400_000
+#: Words whose ids a Python worker remembers; beyond it the memory starts anew.
+MAX_WORDS = 600_000
 BATCH_TEXTS = 1000
+NEW_WORDS = 20_000
 
 BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
-ODD_SPACES = re.compile(r"\s |\s\Z| \s|\A\s")
+
+
+class Words(dict):
+    """Numbers words as they are looked up, and lists the new ones."""
+
+    def __init__(self):
+        self.new = []
+
+    def __missing__(self, word) -> int:
+        self[word] = n = len(self)
+        self.new.append(word)
+        return n
 
 
 class Encoder:
@@ -36,7 +50,8 @@ class Encoder:
 
     The tokenizer's split pattern always begins a new piece at a single space between two
     characters that aren't spaces. So the ids of a text are those of its parts between such places,
-    and of each distinct part the tokenizer encodes only one.
+    and of each distinct part the tokenizer encodes only one. A part is known without the space
+    before it; the first of a text, which has none, as a tuple.
     """
 
     def __init__(self, path: str):
@@ -45,42 +60,58 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        self.place: dict[str, int] = {}
-        self.length = np.zeros(0, np.int64)
+        self.words = Words()
+        self.begin = np.zeros(1, np.int64)  # where the ids of each word begin, and the end
         self.ids = np.zeros(0, np.int32)
-
-    @staticmethod
-    def parts(text: str) -> list[str]:
-        if ODD_SPACES.search(text):
-            return BETWEEN_WORDS.split(text)
-        first, *rest = text.split(" ")
-        return [first, *[" " + x for x in rest]]
-
-    def encode(self, texts: list[str], end: int) -> tuple[np.ndarray, np.ndarray]:
+        self.odd = np.zeros(0, bool)
+
+    def _learn(self) -> None:
+        for k in range(0, len(self.words.new), NEW_WORDS):
+            new = self.words.new[k: k + NEW_WORDS]
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(
+                [x[0] if isinstance(x, tuple) else " " + x for x in new], add_special_tokens=False)]
+            n = np.fromiter(map(len, found), np.int64, len(found))
+            self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum(n)])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, n.sum())])
+            edges = ((x[0][-1:], x[0][-1:]) if isinstance(x, tuple) else (x[:1], x[-1:]) for x in new)
+            self.odd = np.concatenate([self.odd, np.fromiter(
+                (not a or a.isspace() or b.isspace() for a, b in edges), bool, len(new))])
+        self.words.new = []
+
+    def _numbers(self, parts: list[str]) -> list[int]:
+        parts[0] = (parts[0],)
+        return list(map(self.words.__getitem__, parts))
+
+    def encode(self, texts: list[str | None], end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end``, and how many each text has."""
-        if len(self.place) > MAX_PIECES:
+        if len(self.words) > MAX_WORDS:
             self.forget()
-        split = [self.parts(x) if x else [] for x in texts]
-        new = list({p for parts in split for p in parts if p not in self.place})
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        self.place.update(zip(new, range(len(self.place), len(self.place) + len(new)), strict=True))
-        self.length = np.concatenate([self.length, np.fromiter(map(len, found), np.int64, len(found))])
-        self.ids = np.concatenate([self.ids, *[np.array(x, np.int32) for x in found]]) if found else self.ids
-        begin = np.cumsum(self.length) - self.length
-
-        n_parts = np.fromiter(map(len, split), np.int64, len(split))
-        used = np.fromiter((self.place[p] for parts in split for p in parts), np.int64, n_parts.sum())
-        lengths = self.length[used]
-        till = np.concatenate([[0], np.cumsum(lengths)])
-        flat = self.ids[np.repeat(begin[used] - till[:-1], lengths) + np.arange(till[-1])]
-        ends = till[np.cumsum(n_parts)]
-        return (np.insert(flat, ends, end).astype(np.int32),
-                np.diff(ends, prepend=0) + 1)
+        used = [self._numbers(x.split(" ")) if x else [] for x in texts]
+        self._learn()
+        for i, numbers in enumerate(used):
+            if len(numbers) > 1 and self.odd[numbers].any():  # more than one space in a row
+                first, *rest = BETWEEN_WORDS.split(texts[i])
+                used[i] = self._numbers([first, *[x[1:] for x in rest]])
+        self._learn()
+
+        n_words = np.fromiter(map(len, used), np.int64, len(used))
+        word = np.fromiter(chain.from_iterable(used), np.int64, n_words.sum())
+        n = self.begin[word + 1] - self.begin[word]
+        till = np.concatenate([[0], np.cumsum(n)])
+        flat = self.ids[np.repeat(self.begin[word] - till[:-1], n) + np.arange(till[-1])]
+        ends = till[np.cumsum(n_words)]
+        return np.insert(flat, ends, end).astype(np.int32), np.diff(ends, prepend=0) + 1
+
+
+@lru_cache(maxsize=1)
+def encoder_of(path: str) -> Encoder:
+    """One encoder for each Python worker, which runs many tasks."""
+    return Encoder(path)
 
 
 def _encode_rows(path: str, end: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, start = Encoder(path), 0
+        encoder, start = encoder_of(path), 0
         for batch in batches:
             for at in range(0, len(batch), BATCH_TEXTS):
                 part = batch.slice(at, BATCH_TEXTS)
@@ -115,9 +146,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     before = Window.orderBy(F.col("first").asc_nulls_first(), "file").rowsBetween(
         Window.unboundedPreceding, -1)
     files = (rows.groupBy("file").agg(F.min("doc_id").alias("first"), F.sum("n_tokens").alias("n"))
-             # One short row for each file.
              .select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base")))
-    return (rows.join(files, "file").withColumn("start", F.col("start") + F.col("base"))
+    # The files are a few short rows.
+    return (rows.join(F.broadcast(files), "file").withColumn("start", F.col("start") + F.col("base"))
             .select("doc_id", "start", "n_tokens", "ids"))
 
 
