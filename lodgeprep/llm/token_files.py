@@ -26,7 +26,7 @@ from lodgeprep.sources.workspace import new_folder
 
 END = 2
 #: Words whose ids a Python worker remembers; beyond it the memory starts anew.
-MAX_WORDS = 600_000
+MAX_WORDS = 1_000_000
 BATCH_TEXTS = 1000
 NEW_WORDS = 20_000
 
