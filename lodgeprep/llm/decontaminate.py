@@ -81,14 +81,14 @@ def _words_by_text(column: pa.Array) -> list[np.ndarray]:
 def build_index(ids: np.ndarray, questions: pa.Array, answers: pa.Array) -> Index:
     asked, answered = _words_by_text(questions), _words_by_text(answers)
     whole = [np.concatenate(x) for x in zip(asked, answered, strict=True)]
-    length = np.array([len(x) for x in whole])
+    length = np.fromiter(map(len, whole), np.int64, len(whole))
     item = np.repeat(np.arange(len(whole)), length)
     words, place = np.unique(np.concatenate([np.zeros(0, np.uint64), *whole]), return_inverse=True)
-    pairs, count = np.unique(np.stack([place, item]), axis=1, return_counts=True)
-    place, item = pairs
+    pairs, count = np.unique(place * len(whole) + item, return_counts=True)
+    place, item = np.divmod(pairs, max(1, len(whole)))
     n_items = np.bincount(place, minlength=len(words))[place]
     weight = np.log(1 + (len(whole) - n_items + 0.5) / (n_items + 0.5))
-    weight *= count * (K1 + 1) / (count + K1 * (1 - B + B * length[item] / max(1, length.mean())))
+    weight *= count * (K1 + 1) / (count + K1 * (1 - B + B * length[item] / max(1, length.sum() / max(1, len(whole)))))
     impact = weight / np.bincount(item, weight, len(whole))[item]
 
     largest = np.zeros(len(words))

@@ -75,7 +75,8 @@ def measures(text: Column) -> Column:
 
 
 def rejected_hosts(measured: DataFrame, host: str, max_rate: float = MAX_HOST_RATE) -> DataFrame:
-    """The hosts whose shrunk failure rate of some rule is above ``max_rate``, one row each.
+    """The hosts whose failure rate of some rule is above ``max_rate``, as counted and as shrunk,
+    one row each.
 
     ``measured`` has the columns of ``measures`` and the host. The beta prior of a rule has the
     mean and variance of the hosts' rates (method of moments). Where the hosts don't differ, or
@@ -93,7 +94,8 @@ def rejected_hosts(measured: DataFrame, host: str, max_rate: float = MAX_HOST_RA
     def too_high(rule: str) -> Column:
         mean, var = F.col(f"prior.{rule}_mean"), F.col(f"prior.{rule}_var")
         weight = F.when(var > 0, F.greatest(mean * (1 - mean) / var - 1, F.lit(1.0))).otherwise(10.0)
-        return (F.col(rule) + mean * weight) / (F.col("n") + weight) > max_rate
+        shrunk = (F.col(rule) + mean * weight) / (F.col("n") + weight)
+        return F.least(shrunk, F.col(rule) / F.col("n")) > max_rate
 
     return (hosts.withColumn("prior", prior)
             .where(reduce(lambda a, b: a | b, map(too_high, HOST_RULES))).select(host))

@@ -171,13 +171,13 @@ def _score(model: Broadcast, frequent: Broadcast):
                     found = known[at] == words.hash
                 else:
                     at, found = np.zeros(len(words.hash), int), np.zeros(len(words.hash), bool)
-                logs = np.bincount(words.text[found], np.log10(counts[at[found]] + 0.1), block.n)
+                logs = np.bincount(words.text[found], np.log10(counts[at[found]] + 0.1), block.n).astype(float)
                 rare = np.flatnonzero(~found)
                 first = np.searchsorted(words.text[rare], np.arange(block.n + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(block.first, block.n),
                      pa.array(np.bincount(words.text, minlength=block.n)),
-                     pa.array(np.bincount(words.text[found], minlength=block.n)), pa.array(logs),
+                     pa.array(np.bincount(words.text[found], minlength=block.n)), pa.array(logs, pa.float64()),
                      pa.array(_log_probabilities(block, model.value)),
                      pa.ListArray.from_arrays(pa.array(first), pa.array(words.hash[rare].view(np.int64)))],
                     ["doc_id", "n_words", "n_known", "logs", "score", "rare"])
