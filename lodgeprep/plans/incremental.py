@@ -3,8 +3,8 @@
 The state holds one row per listing: its newest observation (greatest scrape date, then latest
 delivery time, then greatest delivery id). Because "newest wins" is a maximum, merging is
 order-free and idempotent: applying a batch twice, or a late record after a newer one, changes
-nothing. ``apply_batches`` applies the batches one at a time in batch order and commits a new
-state version after each, so a stopped run resumes at the first uncommitted batch.
+nothing. ``apply_batches`` commits each batch on its own, so a stopped run resumes with the batches
+that aren't committed yet.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from lodgeprep.plans.cleaning import (STANDARD_NUMERIC, _select,
                                       _standard_sql_rules, apply_rules, standard_rules)
 from lodgeprep.sources import feeds
 from lodgeprep.sources.workspace import new_folder
-from lodgeprep.streaming.deliveries import _versions, newest_per_listing
+from lodgeprep.streaming.deliveries import committed, new_part, newest_per_listing, read_parts
 
 STATE_EXTRA = ["batch_id", "delivered_at"]
 
@@ -45,32 +45,26 @@ def upsert_latest_state(snapshot: DataFrame, deliveries: DataFrame) -> DataFrame
 
 def apply_batches(spark: SparkSession, snapshot: DataFrame, deliveries: DataFrame,
                   state_root: str, max_batches: int | None = None) -> DataFrame:
-    """Applies delivery batches in ``batch_id`` order, committing a state version after each.
+    """Applies each delivery batch once and returns the state after all batches applied so far.
 
-    Version 0 is the snapshot; version ``b`` is the state after batch ``b``. Committed versions
-    (folders with a success marker) are the log of applied batches: a rerun starts from the
-    newest one and skips every batch at or below it, so a committed batch is never applied
-    twice and a stop loses only the uncommitted batch. ``max_batches`` bounds the batches
-    applied in this run. Returns the newest state.
+    For each batch its newest row per listing is committed as a folder of its own. The complete
+    folders are the log of applied batches: a rerun applies every batch that has none yet, in
+    whatever order batches arrive, and a stop loses only the batch being written. ``max_batches``
+    bounds the batches applied in this run. The snapshot and the batches are merged once, at the
+    end; "newest wins" doesn't depend on the order.
     """
     cols = snapshot.columns + STATE_EXTRA
     kept = cols + ["delivery_id"]
-    done = _versions(spark, state_root)
-    if not done:
-        first = observations(snapshot, deliveries.limit(0))
-        merge_newest(first, kept).write.mode("overwrite").parquet(f"{state_root}/version=0")
-        done = [0]
-    last = done[-1]
-    # Batch ids are few (one per week); only they reach the driver, to order the commits.
-    pending = [r[0] for r in deliveries.select("batch_id").where(F.col("batch_id") > last)
-               .distinct().orderBy("batch_id").collect()]
-    for b in pending[:max_batches] if max_batches is not None else pending:
-        state = spark.read.parquet(f"{state_root}/version={last}")
+    done = committed(spark, state_root)
+    # Batch ids are few (one per week); only they reach the driver.
+    pending = sorted({r[0] for r in deliveries.select("batch_id").distinct().collect()} - set(done))
+    for b in pending[:max_batches]:
         batch = deliveries.where(F.col("batch_id") == b).select(*kept)
-        merge_newest(state.unionByName(batch), kept).write.mode("overwrite").parquet(
-            f"{state_root}/version={b}")
-        last = b
-    return spark.read.parquet(f"{state_root}/version={last}").select(*cols)
+        merge_newest(batch, kept).write.parquet(new_part(state_root, b))
+    state = observations(snapshot, deliveries.limit(0)).select(*kept)
+    parts = list(committed(spark, state_root).values())
+    state = state.unionByName(read_parts(spark, state_root, parts, state.schema))
+    return merge_newest(state, kept).select(*cols)
 
 
 def clean_state(state: DataFrame) -> DataFrame:

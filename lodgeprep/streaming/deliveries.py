@@ -1,27 +1,23 @@
 """Structured Streaming jobs over the latest feed's weekly deliveries.
 
 Deliveries land as Parquet files in a landing folder (at-least-once: a record can arrive twice,
-as an exact copy with the same ``delivery_id``). Each job reads the folder as a stream with a
-checkpoint, so a stopped job resumes exactly where its last committed micro-batch ended.
+as an exact copy with the same ``delivery_id``, and any time late). Each job reads the folder as a
+stream with a checkpoint, so a stopped job resumes exactly where its last committed micro-batch
+ended.
 
-Two sink patterns are used:
+Each micro-batch appends one folder of rows: the records themselves, or what the job needs of them.
+A folder counts once Spark has marked it complete, and one folder counts for each micro-batch, so a
+repeated micro-batch adds nothing. Nothing is ever rewritten; totals are computed from the rows.
 
-* append-only results (clean records, de-duplicated records) go to a file sink, whose commit
-  log makes each micro-batch visible atomically and exactly once;
-* running results (current state per listing, running counts, weekly windows) are kept as
-  versioned Parquet tables. Each micro-batch merges its own partial result with the previous
-  version into a new version folder named by the micro-batch id; a re-executed micro-batch
-  rewrites the same folder from the same inputs, so the result is exactly once as well.
-  Merges are associative (sums, maxima), so the state never needs the raw history.
-
-Copies are removed with ``dropDuplicatesWithinWatermark`` on ``delivery_id``; its state is
-bounded by a watermark on ``delivered_at`` (copies of a record carry the same timestamp).
+A copy carries the delivery time of its record. So a micro-batch looks for copies only among the
+earlier rows of the delivery days that it touches, however late it arrives.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,111 +28,101 @@ from lodgeprep.columns import CORE34
 from lodgeprep.functions.parsing import parse_double
 from lodgeprep.plans.cleaning import STANDARD_NUMERIC, apply_rules, standard_rules
 
-DEFAULT_DELAY = "14 days"
+#: Partition column of the appended rows.
+DAY = "delivered_on"
 
 
 def read_deliveries(spark: SparkSession, landing: str, schema: StructType,
-                    files_per_trigger: int = 1) -> DataFrame:
-    """The landing folder as a stream, oldest files first, a bounded number per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .option("recursiveFileLookup", True).parquet(landing))
+                    files_per_trigger: int | None = None) -> DataFrame:
+    """The landing folder as a stream: all waiting files per micro-batch, or at most so many."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing)
 
 
-def dedupe(stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Drops redelivered copies (same ``delivery_id``), with state bounded by ``delay``."""
-    return stream.withWatermark("delivered_at", delay).dropDuplicatesWithinWatermark(
-        ["delivery_id"])
+def utc_day(timestamp: str) -> Column:
+    return F.date_from_unix_date(
+        F.floor(F.unix_micros(timestamp) / F.lit(86_400_000_000)).cast("int"))
 
 
-def clean_deliveries(records: DataFrame) -> DataFrame:
+def clean_deliveries(records: DataFrame, keys: Sequence[str] = ("delivery_id", "batch_id")) -> DataFrame:
     """The standard per-column cleaning of delivered records (no cross-record de-duplication).
 
     Records without a name or host name are dropped; integer columns are read as numbers via
-    their decimal text. Output: ``delivery_id``, ``batch_id`` and the 34 clean columns.
+    their decimal text. Output: ``keys`` and the 34 clean columns.
     """
     text = records.where(F.col("name").isNotNull() & F.col("host_name").isNotNull()).select(
-        "delivery_id", "batch_id", *[F.col(c).cast("string").alias(c) for c in CORE34])
-    return apply_rules(text, ["delivery_id", "batch_id", *CORE34], standard_rules(),
+        *keys, *[F.col(c).cast("string").alias(c) for c in CORE34])
+    return apply_rules(text, [*keys, *CORE34], standard_rules(),
                        STANDARD_NUMERIC)
 
 
-def run_until_done(query: StreamingQuery, stop_after_batches: int | None = None,
-                   timeout: float = 1800) -> None:
-    """Waits for an available-now query; optionally stops it once N micro-batches committed."""
+def run_until_done(query: StreamingQuery, stop_after_batches: int | None = None) -> None:
+    """Waits until the query has consumed all input, or stops it after N committed micro-batches."""
     if stop_after_batches is None:
-        query.awaitTermination(timeout)
+        query.awaitTermination()
     else:
-        deadline = time.time() + timeout
-        while query.isActive and time.time() < deadline:
-            if len(query.recentProgress) >= stop_after_batches:
-                break
+        while query.isActive and len(query.recentProgress) < stop_after_batches:
             time.sleep(0.05)
         query.stop()
     if query.exception() is not None:
         raise query.exception()
 
 
-def to_files(df: DataFrame, output: str, checkpoint: str,
-             stop_after_batches: int | None = None) -> DataFrame:
-    """Appends a stream to a Parquet file sink until the available input is consumed."""
-    q = (df.writeStream.format("parquet").option("path", output)
-         .option("checkpointLocation", checkpoint).outputMode("append")
-         .trigger(availableNow=True).start())
-    run_until_done(q, stop_after_batches)
-    return df.sparkSession.read.parquet(output)
+def committed(spark: SparkSession, root: str) -> dict[int, str]:
+    """The complete folder of each number under ``root`` (folders ``part=<number>-<any name>``)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found: dict[int, str] = {}
+    for status in sorted(fs.listStatus(p), key=lambda x: x.getPath().getName()) if fs.exists(p) else []:
+        number = status.getPath().getName().removeprefix("part=").split("-")[0]
+        if number.isdecimal() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.setdefault(int(number), status.getPath().toString())
+    return found
 
 
-# ---------------------------------------------------------------------------------------------
-# Versioned running results.
+def new_part(root: str, number: int) -> str:
+    """A new folder for this number; an earlier, broken-off one stays and never counts."""
+    return f"{root}/part={number}-{uuid.uuid4().hex[:12]}"
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed version numbers under ``root`` (folders ``version=<n>`` with a success marker)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("version="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def read_latest_version(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest committed version of a running result, or None before the first commit."""
-    v = _versions(spark, root)
-    return spark.read.parquet(f"{root}/version={v[-1]}") if v else None
-
-
-def merging_sink(root: str, partial: Callable[[DataFrame], DataFrame],
-                 merge: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function keeping a versioned running result under ``root``.
-
-    ``partial`` summarises one micro-batch; ``merge`` combines the union of the previous
-    version and that summary. Version ``epoch`` is built only from versions older than it, so
-    re-running an epoch reproduces it.
-    """
-    def sink(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        part = partial(batch)
-        older = [v for v in _versions(spark, root) if v < epoch]
-        combined = part if not older else spark.read.parquet(
-            f"{root}/version={older[-1]}").unionByName(part)
-        merge(combined).write.mode("overwrite").parquet(f"{root}/version={epoch}")
-    return sink
+def read_parts(spark: SparkSession, root: str, parts: list[str], schema: StructType) -> DataFrame:
+    """The rows of some folders under ``root``."""
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*parts).drop("part")
+
 
+def append(stream: DataFrame, root: str, checkpoint: str, keep: Callable[[DataFrame], DataFrame],
+           once: bool = True, stop_after_batches: int | None = None) -> DataFrame:
+    """Appends ``keep(micro-batch)`` for all waiting input; returns all rows appended so far.
 
-def run_merging(stream: DataFrame, root: str, checkpoint: str,
-                partial: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame], DataFrame],
-                stop_after_batches: int | None = None) -> DataFrame | None:
-    q = (stream.writeStream.foreachBatch(merging_sink(root, partial, merge))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    run_until_done(q, stop_after_batches)
-    return read_latest_version(stream.sparkSession, root)
+    With ``once``, a record counts only the first time that its ``delivery_id`` arrives; ``keep``
+    then works on single rows and leaves delivery_id and delivered_at in them.
+    """
+    spark = stream.sparkSession
+    schema = keep(stream).schema
+    if once:
+        schema = StructType(schema.fields).add(DAY, "date")
+
+    def sink(batch: DataFrame, epoch: int) -> None:
+        if not once:
+            keep(batch).write.parquet(new_part(root, epoch))
+            return
+        rows = keep(batch.dropDuplicates(["delivery_id"])).withColumn(DAY, utc_day("delivered_at"))
+        # A micro-batch has few delivery days, and only their folders are read.
+        days = [r[0] for r in batch.select(utc_day("delivered_at")).distinct().collect()]
+        parts = [path for n, path in committed(spark, root).items() if n < epoch]
+        earlier = read_parts(spark, root, parts, schema)
+        seen = earlier.where(F.col(DAY).isin(days)).select("delivery_id")
+        rows.join(seen, "delivery_id", "left_anti").write.partitionBy(DAY).parquet(new_part(root, epoch))
+
+    query = (stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    run_until_done(query, stop_after_batches)
+    return read_parts(spark, root, list(committed(spark, root).values()), schema).drop(DAY)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -144,10 +130,15 @@ def run_merging(stream: DataFrame, root: str, checkpoint: str,
 
 
 def stream_clean(spark: SparkSession, landing: str, schema: StructType, output: str,
-                 checkpoint: str, stop_after_batches: int | None = None) -> DataFrame:
+                 checkpoint: str, stop_after_batches: int | None = None,
+                 files_per_trigger: int | None = None) -> DataFrame:
     """Cleans each delivered record once, appending to the clean zone at ``output``."""
-    stream = dedupe(read_deliveries(spark, landing, schema))
-    return to_files(clean_deliveries(stream), output, checkpoint, stop_after_batches)
+    def keep(df: DataFrame) -> DataFrame:
+        return clean_deliveries(df, ["delivery_id", "batch_id", "delivered_at"])
+
+    stream = read_deliveries(spark, landing, schema, files_per_trigger)
+    return append(stream, output, checkpoint, keep,
+                  stop_after_batches=stop_after_batches).select("delivery_id", "batch_id", *CORE34)
 
 
 def record_columns(schema: StructType) -> list[str]:
@@ -157,10 +148,11 @@ def record_columns(schema: StructType) -> list[str]:
 
 
 def stream_dedupe(spark: SparkSession, landing: str, schema: StructType, output: str,
-                  checkpoint: str) -> DataFrame:
-    """Writes every distinct delivery once; copies are dropped within the watermark."""
-    stream = dedupe(read_deliveries(spark, landing, schema))
-    return to_files(stream.select(*record_columns(schema)), output, checkpoint)
+                  checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Writes every distinct delivery once."""
+    cols = record_columns(schema)
+    return append(read_deliveries(spark, landing, schema, files_per_trigger), output, checkpoint,
+                  lambda df: df.select(*cols)).select(*cols)
 
 
 def newest_key(columns: list[str]) -> Column:
@@ -177,93 +169,71 @@ def newest_per_listing(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def stream_latest_state(spark: SparkSession, landing: str, schema: StructType, root: str,
-                        checkpoint: str) -> DataFrame:
+                        checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
     """Current row per listing from the delivery stream: newest scrape wins, late ones ignored.
 
-    Each micro-batch reduces to its newest row per listing and is merged into the state by the
-    same maximum, so copies and late records need no special handling.
+    Each micro-batch appends its newest row per listing, and the state is the newest of those. It
+    is a maximum, so copies and late records need no special handling.
     """
     cols = record_columns(schema)
-    stream = read_deliveries(spark, landing, schema)
-
-    def reduce(df: DataFrame) -> DataFrame:
-        return newest_per_listing(df, cols)
-
-    return run_merging(stream, root, checkpoint, reduce, reduce)
+    rows = append(read_deliveries(spark, landing, schema, files_per_trigger), root, checkpoint,
+                  lambda df: newest_per_listing(df, cols), once=False)
+    return newest_per_listing(rows, cols)
 
 
 def stream_null_counts(spark: SparkSession, landing: str, schema: StructType, root: str,
-                       checkpoint: str) -> DataFrame:
-    """Running NULL count per column over distinct deliveries."""
+                       checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
+    """NULL count per column over distinct deliveries."""
     cols = [f.name for f in schema.fields]
 
-    def partial(df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("records"),
-                      *[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-
-    def merge(df: DataFrame) -> DataFrame:
-        return df.agg(*[F.sum(c).alias(c) for c in ["records", *cols]])
+    def keep(df: DataFrame) -> DataFrame:
+        flags = F.struct(*[F.col(c).isNull().alias(c) for c in cols])
+        return df.select("delivery_id", "delivered_at", flags.alias("missing"))
 
-    totals = run_merging(dedupe(read_deliveries(spark, landing, schema)), root, checkpoint,
-                         partial, merge)
+    rows = append(read_deliveries(spark, landing, schema, files_per_trigger), root, checkpoint, keep)
+    totals = rows.agg(F.count("*").alias("records"),
+                      *[F.count_if(F.col("missing")[c]).alias(f"nulls_{c}") for c in cols])
     return totals.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col("records").cast("bigint").alias("records"),
-                 F.col(c).cast("bigint").alias("nulls")) for c in cols])))
+        F.struct(F.lit(c).alias("column_name"), F.col("records"), F.col(f"nulls_{c}").alias("nulls"))
+        for c in cols])))
 
 
 def stream_weekly_prices(spark: SparkSession, landing: str, schema: StructType, root: str,
-                         checkpoint: str) -> DataFrame:
+                         checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
     """Distinct deliveries per 7-day window of ``delivered_at`` and neighbourhood, mean price.
 
-    Windows start at multiples of 7 days from the Unix epoch. Each micro-batch contributes
-    counts and price sums per (window, neighbourhood); the running table adds them up, so a
-    window keeps updating as late batches arrive.
+    Windows start at multiples of 7 days from the Unix epoch, and count late records too.
     """
-    def partial(df: DataFrame) -> DataFrame:
-        price = parse_double("price", strip="$,")
-        return df.groupBy(F.window("delivered_at", "7 days").start.alias("window_start"),
-                          "neighbourhood").agg(
-            F.count(F.lit(1)).alias("records"), F.count(price).alias("priced"),
-            F.sum(price.try_cast("decimal(38,10)")).alias("price_sum"))
-
-    def merge(df: DataFrame) -> DataFrame:
-        return df.groupBy("window_start", "neighbourhood").agg(
-            F.sum("records").alias("records"), F.sum("priced").alias("priced"),
-            F.sum("price_sum").alias("price_sum"))
+    def keep(df: DataFrame) -> DataFrame:
+        price = parse_double("price", strip="$,").try_cast("decimal(38,10)")
+        return df.select("delivery_id", "delivered_at", "neighbourhood", price.alias("price"))
 
-    out = run_merging(dedupe(read_deliveries(spark, landing, schema)), root, checkpoint,
-                      partial, merge)
-    return out.select("window_start", "neighbourhood",
-                      F.col("records").cast("bigint").alias("records"),
-                      (F.col("price_sum").cast("double") / F.col("priced")).alias("mean_price"))
+    rows = append(read_deliveries(spark, landing, schema, files_per_trigger), root, checkpoint, keep)
+    window = F.window("delivered_at", "7 days").start.alias("window_start")
+    return rows.groupBy(window, "neighbourhood").agg(
+        F.count("*").alias("records"),
+        (F.sum("price").cast("double") / F.nullif(F.count("price"), F.lit(0))).alias("mean_price"))
 
 
 def stream_batch_audit(spark: SparkSession, landing: str, schema: StructType, facts: str,
-                       checkpoint: str, late_days: int = 7) -> DataFrame:
+                       checkpoint: str, late_days: int = 7,
+                       files_per_trigger: int | None = None) -> DataFrame:
     """Per weekly batch: records received, distinct deliveries, listings, late records, span.
 
-    Each micro-batch appends compact facts (one row per delivery with its copy count) to a
-    table; the audit is a grouped aggregate of the facts, so distinct counts stay exact across
-    micro-batches. A delivery is late when its scrape date is more than ``late_days`` before
-    the UTC date it was delivered.
+    Each micro-batch appends one short row per delivery with its copy count, so distinct counts
+    stay exact across micro-batches. A delivery is late when its scrape date is more than
+    ``late_days`` before the UTC date it was delivered.
     """
-    def partial(df: DataFrame) -> DataFrame:
-        utc_day = F.date_from_unix_date(
-            F.floor(F.unix_micros("delivered_at") / F.lit(86_400_000_000)).cast("int"))
-        late = F.datediff(utc_day, F.try_to_date(F.col("last_scraped"))) > late_days
+    def keep(df: DataFrame) -> DataFrame:
+        late = F.datediff(utc_day("delivered_at"), F.try_to_date(F.col("last_scraped"))) > late_days
         return df.groupBy("batch_id", "delivery_id").agg(
             F.count(F.lit(1)).alias("copies"), F.first("id").alias("id"),
             F.max(late).alias("late"), F.min("delivered_at").alias("first_delivered"),
             F.max("delivered_at").alias("last_delivered"))
 
-    def sink(batch: DataFrame, epoch: int) -> None:
-        partial(batch).write.mode("overwrite").parquet(f"{facts}/epoch={epoch}")
-
-    q = (read_deliveries(spark, landing, schema).writeStream.foreachBatch(sink)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    run_until_done(q)
-    f = spark.read.parquet(facts)
-    per_delivery = f.groupBy("batch_id", "delivery_id").agg(
+    rows = append(read_deliveries(spark, landing, schema, files_per_trigger), facts, checkpoint,
+                  keep, once=False)
+    per_delivery = rows.groupBy("batch_id", "delivery_id").agg(
         F.sum("copies").alias("copies"), F.first("id").alias("id"), F.max("late").alias("late"),
         F.min("first_delivered").alias("first_delivered"),
         F.max("last_delivered").alias("last_delivered"))

@@ -11,11 +11,11 @@ from lodgeprep.sources import feeds
 from lodgeprep.streaming import deliveries as D
 
 
-def stage(spark, folder, tmp_dir):
-    """Writes each delivery batch, in batch order, as its own files of a landing folder."""
+def stage(spark, folder, tmp_dir, newest_first=False):
+    """Writes each delivery batch as its own files of a landing folder, in or against their order."""
     table = feeds.latest_deliveries(spark, folder)
     landing = f"{tmp_dir}/landing"
-    for b in sorted(r[0] for r in table.select("batch_id").distinct().collect()):
+    for b in sorted((r[0] for r in table.select("batch_id").distinct().collect()), reverse=newest_first):
         table.where(F.col("batch_id") == b).coalesce(1).write.parquet(f"{landing}/batch_{b}")
     return landing, table.schema
 
@@ -23,7 +23,7 @@ def stage(spark, folder, tmp_dir):
 def test_clean_stream_restarts_exactly_once(spark, folder, tmp_dir):
     landing, schema = stage(spark, folder, tmp_dir)
     out, ck = f"{tmp_dir}/out", f"{tmp_dir}/ck"
-    D.stream_clean(spark, landing, schema, out, ck, stop_after_batches=3)
+    D.stream_clean(spark, landing, schema, out, ck, stop_after_batches=3, files_per_trigger=1)
     final = D.stream_clean(spark, landing, schema, out, ck)
     assert_same(final, folder, incremental.CLEAN_DELIVERIES_SQL)
     # Running again over the same landing folder adds nothing.
@@ -40,27 +40,24 @@ def test_clean_stream_restarts_exactly_once(spark, folder, tmp_dir):
 ])
 def test_streams_match_batch_sql(spark, tmp_dir, job, sql):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    landing, schema = stage(spark, folder, tmp_dir)
-    assert_same(job(spark, landing, schema, f"{tmp_dir}/out", f"{tmp_dir}/ck"), folder, sql)
+    landing, schema = stage(spark, folder, tmp_dir, newest_first=True)
+    assert_same(job(spark, landing, schema, f"{tmp_dir}/out", f"{tmp_dir}/ck", files_per_trigger=2),
+                folder, sql)
 
 
 def test_batches_resume_and_reapply_is_noop(spark, folder, tmp_dir):
     snap, dels = feeds.listing_latest(spark, folder), feeds.latest_deliveries(spark, folder)
     root = f"{tmp_dir}/state"
-    incremental.apply_batches(spark, snap, dels, root, max_batches=4)
-    done = D._versions(spark, root)
-    assert len(done) == 5
+    # The newest batches arrive first, then all others.
+    newest = sorted(r[0] for r in dels.select("batch_id").distinct().collect())[-4:]
+    incremental.apply_batches(spark, snap, dels.where(F.col("batch_id").isin(newest)), root, max_batches=3)
+    assert sorted(D.committed(spark, root)) == newest[:3]
     resumed = incremental.apply_batches(spark, snap, dels, root)
     assert_same(resumed, folder, incremental.UPSERT_LATEST_STATE_SQL)
-    versions = D._versions(spark, root)
+    parts = D.committed(spark, root)
     again = incremental.apply_batches(spark, snap, dels, root)
-    assert D._versions(spark, root) == versions
+    assert D.committed(spark, root) == parts
     assert multiset(again.collect()) == multiset(resumed.collect())
-    # Re-applying an already committed batch (as a new delivery of it) changes nothing.
-    first_batch = dels.where(F.col("batch_id") == versions[1])
-    merged = incremental.upsert_latest_state(resumed.drop("batch_id", "delivered_at"),
-                                             first_batch)
-    assert merged.count() == resumed.count()
 
 
 def test_late_arrivals_never_win(spark, folder):
