@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgeprep.functions.parsing import _col
-from lodgeprep.operators.joins import small_side
 
 ROUNDINGS = ("trunc", "half_up", "half_even", "none")
 
@@ -44,13 +43,14 @@ def replace_sentinels(value: Column | str, sentinels: Sequence, fill) -> Column:
 
 
 def exact_mean(value: Column) -> Column:
-    """Mean that does not depend on row order: an exact decimal sum divided by the count.
+    """Mean of all values that doesn't depend on row order: an exact decimal sum by the count.
 
-    Values are summed as decimal(38,10), exact for sums below 10^28; a larger sum gives NULL
-    rather than failing the job, whatever the session's ANSI setting.
+    Values are summed as decimal(38,10). If one doesn't fit, or their sum, the mean is that of the
+    values as doubles. No value is left out, whatever the session's ANSI setting.
     """
     dec = value.try_cast("decimal(38,10)")
-    return F.try_divide(F.try_sum(dec), F.count(dec))
+    exact = F.when(F.count(dec) == F.count(value), F.try_divide(F.try_sum(dec), F.count(dec)))
+    return F.coalesce(exact.cast("double"), F.avg(value.cast("double")))
 
 
 def apply_rounding(mean: Column, rounding: str) -> Column:
@@ -99,9 +99,8 @@ def fill_by_group(df: DataFrame, column: str, by: Column | str, value: Column |
                   rounding: str = "half_up") -> DataFrame:
     """Fills ``column`` with the rounded mean of its group, falling back to the global mean.
 
-    The per-group statistic is one small aggregate joined back on a null-safe key, broadcast
-    after a size check (see ``operators.joins``), so a group holding most rows is not shuffled
-    to one task.
+    The per-group statistic is one small aggregate joined back on a null-safe key. Spark picks the
+    join by the statistic's size in bytes and splits a group that holds most rows.
     """
     v = F.col(column) if value is None else value
     key = _col(by)
@@ -111,7 +110,6 @@ def fill_by_group(df: DataFrame, column: str, by: Column | str, value: Column |
                   .alias("_group_fill")))
     overall = base.agg(apply_rounding(exact_mean(F.col("_value")), rounding).cast("double")
                        .alias("m")).scalar()
-    stats = small_side(stats)
     joined = base.join(stats, base["_group_key"].eqNullSafe(stats["_group_key"]), "left")
     return (joined.withColumn(column, F.coalesce(base["_value"].cast("double"),
                                                  F.col("_group_fill"), overall))

@@ -91,13 +91,13 @@ def profile(df: DataFrame) -> DataFrame:
         F.count("value").alias("distinct_values"))
     names = F.array(*[F.lit(c) for c in df.columns])
     types = F.array(*[F.lit(f.dataType.simpleString()) for f in df.schema.fields])
-    return per_col.select(
-        F.col("position").cast("int").alias("position"),
-        F.element_at(names, F.col("position")).alias("column_name"),
+    # Starting from the columns, an empty input has a row for each as well.
+    columns = df.sparkSession.range(1, len(df.columns) + 1, numPartitions=1).select(
+        F.col("id").cast("int").alias("position"))
+    return columns.join(per_col, "position", "left").select(
+        "position", F.element_at(names, F.col("position")).alias("column_name"),
         F.element_at(types, F.col("position")).alias("data_type"),
-        F.col("rows").cast("bigint").alias("rows"),
-        F.col("nulls").cast("bigint").alias("nulls"),
-        F.col("distinct_values").cast("bigint").alias("distinct_values"))
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "nulls", "distinct_values")])
 
 
 def top_values(df: DataFrame, column: str, k: int = 1) -> DataFrame:

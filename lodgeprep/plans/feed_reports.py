@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lodgeprep.functions.lists import amenity_items, verification_items
 from lodgeprep.functions.parsing import parse_double, parse_integer, whole_number
@@ -129,47 +129,22 @@ def approx_distinct_row_count(historical: DataFrame, latest: DataFrame,
                                      .alias("fp"))))
     per_feed = tagged.groupBy("feed").agg(F.count(F.lit(1)).alias("rows"),
                                           F.hll_sketch_agg("fp", lg_config_k).alias("sk"))
+    names = historical.sparkSession.createDataFrame([("historical",), ("latest",)], "feed string")
     union = per_feed.agg(F.lit("union").alias("feed"), F.sum("rows").alias("rows"),
                          F.hll_union_agg("sk").alias("sk"))
-    both = per_feed.unionByName(union)
-    return both.select("feed", F.col("rows").cast("bigint").alias("rows"),
-                       F.hll_sketch_estimate("sk").cast("bigint").alias("distinct_estimate"))
-
-
-def heavy_hitters(df: DataFrame, column: str, capacity: int = 2000) -> DataFrame:
-    """One-pass approximate counts of the most frequent values (Misra-Gries summaries).
-
-    Each partition keeps at most ``capacity`` counters while it streams its Arrow batches;
-    summaries are merged by a grouped sum. Each count is a lower bound, short by at most
-    rows / (capacity + 1); every value holding more than that many rows is present. Memory per
-    task is bounded by ``capacity`` whatever the number of distinct values or their skew.
-    """
-    import pandas as pd
-
-    def summarize(batches):
-        counts = pd.Series(dtype="int64")
-        for b in batches:
-            vc = b[column].value_counts()
-            counts = counts.add(vc, fill_value=0).astype("int64")
-            if len(counts) > capacity:
-                cut = counts.nlargest(capacity + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        yield pd.DataFrame({"value": counts.index.astype(str), "n": counts.values})
-
-    schema = StructType([StructField("value", StringType()), StructField("n", LongType())])
-    partial = df.select(F.col(column).cast("string").alias(column)) \
-        .where(F.col(column).isNotNull()).mapInPandas(summarize, schema)
-    return partial.groupBy("value").agg(F.sum("n").alias("n"))
-
-
-def approx_top_hosts(historical: DataFrame, k: int = 10, capacity: int = 2000) -> DataFrame:
-    """The ``k`` heaviest hosts by rows, estimated with one-pass bounded-memory counters."""
-    counts = heavy_hitters(historical, "host_id", capacity)
-    top = counts.orderBy(F.desc("n"), F.asc("value")).limit(k)
-    w = Window.orderBy(F.desc("n"), F.asc("value"))
-    return top.select(F.row_number().over(w).cast("int").alias("rank"),
-                      F.col("value").alias("host_id"), F.col("n").cast("bigint")
-                      .alias("rows_estimate"))
+    both = names.join(per_feed, "feed", "left").unionByName(union)  # an empty feed has a row too
+    return both.select("feed", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+                       F.coalesce(F.hll_sketch_estimate("sk"), F.lit(0)).cast("bigint")
+                       .alias("distinct_estimate"))
+
+
+def approx_top_hosts(historical: DataFrame, k: int = 10, tracked: int = 20_000) -> DataFrame:
+    """The ``k`` heaviest hosts by rows, estimated in one pass with ``tracked`` counters at most."""
+    top = historical.where(F.col("host_id").isNotNull()).agg(
+        F.expr(f"approx_top_k(host_id, {k}, {tracked})").alias("top"))
+    return top.select(F.posexplode("top").alias("place", "t")).select(
+        (F.col("place") + 1).cast("int").alias("rank"), F.col("t.item").alias("host_id"),
+        F.col("t.count").cast("bigint").alias("rows_estimate"))
 
 
 def _per_feed(historical: DataFrame, latest: DataFrame, fn) -> DataFrame:

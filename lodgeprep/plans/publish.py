@@ -20,33 +20,38 @@ from lodgeprep.columns import CORE34, clean_ddl
 from lodgeprep.plans.cleaning import CLEAN_LISTINGS_SQL, clean_listings
 from lodgeprep.sources import feeds
 from lodgeprep.sources.catalog import register_table, run_sql
-from lodgeprep.sources.files import (path_exists, read_csv, read_csv_dialect, write_csv,
+from lodgeprep.sources.files import (path_exists, read_csv, read_csv_dialect, read_feed, write_csv,
                                      write_files, write_parquet)
-from lodgeprep.sources.jdbc import read_in_ranges
 from lodgeprep.sources.workspace import new_folder
 
 CLEAN_SCHEMA = clean_ddl(CORE34)
+#: Folder name of empty text, which Spark would otherwise write as NULL.
+EMPTY = "__EMPTY__"
 
 # Listings and mean price per room type, over the published table.
 ROOM_TYPE_SUMMARY_QUERY = ("SELECT room_type, count(*) AS listings, avg(price) AS mean_price "
                            "FROM {table} GROUP BY room_type")
 
 
-def ingest_table(source: DataFrame, raw_path: str, files: int = 1,
-                    mode: str = "errorifexists") -> DataFrame:
+def ingest_table(source: DataFrame, raw_path: str, files: int | None = 1,
+                 mode: str = "errorifexists") -> DataFrame:
     """Copies a source table unchanged (names, order, types, NULLs) into the raw zone.
 
-    ``files`` fixes the number of Parquet files. Returns the raw zone as written.
+    ``files`` fixes the number of Parquet files; with None each task writes its own. Returns the
+    raw zone as written.
     """
-    write_files(source, raw_path, files, mode)
+    if files is None:
+        write_parquet(source, raw_path, mode)
+    else:
+        write_files(source, raw_path, files, mode)
     return source.sparkSession.read.parquet(raw_path)
 
 
 def ingest_partitioned(source: DataFrame, raw_path: str, column: str = "id",
                        partitions: int = 4, files: int = 1,
                        mode: str = "errorifexists") -> DataFrame:
-    """As ``ingest_table``, reading the source as ``partitions`` parallel ranges of ``column``."""
-    return ingest_table(read_in_ranges(source, column, partitions), raw_path, files, mode)
+    """As ``ingest_table``, in ``partitions`` parallel ranges of ``column`` with about as many rows."""
+    return ingest_table(source.repartitionByRange(partitions, column), raw_path, files, mode)
 
 
 @dataclass(frozen=True)
@@ -61,8 +66,9 @@ class Zones:
         return f"{self.root}/raw/listing_latest"
 
     @property
-    def clean_base(self) -> str:
-        return f"{self.root}/clean/listings"
+    def clean(self) -> str:
+        """Holds one folder for each version of the clean table."""
+        return f"{self.root}/clean"
 
     @property
     def database_location(self) -> str:
@@ -72,7 +78,7 @@ class Zones:
 def _check_targets(spark: SparkSession, zones: Zones, mode: str) -> None:
     if mode == "overwrite":
         return
-    existing = [p for p in (zones.raw, zones.clean_base) if path_exists(spark, p)]
+    existing = [p for p in (zones.raw, zones.clean) if path_exists(spark, p)]
     if spark.catalog.databaseExists(zones.database) and spark.catalog.tableExists(
             f"{zones.database}.{zones.table}"):
         existing.append(f"{zones.database}.{zones.table}")
@@ -81,12 +87,12 @@ def _check_targets(spark: SparkSession, zones: Zones, mode: str) -> None:
 
 
 def publish_listings(spark: SparkSession, latest_source: DataFrame, historical_path: str,
-                     zones: Zones, mode: str = "errorifexists", files: int = 1,
+                     zones: Zones, mode: str = "errorifexists", files: int | None = None,
                      steps: tuple[str, ...] = ("ingest", "clean", "register")) -> DataFrame:
     """The whole flow: snapshot the latest table, clean both feeds, publish for SQL.
 
     1. ``ingest``: the latest feed's table is copied unchanged into the raw zone.
-    2. ``clean``: the historical feed and the raw-zone copy are cleaned and written to a new
+    2. ``clean``: the historical feed (Parquet or headed CSV) and the raw-zone copy are cleaned and written to a new
        version folder of the clean zone.
     3. ``register``: the catalog table is created (database too, if absent) or re-pointed at
        the new version and refreshed.
@@ -98,9 +104,9 @@ def publish_listings(spark: SparkSession, latest_source: DataFrame, historical_p
         ingest_table(latest_source, zones.raw, files=files, mode=mode)
     if "clean" not in steps:
         return spark.read.parquet(zones.raw)
-    historical = spark.read.parquet(historical_path)
+    historical = read_feed(spark, historical_path)
     clean = clean_listings(historical, spark.read.parquet(zones.raw))
-    version = f"{zones.clean_base}/version={uuid.uuid4().hex}"
+    version = f"{zones.clean}/listings-{uuid.uuid4().hex}"
     write_parquet(clean, version)
     if "register" not in steps:
         return spark.read.parquet(version)
@@ -115,13 +121,17 @@ def export_csv(df: DataFrame, path: str, schema: str, mode: str = "errorifexists
 
 def publish_partitioned(df: DataFrame, path: str, column: str, schema: str,
                         mode: str = "errorifexists") -> DataFrame:
-    """Writes Parquet with one folder per value of ``column`` (NULL has its own folder).
+    """Writes Parquet with one folder per value of the text ``column``; NULL and empty text have
+    their own.
 
-    Read back with the declared schema, so folder values keep their type (text stays text);
-    a filter on ``column`` then lists only the matching folder.
+    Read back with the declared schema, so folder values stay text; a filter on ``column`` then
+    lists only the matching folder.
     """
-    write_parquet(df, path, mode=mode, partition_by=[column])
-    return df.sparkSession.read.schema(schema).parquet(path)
+    value = F.col(column)
+    write_parquet(df.withColumn(column, F.when(value == "", EMPTY).otherwise(value)), path, mode=mode,
+                  partition_by=[column])
+    back = df.sparkSession.read.schema(schema).parquet(path)
+    return back.withColumn(column, F.when(value == EMPTY, "").otherwise(value))
 
 
 # ---------------------------------------------------------------------------------------------

@@ -9,13 +9,12 @@ broadcast after an explicit size check.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgeprep.columns import CORE34
 from lodgeprep.functions.recode import MONTH_NAMES
 from lodgeprep.operators.geo import grid_cell
-from lodgeprep.operators.joins import small_side
 from lodgeprep.operators.profiling import preview
 from lodgeprep.plans import sqlexpr as S
 from lodgeprep.plans.cleaning import (CLEAN_LISTINGS_HOSTS_SQL, CLEAN_LISTINGS_SQL,
@@ -34,17 +33,27 @@ MONTH_ABBREVIATIONS = {"jan": "january", "feb": "february", "mar": "march", "apr
 UNIFIED_CITY = "Rio de Janeiro"
 
 
-def percentile_disc(p: float, c: str) -> Column:
-    """Smallest value v with at least ``p`` of the group's non-NULL values at or below v."""
-    return F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY `{c}`)")
+def price_quantiles(clean: DataFrame, by: list[str], quantiles: dict[str, float]) -> DataFrame:
+    """Exact lower quantiles of the price per group, with the group's figures.
+
+    Rows are counted per (group, price) first, so a large group reaches the running counts as its
+    distinct prices only.
+    """
+    prices = clean.groupBy(*by, "price").agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy(*by)
+    valued = F.when(F.col("price").isNotNull(), F.col("n")).otherwise(0)
+    prices = prices.withColumns({"below": F.sum(valued).over(group.orderBy("price")),
+                                 "priced": F.sum(valued).over(group)})
+    return prices.groupBy(*by).agg(
+        F.sum("n").alias("rows"), (F.sum(F.col("price") * F.col("n")) / F.nullif(F.max("priced"), F.lit(0))).alias("mean_price"),
+        *[F.min(F.when(F.col("below") >= F.col("priced") * q, F.col("price"))).alias(name)
+          for name, q in quantiles.items()],
+        F.min("price").alias("min_price"), F.max("price").alias("max_price"))
 
 
 def neighbourhood_price_stats(clean: DataFrame) -> DataFrame:
     """Rows and price level (mean, lower median, min, max) per neighbourhood and room type."""
-    return clean.groupBy("neighbourhood", "room_type").agg(
-        F.count(F.lit(1)).alias("rows"), F.avg("price").alias("mean_price"),
-        percentile_disc(0.5, "price").alias("median_price"),
-        F.min("price").alias("min_price"), F.max("price").alias("max_price"))
+    return price_quantiles(clean, ["neighbourhood", "room_type"], {"median_price": 0.5})
 
 
 def price_by_month(clean: DataFrame) -> DataFrame:
@@ -119,15 +128,11 @@ def geo_grid_density(clean: DataFrame, cell: float = 0.01) -> DataFrame:
 def outlier_prices(clean: DataFrame, k: float = 3.0) -> DataFrame:
     """Rows priced above their room type's fence Q3 + k (Q3 - Q1), with that fence.
 
-    Quartiles are exact lower quantiles per group. The per-group fences are a small table,
-    broadcast back to the rows after a size check (see ``operators.joins``), so the largest room
-    type is never shuffled to one task.
+    Quartiles are exact lower quantiles per group, found from the rows per distinct price. The
+    per-group fences are a small table joined back to the rows.
     """
-    fences = clean.groupBy("room_type").agg(
-        percentile_disc(0.25, "price").alias("q1"), percentile_disc(0.75, "price").alias("q3")
-    ).select(F.col("room_type").alias("_rt"),
+    fences = price_quantiles(clean, ["room_type"], {"q1": 0.25, "q3": 0.75}).select(F.col("room_type").alias("_rt"),
              (F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))).alias("fence"))
-    fences = small_side(fences)
     joined = clean.join(fences, clean["room_type"].eqNullSafe(fences["_rt"]))
     return joined.where(F.col("price") > F.col("fence")).select("id", "room_type", "price",
                                                                  "fence")

@@ -24,11 +24,16 @@ def register_table(spark: SparkSession, path: str, database: str, name: str,
     """Publishes a Parquet folder as an external table, its schema discovered from the files.
 
     Re-registering points the table at ``path`` (a new location or a rewritten folder) and
-    refreshes cached file listings, so readers see the new rows. Returns the table.
+    refreshes cached file listings, so readers see the new rows; if the columns have changed, the
+    table is created anew. Returns the table.
     """
     ensure_database(spark, database, database_location)
     full = f"{_ident(database)}.{_ident(name)}"
-    if spark.catalog.tableExists(f"{database}.{name}"):
+    exists = spark.catalog.tableExists(f"{database}.{name}")
+    if exists and spark.table(full).schema != spark.read.parquet(path).schema:
+        spark.sql(f"DROP TABLE {full}")  # an external table: only the catalog entry goes
+        exists = False
+    if exists:
         spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {full}")
     else:

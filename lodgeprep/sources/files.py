@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lodgeprep.sources.workspace import work_dir
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Reads headed CSV with quoted line breaks and doubled quotes; every column text by default.
@@ -39,9 +42,10 @@ def read_csv_dialect(spark: SparkSession, path: str, quote: str = "'", trim: boo
     return df
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Reads a Parquet folder or a single part file."""
-    return spark.read.parquet(path)
+def read_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Reads a feed from headed CSV (a name in .csv, .csv.gz or .csv.bz2) or else from Parquet."""
+    name = path.rstrip("/").removesuffix(".gz").removesuffix(".bz2")
+    return read_csv(spark, path) if name.endswith(".csv") else spark.read.parquet(path)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
@@ -64,16 +68,24 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def compact(df: DataFrame, files: int = 1) -> DataFrame:
-    """Controls the number of output files: exactly ``files`` partitions for the write.
+    """Deals the rows out to exactly ``files`` partitions, none empty while there are enough rows.
 
-    A round-robin repartition adds one shuffle, so everything before it still runs in full
-    parallel and only the final write uses ``files`` tasks (``coalesce`` would instead pull the
-    whole upstream plan into those few tasks). Rows spread evenly, so no file is empty unless
-    there are fewer rows than files.
+    Everything before the shuffle still runs in full parallel; only the write uses ``files`` tasks.
+    For more than one file the rows are numbered, from the row count of each task of a checkpoint.
     """
     if files < 1:
         raise ValueError("files must be at least 1")
-    return df.repartition(files)
+    if files == 1:
+        return df.repartition(1)
+    work_dir(df.sparkSession)
+    rows = df.checkpoint()
+    counts = dict(rows.select(F.spark_partition_id().alias("p")).groupBy("p").count().collect())
+    before = [0]
+    for p in range(max(counts, default=0)):
+        before.append(before[-1] + counts.get(p, 0))
+    own = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    number = F.get(F.lit(before), F.spark_partition_id()) + own
+    return rows.repartitionById(files, F.pmod(number, F.lit(files)).cast("int"))
 
 
 def write_files(df: DataFrame, path: str, files: int, mode: str = "errorifexists") -> None:

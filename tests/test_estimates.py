@@ -40,12 +40,13 @@ def test_top_hosts_counter(spark, folder):
     assert heavy <= {r["host_id"] for r in top} or len(heavy) > 10
 
 
-def test_top_hosts_counter_small_capacity(spark):
-    # Made-up host ids: one heavy host among many light ones, with a tiny counter capacity.
-    rows = [("heavy",)] * 300 + [(f"h{i}",) for i in range(700)]
+def test_top_hosts_with_few_counters(spark):
+    # Made-up host ids: one heavy host among many light ones, with few counters.
+    rows = [("heavy",)] * 300 + [(f"h{i}",) for i in range(700)] + [(None,)] * 900
     df = spark.createDataFrame(rows, "host_id string").repartition(4)
-    got = {r["value"]: r["n"] for r in feed_reports.heavy_hitters(df, "host_id", 50).collect()}
-    assert 300 - 1000 / 51 <= got["heavy"] <= 300
+    top = feed_reports.approx_top_hosts(df, k=1, tracked=64).collect()
+    assert [(r["rank"], r["host_id"]) for r in top] == [(1, "heavy")]
+    assert abs(top[0]["rows_estimate"] - 300) <= 40
 
 
 def test_price_quantiles_ranks(spark, folder):

@@ -109,3 +109,9 @@ def test_profile_operators(spark, listings):
     prof = {r["column_name"]: r for r in profiling.profile(listings).collect()}
     assert prof["name"]["distinct_values"] == 4 and prof["name"]["nulls"] == 1
     assert prof["id"]["position"] == 1 and prof["id"]["rows"] == 6
+
+
+def test_mean_counts_values_beyond_exact_decimals(spark):
+    df = spark.createDataFrame([(1e29,), (2.0,), (None,)], "v double")
+    assert df.agg(impute.exact_mean(F.col("v"))).first()[0] == (1e29 + 2) / 2
+    assert df.where("v < 3").agg(impute.exact_mean(F.col("v"))).first()[0] == 2.0

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from helpers import multiset
 from lodgeprep.plans import publish
 from lodgeprep.plans.cleaning import clean_listings
-from lodgeprep.sources import files, feeds, jdbc
+from lodgeprep.sources import files, feeds
 
 
 def test_csv_round_trip_keeps_text(spark, tmp_dir):
@@ -78,15 +78,50 @@ def test_quoted_reader_rejects_one_column(spark, tmp_dir):
         publish.read_quoted_csv(spark, path)
 
 
-def test_range_predicates_cover_everything(spark):
-    # Made-up ids with NULLs, negatives and values beyond the bounds.
-    ids = [None, -5, 0, 1, 2, 99, 100, 101, 10**12]
+def test_parallel_ranges_have_similar_row_counts(spark, tmp_dir):
+    # Made-up ids with NULLs, most of them close together and one far off.
+    ids = [None, -5, 10**12, *range(400)]
     df = spark.createDataFrame([(i,) for i in ids], "id bigint")
-    preds = jdbc.range_predicates("id", 0, 100, 4)
-    counts = [df.where(p).count() for p in preds]
-    assert sum(counts) == len(ids)
-    parts = jdbc.read_in_ranges(df, "id", 3)
-    assert sorted(map(str, parts.collect())) == sorted(map(str, df.collect()))
+    back = publish.ingest_partitioned(df, f"{tmp_dir}/ranges", partitions=4, files=None)
+    assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
+    sizes = [r["count"] for r in back.groupBy(F.col("_metadata.file_name")).count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 200
+
+
+def test_every_file_gets_rows(spark, tmp_dir):
+    df = spark.range(32, numPartitions=7)
+    files.write_files(df, f"{tmp_dir}/sixteen", 16)
+    back = spark.read.parquet(f"{tmp_dir}/sixteen")
+    assert back.groupBy(F.col("_metadata.file_name")).count().count() == 16
+    assert back.count() == 32
+
+
+def test_empty_month_text_stays(spark, tmp_dir):
+    df = spark.createDataFrame([(1, ""), (2, None), (3, "may")], "id bigint, month string")
+    back = publish.publish_partitioned(df, f"{tmp_dir}/months", "month", "id bigint, month string")
+    assert multiset(back.collect()) == multiset(df.collect())
+
+
+def test_publishes_from_csv_and_keeps_versions_apart(spark, tmp_dir):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    history, latest = feeds.listing_history(spark, folder), feeds.listing_latest(spark, folder)
+    files.write_csv(history, f"{tmp_dir}/history.csv")
+    zones = publish.Zones(f"{tmp_dir}/zones", "listings_csv", "t_" + os.path.basename(tmp_dir).replace("-", "_"))
+    for _ in range(2):
+        table = publish.publish_listings(spark, latest, f"{tmp_dir}/history.csv", zones, mode="overwrite")
+    assert table.count() == clean_listings(history, latest).count()
+    versions = [os.path.join(zones.clean, x) for x in os.listdir(zones.clean)]
+    assert {spark.read.parquet(x).count() for x in versions} == {table.count()}
+
+
+def test_register_finds_new_columns(spark, tmp_dir):
+    from lodgeprep.sources.catalog import register_table
+    name = "n_" + os.path.basename(tmp_dir).replace("-", "_")
+    for k, ddl in enumerate(["id bigint", "id bigint, v string"]):
+        path = f"{tmp_dir}/zone{k}"
+        spark.createDataFrame([(1, "a")[: k + 1]], ddl).write.parquet(path)
+        table = register_table(spark, path, "listings_columns", name, f"{tmp_dir}/db")
+    assert [tuple(r) for r in table.collect()] == [(1, "a")]
 
 
 def test_register_refreshes_after_rewrite(spark, tmp_dir):
