@@ -68,9 +68,10 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             edges = np.append(first[:-1] - ORDER, len(chars))
             of[:] = np.repeat(left_out[block.first: block.first + block.n], np.diff(edges))
             for n, slot in texts.buckets(chars, range(1, ORDER + 1), BITS):
-                own = of[: len(slot)]
-                np.add.at(total[1, n], slot[own], 1)
-                np.add.at(total[0, n], slot[~own], 1)
+                for left, own in ((0, ~of[: len(slot)]), (1, of[: len(slot)])):
+                    found = np.sort(slot[own])
+                    first = np.flatnonzero(np.diff(found.astype(np.int64), prepend=-1))
+                    total[left, n, found[first]] += np.diff(first, append=len(found)).astype(np.int32)
     for n in range(1, ORDER + 1):
         at = np.flatnonzero(total[0, n] | total[1, n])
         yield pa.RecordBatch.from_arrays(
