@@ -26,8 +26,8 @@ from lodgeprep.sources.workspace import new_folder
 
 END = 2
 #: Words whose ids a Python worker remembers; beyond it the memory starts anew.
-MAX_WORDS = 1_000_000
-BATCH_TEXTS = 1000
+MAX_WORDS = 600_000
+BATCH_TEXTS = 2500
 NEW_WORDS = 20_000
 
 BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
@@ -66,16 +66,19 @@ class Encoder:
         self.odd = np.zeros(0, bool)
 
     def _learn(self) -> None:
+        lengths, ids = [], []
         for k in range(0, len(self.words.new), NEW_WORDS):
-            new = self.words.new[k: k + NEW_WORDS]
             found = [x.ids for x in self.tokenizer.encode_batch_fast(
-                [x[0] if isinstance(x, tuple) else " " + x for x in new], add_special_tokens=False)]
-            n = np.fromiter(map(len, found), np.int64, len(found))
-            self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum(n)])
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, n.sum())])
-            edges = ((x[0][-1:], x[0][-1:]) if isinstance(x, tuple) else (x[:1], x[-1:]) for x in new)
-            self.odd = np.concatenate([self.odd, np.fromiter(
-                (not a or a.isspace() or b.isspace() for a, b in edges), bool, len(new))])
+                [x[0] if isinstance(x, tuple) else " " + x for x in self.words.new[k: k + NEW_WORDS]],
+                add_special_tokens=False)]
+            lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.int32, lengths[-1].sum()))
+        if ids:
+            self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum(np.concatenate(lengths))])
+            self.ids = np.concatenate([self.ids, *ids])
+            # What begins or ends with white space, or is empty, may have a space beside its own.
+            plain = [x[0] if isinstance(x, tuple) else x for x in self.words.new]
+            self.odd = np.concatenate([self.odd, [not x or x != x.strip() for x in plain]])
         self.words.new = []
 
     def _numbers(self, parts: list[str]) -> list[int]:
