@@ -23,3 +23,8 @@ def listing_latest(spark: SparkSession, folder: str) -> DataFrame:
 def latest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The latest feed as delivered in weekly batches (delivery_id, batch_id, delivered_at first)."""
     return read_table(spark, folder, "latest_deliveries")
+
+
+def listing_current(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest feed's next full scrape, with host ids (bigint id, other columns text)."""
+    return read_table(spark, folder, "listing_current")

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["listing_history", "listing_latest", "latest_deliveries"]
+TABLES = ["listing_history", "listing_latest", "latest_deliveries", "listing_current"]
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[tuple], list[str]]:
