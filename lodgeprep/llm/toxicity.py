@@ -54,7 +54,7 @@ def _subwords(block: texts.Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _shares(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Text, bucket and the bucket's share of the text's subwords, for the pairs that occur."""
-    for block in texts.blocks(column):
+    for block in texts.blocks(column, 1 << 17):  # small, as it runs beside the driver
         keys = np.sort(np.concatenate([(t.astype(np.int64) << BITS) + b for t, b in _subwords(block)]))
         first = np.flatnonzero(np.diff(keys, prepend=-1))
         text, count = keys[first] >> BITS, np.diff(first, append=len(keys))
