@@ -30,7 +30,8 @@ BITS = 21
 #: One in so many training texts is left out of the counts that the weights are learned on, and at
 #: most so many of them are used for it.
 LEFT_OUT, WEIGHT_TEXTS = 20, 1000
-BUCKETS = 32
+#: One for each binary length of a 64-bit count.
+BUCKETS = 65
 #: The chance of a character of which nothing is known.
 ANY_CHARACTER = 1 / 65536
 #: Words broadcast with their counts.
@@ -59,7 +60,7 @@ def _symbols(block: texts.Block) -> tuple[np.ndarray, np.ndarray]:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of n-grams (length, slot), of all of them and of those not left out."""
-    total = np.zeros((2, ORDER + 1, 1 << BITS), np.int32)
+    total = np.zeros((2, ORDER + 1, 1 << BITS), np.int64)
     for batch in batches:
         left_out = batch.column("left_out").to_numpy(zero_copy_only=False)
         for block in texts.blocks(batch.column("text"), 1 << 22):
@@ -71,25 +72,25 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for left, own in ((0, ~of[: len(slot)]), (1, of[: len(slot)])):
                     found = np.sort(slot[own])
                     first = np.flatnonzero(np.diff(found.astype(np.int64), prepend=-1))
-                    total[left, n, found[first]] += np.diff(first, append=len(found)).astype(np.int32)
+                    total[left, n, found[first]] += np.diff(first, append=len(found))
     for n in range(1, ORDER + 1):
         at = np.flatnonzero(total[0, n] | total[1, n])
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.full(len(at), n, np.int32)), pa.array(at.astype(np.int32)),
-             pa.array(total[0, n, at].astype(np.int64)), pa.array(total[1, n, at].astype(np.int64))],
+             pa.array(total[0, n, at]), pa.array(total[1, n, at])],
             ["length", "slot", "kept", "left_out"])
 
 
 def _estimates(chars: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each n-gram length, every character's estimate from its context and the bucket of the
     context's frequency."""
-    context = np.full(len(chars), counts[0, 0], np.int32)
+    context = np.full(len(chars), counts[0, 0], np.int64)
     for n, slot in texts.buckets(chars, range(1, ORDER + 1), BITS):
-        seen = np.zeros(len(chars), np.int32)
+        seen = np.zeros(len(chars), np.int64)
         seen[n - 1:] = counts[n][slot]
-        estimate = np.minimum(seen / np.maximum(context, 1).astype(np.float32), 1)
-        yield n, estimate, np.frexp(context.astype(np.float32))[1]
-        context = np.concatenate([[0], seen[:-1]]).astype(np.int32)
+        estimate = np.minimum(seen / np.maximum(context, 1), 1)
+        yield n, estimate, np.frexp(context.astype(float))[1]
+        context = np.concatenate([[0], seen[:-1]])
 
 
 def learn_weights(column: pa.Array, counts: np.ndarray) -> np.ndarray:
@@ -128,12 +129,11 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Model:
             .groupBy("length", "slot").agg(F.sum("kept").alias("kept"), F.sum("left_out").alias("left_out"))
             .toArrow())
     at = rows["length"].to_numpy(), rows["slot"].to_numpy()
-    counts = np.zeros((ORDER + 1, 1 << BITS), np.int32)
+    counts = np.zeros((ORDER + 1, 1 << BITS), np.int64)
 
     def add(column: str) -> None:
-        n = counts[at] + rows[column].to_numpy()
-        counts[at] = np.minimum(n, np.iinfo(np.int32).max)
-        counts[0, 0] = min(int(counts[1].sum(dtype=np.int64)), np.iinfo(np.int32).max)
+        counts[at] += rows[column].to_numpy()
+        counts[0, 0] = counts[1].sum()
 
     add("kept")
     sample = docs.where("left_out").select("text").limit(WEIGHT_TEXTS).toArrow()["text"].combine_chunks()

@@ -2,6 +2,8 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from lodgeprep.llm import language_model
@@ -36,3 +38,10 @@ def test_nothing_to_learn_from(spark):
     r = language_model.score_texts(docs, F.lit(False)).first()
     assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (3, 0, 0)
     assert language_model.score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_counts_beyond_32_bits():
+    counts = np.zeros((language_model.ORDER + 1, 1 << language_model.BITS), np.int64)
+    counts[0, 0], counts[1] = 1 << 40, 1 << 39
+    weights = language_model.learn_weights(pa.array(["some text"]), counts)
+    assert weights[1, 41] > 0.99  # half of all characters are like each of these
