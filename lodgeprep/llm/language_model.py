@@ -6,44 +6,42 @@ an estimate counts depends on how often its context occurred: contexts are put i
 frequency, and each bucket's weight is learned by expectation-maximisation on texts that were left
 out of the counts.
 
-The baseline needs the exact count of every word. The most frequent words are broadcast; rarer ones,
-however many there are, are looked up in a join.
+A character's chance depends only on the window that ends with it, the longest n-gram. So the model
+is a table of all distinct windows of the texts, with exact counts, and so is the baseline one of all
+words. The most frequent windows and words are broadcast; rarer ones, however many there are, are
+looked up in a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from lodgeprep.llm import texts
 from lodgeprep.llm.frames import table, written
 
 ORDER = 6
-#: N-grams of each length are counted in so many hashed slots.
-BITS = 21
-#: One in so many training texts is left out of the counts that the weights are learned on, and at
-#: most so many of them are used for it.
-LEFT_OUT, WEIGHT_TEXTS = 20, 1000
+#: Two numbers hold a window: three characters each, in so many bits a character.
+CHARACTER = 21
+#: One in so many training texts is left out of the counts; the weights are learned on all of those.
+LEFT_OUT = 20
 #: One for each binary length of a 64-bit count.
 BUCKETS = 65
 #: The chance of a character of which nothing is known.
 ANY_CHARACTER = 1 / 65536
 #: Words broadcast with their counts.
 FREQUENT_WORDS = 200_000
+#: Windows are broadcast in 2**SLOTS slots by their hash, in each slot the WAYS most frequent ones.
+SLOTS, WAYS = 20, 4
 EM_STEPS = 20
 
 
-class Model(NamedTuple):
-    counts: np.ndarray  #: by n-gram length (0: all characters) and slot
-    weights: np.ndarray  #: by n-gram length and bucket
-
-
 def _symbols(block: texts.Block) -> tuple[np.ndarray, np.ndarray]:
     """The characters of all texts with single spaces, each text after ORDER zeros, and where each
     text's first character stands. The zero after a text is its end."""
@@ -58,100 +56,178 @@ def _symbols(block: texts.Block) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(chars, np.repeat(place, ORDER), 0), place + (n + 1) * ORDER
 
 
+def _windows(block: texts.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first and the second half of the window of every character and end, and where each text's
+    windows start."""
+    chars, first = _symbols(block)
+    code = chars.astype(np.int64)
+    many = np.flatnonzero(code > 127)
+    x = code[many]  # the bytes of the character, of which the code point takes six bits each
+    code[many] = (x & 63 | x >> 2 & 63 << 6 | x >> 4 & np.where(x >> 24, 63, 15) << 12 | x >> 6 & 7 << 18)
+    half = code.copy()
+    half[1:] |= code[:-1] << CHARACTER
+    half[2:] |= code[:-2] << 2 * CHARACTER
+    own = np.ones(len(code), bool)
+    own[(first[:, None] - np.arange(1, ORDER)).ravel()] = False
+    own[0] = False
+    at = np.flatnonzero(own)
+    return half[at - 3], half[at], np.concatenate([[0], np.cumsum(np.diff(first) - ORDER + 1)])
+
+
+def _hash(head: np.ndarray, tail: np.ndarray) -> np.ndarray:
+    return texts.mix(head.view(np.uint64) * np.uint64(texts.BASE) + tail.view(np.uint64))
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of n-grams (length, slot), of all of them and of those not left out."""
-    total = np.zeros((2, ORDER + 1, 1 << BITS), np.int64)
+    """The distinct windows of each block, with how often they occur in training texts."""
     for batch in batches:
-        left_out = batch.column("left_out").to_numpy(zero_copy_only=False)
-        for block in texts.blocks(batch.column("text"), 1 << 22):
-            chars, first = _symbols(block)
-            of = np.zeros(len(chars), bool)
-            edges = np.append(first[:-1] - ORDER, len(chars))
-            of[:] = np.repeat(left_out[block.first: block.first + block.n], np.diff(edges))
-            for n, slot in texts.buckets(chars, range(1, ORDER + 1), BITS):
-                for left, own in ((0, ~of[: len(slot)]), (1, of[: len(slot)])):
-                    found = np.sort(slot[own])
-                    first = np.flatnonzero(np.diff(found.astype(np.int64), prepend=-1))
-                    total[left, n, found[first]] += np.diff(first, append=len(found))
+        flags = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("kept", "left_out")]
+        for block in texts.blocks(batch.column("text"), 1 << 21):
+            head, tail, start = _windows(block)
+            window = _hash(head, tail)
+            order = np.argsort(window)
+            window = window[order]
+            first = np.flatnonzero(np.concatenate([[True], window[1:] != window[:-1]]))
+            counts = [np.add.reduceat(np.repeat(x[block.first: block.first + block.n], np.diff(start))[order],
+                                      first, dtype=np.int64) for x in flags]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x) for x in (head[order[first]], tail[order[first]], *counts)],
+                ["head", "tail", "kept", "left_out"])
+
+
+def _last(n: int) -> list[Column]:
+    """The last n characters of a window."""
+    return [F.col(half).bitwiseAND(F.lit((1 << CHARACTER * min(max(k, 0), 3)) - 1).cast("long")).alias(half)
+            for half, k in (("head", n - 3), ("tail", n))]
+
+
+def with_shorter(windows: DataFrame) -> DataFrame:
+    """``windows`` (head, tail, kept, left_out) with two arrays: for the n-gram of each length that
+    ends a window, its count and that of its context. ``without`` leaves out the texts left out;
+    ``counts`` includes them."""
+    before = F.shiftright("tail", CHARACTER).bitwiseOR(
+        F.shiftleft(F.col("head").bitwiseAND((1 << CHARACTER) - 1), 2 * CHARACTER))
+    context = Window.partitionBy(F.shiftright("head", CHARACTER), before)
+    found = None
     for n in range(1, ORDER + 1):
-        at = np.flatnonzero(total[0, n] | total[1, n])
+        own = windows.groupBy(*_last(n)).agg(F.sum("kept").alias("kept"), F.sum("left_out").alias("left_out"))
+        own = own.withColumn("all", F.col("kept") + F.col("left_out")).select(
+            "head", "tail", "kept", "left_out", F.array("kept", F.sum("kept").over(context)).alias("without"),
+            F.array("all", F.sum("all").over(context)).alias("counts"))
+        if found is not None:
+            shorter = found.select(F.col("head").alias("h"), F.col("tail").alias("t"),
+                                   F.col("without").alias("w"), F.col("counts").alias("c"))
+            head, tail = _last(n - 1)
+            own = (own.withColumns({"own_h": head, "own_t": tail})
+                   .join(shorter, (F.col("own_h") == F.col("h")) & (F.col("own_t") == F.col("t")))
+                   .select("head", "tail", "kept", "left_out", F.concat("w", "without").alias("without"),
+                           F.concat("c", "counts").alias("counts")))
+        found = own
+    return found
+
+
+def _mix(column: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """The chance of each window's last character; by n-gram length, the share of it that is due to
+    this length and not to shorter ones, and the bucket of the context's frequency."""
+    counts = column.flatten().to_numpy().reshape(-1, ORDER, 2)
+    chance, shares, buckets = np.full(len(counts), ANY_CHARACTER), [], []
+    for n in range(ORDER):
+        context = counts[:, n, 1]
+        buckets.append(np.frexp(context.astype(float))[1])
+        weight = weights[n, buckets[n]]
+        own = weight * counts[:, n, 0] / np.maximum(context, 1)
+        chance = own + (1 - weight) * chance
+        shares.append(own / chance)
+    return chance, shares, buckets
+
+
+def _expect(weights: np.ndarray):
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How often each n-gram length is reached, and how often it is used, by bucket."""
+        total = np.zeros((2, ORDER, BUCKETS))
+        for batch in batches:
+            _, shares, buckets = _mix(batch.column("without"), weights)
+            reached = batch.column("left_out").to_numpy().astype(float)
+            for n in reversed(range(ORDER)):
+                used = reached * shares[n]
+                total[0, n] += np.bincount(buckets[n], reached, BUCKETS)
+                total[1, n] += np.bincount(buckets[n], used, BUCKETS)
+                reached = reached - used
+        length, bucket = np.nonzero(total[0])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(at), n, np.int32)), pa.array(at.astype(np.int32)),
-             pa.array(total[0, n, at]), pa.array(total[1, n, at])],
-            ["length", "slot", "kept", "left_out"])
-
-
-def _estimates(chars: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each n-gram length, every character's estimate from its context and the bucket of the
-    context's frequency."""
-    context = np.full(len(chars), counts[0, 0], np.int64)
-    for n, slot in texts.buckets(chars, range(1, ORDER + 1), BITS):
-        seen = np.zeros(len(chars), np.int64)
-        seen[n - 1:] = counts[n][slot]
-        estimate = np.minimum(seen / np.maximum(context, 1), 1)
-        yield n, estimate, np.frexp(context.astype(float))[1]
-        context = np.concatenate([[0], seen[:-1]])
-
-
-def learn_weights(column: pa.Array, counts: np.ndarray) -> np.ndarray:
-    """The weight of each n-gram length by bucket, against all shorter ones, from texts that
-    ``counts`` doesn't include."""
-    weights = np.zeros((ORDER + 1, BUCKETS))
-    found: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in range(ORDER + 1)]
-    for block in texts.blocks(column):
-        chars, first = _symbols(block)
-        use = chars > 0
-        use[(first - ORDER)[1:]] = True
-        for n, estimate, bucket in _estimates(chars, counts):
-            found[n].append((estimate[use], bucket[use].astype(np.int8)))
-    shorter: np.ndarray | float = ANY_CHARACTER
-    for n in range(1, ORDER + 1):
-        if not found[n]:
-            break
-        estimate, bucket = (np.concatenate(x) for x in zip(*found[n], strict=True))
-        size = np.bincount(bucket, minlength=BUCKETS)
-        weight = np.where(size > 0, 0.5, 0.0)
-        for _ in range(EM_STEPS):
-            own = weight[bucket] * estimate
-            share = own / (own + (1 - weight[bucket]) * shorter)
-            weight = np.bincount(bucket, share, BUCKETS) / np.maximum(size, 1)
-        weights[n] = np.minimum(weight, 0.9999)
-        shorter = weights[n][bucket] * estimate + (1 - weights[n][bucket]) * shorter
-    return weights
-
-
-def train(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Model:
-    """Counts the n-grams of every text and learns the weights."""
-    docs = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
-    docs = docs.withColumn("left_out", F.pmod(F.xxhash64("key"), F.lit(LEFT_OUT)) == 0)
-    rows = (docs.select("text", "left_out")
-            .mapInArrow(_count, "length int, slot int, kept long, left_out long")
-            .groupBy("length", "slot").agg(F.sum("kept").alias("kept"), F.sum("left_out").alias("left_out"))
-            .toArrow())
-    at = rows["length"].to_numpy(), rows["slot"].to_numpy()
-    counts = np.zeros((ORDER + 1, 1 << BITS), np.int64)
-
-    def add(column: str) -> None:
-        counts[at] += rows[column].to_numpy()
-        counts[0, 0] = counts[1].sum()
-
-    add("kept")
-    sample = docs.where("left_out").select("text").limit(WEIGHT_TEXTS).toArrow()["text"].combine_chunks()
-    sample = pa.concat_arrays(sample.chunks) if isinstance(sample, pa.ChunkedArray) else sample
-    weights = learn_weights(sample, counts)
-    add("left_out")
-    return Model(counts, weights)
-
-
-def _log_probabilities(block: texts.Block, model: Model) -> np.ndarray:
-    """The log10 probability of each text."""
-    chars, first = _symbols(block)
-    chance = np.full(len(chars), ANY_CHARACTER, np.float32)
-    for n, estimate, bucket in _estimates(chars, model.counts):
-        weight = model.weights[n].astype(np.float32)[bucket]
-        chance += weight * (estimate - chance)
-    total = np.concatenate([[0.0], np.cumsum(np.log10(chance), dtype=float)])
-    return total[first[1:] - ORDER + 1] - total[first[:-1]]
+            [pa.array(length), pa.array(bucket), *(pa.array(x[length, bucket]) for x in total)],
+            ["length", "bucket", "reached", "used"])
+    return expect
+
+
+def learn_weights(counted: DataFrame) -> np.ndarray:
+    """The weight of each n-gram length by bucket, against all shorter ones, from all texts left out.
+
+    A bucket that they never reach has the weight of the next lower one that they do, or else 0.
+    """
+    left_out = written(counted.where("left_out > 0").select("left_out", "without"), "left-out")
+    weights = np.full((ORDER, BUCKETS), 0.5)
+    weights[:, 0] = 0
+    for _ in range(EM_STEPS):
+        rows = (left_out.mapInArrow(_expect(weights), "length long, bucket long, reached double, used double")
+                .groupBy("length", "bucket").agg(F.sum("reached").alias("reached"), F.sum("used").alias("used"))
+                .toArrow())
+        at = rows["length"].to_numpy(), rows["bucket"].to_numpy()
+        weights[at] = np.minimum(rows["used"].to_numpy() / np.maximum(rows["reached"].to_numpy(), 1e-300), 0.9999)
+    reached = np.zeros(weights.shape, np.int64)
+    reached[at] = at[1]
+    return np.take_along_axis(weights, np.maximum.accumulate(reached, axis=1), 1)
+
+
+def _chances(weights: np.ndarray):
+    def chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            window = _hash(*(batch.column(c).to_numpy() for c in ("head", "tail")))
+            chance = np.log10(_mix(batch.column("counts"), weights)[0])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(window.view(np.int64)), pa.array(chance), batch.column("n")], ["window", "chance", "n"])
+    return chances
+
+
+def train(docs: DataFrame) -> DataFrame:
+    """Rows (window, chance, n) for every distinct window of ``docs`` (doc_id, text, learn): its hash,
+    the log10 chance of its last character, and its count in the texts to learn from."""
+    left_out = F.pmod(F.xxhash64("doc_id"), F.lit(LEFT_OUT)) == 0
+    learn = F.coalesce("learn", F.lit(False))
+    windows = written(docs.select("text", (learn & ~left_out).alias("kept"), (learn & left_out).alias("left_out"))
+                      .mapInArrow(_count, "head long, tail long, kept long, left_out long")
+                      .groupBy("head", "tail").agg(F.sum("kept").alias("kept"), F.sum("left_out").alias("left_out")),
+                      "windows")
+    counted = written(with_shorter(windows), "counted")
+    rows = counted.select("head", "tail", "counts", (F.col("kept") + F.col("left_out")).alias("n"))
+    return written(rows.mapInArrow(_chances(learn_weights(counted)), "window long, chance double, n long"), "chances")
+
+
+def _frequent(chances: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent windows and their chances, by way and slot."""
+    slot = F.shiftrightunsigned("window", 64 - SLOTS)
+    way = F.row_number().over(Window.partitionBy(slot).orderBy(F.desc("n"), "window")) - 1
+    rows = chances.select("window", F.col("chance").cast("float").alias("chance"), way.alias("way")).where(
+        F.col("way") < WAYS).toArrow()
+    window = rows["window"].to_numpy().view(np.uint64)
+    at = rows["way"].to_numpy(), window >> np.uint64(64 - SLOTS)
+    known, chance = np.zeros((WAYS, 1 << SLOTS), np.uint64), np.zeros((WAYS, 1 << SLOTS), np.float32)
+    known[at], chance[at] = window, rows["chance"].to_numpy()
+    return known, chance
+
+
+def _look_up(block: texts.Block, known: np.ndarray, chance: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """For each text, the sum of its known windows' chances, and its other windows."""
+    head, tail, start = _windows(block)
+    window = _hash(head, tail)
+    slot = (window >> np.uint64(64 - SLOTS)).astype(np.int64)
+    found, rest = np.zeros(len(window)), np.arange(len(window))
+    for way in range(WAYS):
+        hit = known[way, slot[rest]] == window[rest]
+        found[rest[hit]] = chance[way, slot[rest[hit]]]
+        rest = rest[~hit]
+    first = pa.array(np.searchsorted(rest, start).astype(np.int32))
+    return np.add.reduceat(found, start[:-1]), pa.ListArray.from_arrays(first, pa.array(window[rest].view(np.int64)))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,14 +250,15 @@ def _score(model: Broadcast, frequent: Broadcast):
                     at, found = np.zeros(len(words.hash), int), np.zeros(len(words.hash), bool)
                 logs = np.bincount(words.text[found], np.log10(counts[at[found]] + 0.1), block.n).astype(float)
                 rare = np.flatnonzero(~found)
+                score, windows = _look_up(block, *model.value)
                 first = np.searchsorted(words.text[rare], np.arange(block.n + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(block.first, block.n),
                      pa.array(np.bincount(words.text, minlength=block.n)),
                      pa.array(np.bincount(words.text[found], minlength=block.n)), pa.array(logs, pa.float64()),
-                     pa.array(_log_probabilities(block, model.value)),
+                     pa.array(score), windows,
                      pa.ListArray.from_arrays(pa.array(first), pa.array(words.hash[rare].view(np.int64)))],
-                    ["doc_id", "n_words", "n_known", "logs", "score", "rare"])
+                    ["doc_id", "n_words", "n_known", "logs", "score", "windows", "rare"])
     return score
 
 
@@ -206,23 +283,31 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     top = vocabulary.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
     known, counts = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
     order = np.argsort(known)
+    chances = train(rows)
     sc = spark.sparkContext
-    scorer = _score(sc.broadcast(train(training, "doc_id")), sc.broadcast((known[order], counts[order])))
+    scorer = _score(sc.broadcast(_frequent(chances)), sc.broadcast((known[order], counts[order])))
     scored = written(rows.select("doc_id", "text").mapInArrow(
-        scorer, "doc_id long, n_words long, n_known long, logs double, score double, rare array<long>"), "scores")
-
-    found = (scored.select("doc_id", F.explode("rare").alias("word")).join(vocabulary, "word")
-             .groupBy("doc_id").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 0.1)).alias("more_logs")))
+        scorer, "doc_id long, n_words long, n_known long, logs double, score double, windows array<long>, "
+                "rare array<long>"), "scores")
+
+    words = (scored.select("doc_id", F.explode("rare").alias("word")).join(vocabulary, "word")
+             .select("doc_id", F.lit(1).alias("more"), F.log10(F.col("n") + 0.1).alias("more_logs"),
+                     F.lit(0.0).alias("more_score")))
+    windows = (scored.select("doc_id", F.explode("windows").alias("window")).join(chances, "window")
+               .select("doc_id", F.lit(0), F.lit(0.0), "chance"))
+    found = words.union(windows).groupBy("doc_id").agg(
+        *(F.sum(c).alias(c) for c in ("more", "more_logs", "more_score")))
     more = F.coalesce("more", F.lit(0))
     unknown = F.col("n_words") - F.col("n_known") - more
     end = float(np.log10(n_texts + 0.1))
     whole = float(np.log10(n_all + 0.1 * (n_kinds + 1)))
-    return (scored.drop("rare").join(found, "doc_id", "left").select(
+    return (scored.drop("rare", "windows").join(found, "doc_id", "left").select(
         "doc_id", (F.col("n_words") + 1).alias("n_tokens"),
         (F.col("n_known") + more + int(n_texts > 0)).alias("n_known"),
         F.lit(n_all).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - unknown + end
-         - (F.col("n_words") + 1) * whole).alias("base_score"), "score"))
+         - (F.col("n_words") + 1) * whole).alias("base_score"),
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score")))
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:

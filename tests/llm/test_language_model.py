@@ -40,8 +40,38 @@ def test_nothing_to_learn_from(spark):
     assert language_model.score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
-def test_counts_beyond_32_bits():
-    counts = np.zeros((language_model.ORDER + 1, 1 << language_model.BITS), np.int64)
-    counts[0, 0], counts[1] = 1 << 40, 1 << 39
-    weights = language_model.learn_weights(pa.array(["some text"]), counts)
-    assert weights[1, 41] > 0.99  # half of all characters are like each of these
+def windows_of(spark, texts):
+    """The distinct windows of some texts, one half of the texts kept and one left out."""
+    batch = pa.RecordBatch.from_pydict({
+        "text": texts, "kept": [i % 2 == 0 for i in range(len(texts))],
+        "left_out": [i % 2 == 1 for i in range(len(texts))]})
+    return spark.createDataFrame(pa.Table.from_batches(language_model._count([batch])))
+
+
+def test_counts_beyond_32_bits(spark):
+    windows = windows_of(spark, ["ab", "ab"])
+    found = [language_model.learn_weights(language_model.with_shorter(
+        windows.withColumn("kept", F.col("kept") * n))) for n in (1, 1 << 40)]
+    # Three windows: the space, a and b, and the end make four. The same shares need the same weights.
+    assert np.allclose(found[0][:, 3], found[1][:, 43])
+
+
+def test_counts_are_exact(spark):
+    texts = ["".join(chr(97 + (i * k * k + k) % 26) for k in range(400)) + "é漢𠀀訰" for i in range(60)]
+    plain = Counter()
+    for i, text in enumerate(texts):
+        padded = "\0" * 6 + " " + text + "\0"
+        for end in range(7, len(padded) + 1):
+            for n in range(1, 7):
+                plain[padded[end - n: end]] += i % 2 == 0
+                plain["context", padded[end - n: end - 1]] += i % 2 == 0
+    rows = language_model.with_shorter(windows_of(spark, texts)).collect()
+
+    def characters(r):
+        return "".join(chr(x) for half in (r["head"], r["tail"])
+                       for x in (half >> 42, half >> 21 & 0x1FFFFF, half & 0x1FFFFF))
+
+    assert len(rows) == len({x for x in plain if isinstance(x, str) and len(x) == 6})
+    for r in rows:
+        window = characters(r)
+        assert r["without"] == [plain[x] for n in range(1, 7) for x in (window[-n:], ("context", window[-n:-1]))]
