@@ -1,7 +1,9 @@
 """Finds benchmark items in training texts: BM25 with block-max WAND, then an exact comparison.
 
 The items are the indexed collection, and every passage of every text is a query. An item's score is
-its share of the score it would reach on its own text, so one threshold fits short and long items.
+its share of the score it would reach on its own text. An item longer than a passage is indexed in
+overlapping parts of a passage's length, and has the score of its best part, so one threshold fits
+short and long items.
 Retrieval returns every item above the threshold. It never looks at most of them: words whose
 largest possible shares don't add up to the threshold can't retrieve an item alone, so only the
 posting blocks of the other words are visited, and items only in blocks whose largest shares reach
@@ -62,8 +64,9 @@ class Index(NamedTuple):
     largest: np.ndarray  #: the largest impact of each term
     items: Lists
     blocks: Lists
+    item: np.ndarray  #: the item of each indexed part; the lists number the parts
     ids: np.ndarray
-    parts: list[tuple[np.ndarray, np.ndarray]]  #: hashed runs of each item's question and answer
+    runs: list[tuple[np.ndarray, np.ndarray]]  #: hashed runs of each item's question and answer
 
 
 def _runs(hashes: np.ndarray) -> np.ndarray:
@@ -81,15 +84,18 @@ def _words_by_text(column: pa.Array) -> list[np.ndarray]:
 def build_index(ids: np.ndarray, questions: pa.Array, answers: pa.Array) -> Index:
     asked, answered = _words_by_text(questions), _words_by_text(answers)
     whole = [np.concatenate(x) for x in zip(asked, answered, strict=True)]
-    length = np.fromiter(map(len, whole), np.int64, len(whole))
-    item = np.repeat(np.arange(len(whole)), length)
-    words, place = np.unique(np.concatenate([np.zeros(0, np.uint64), *whole]), return_inverse=True)
-    pairs, count = np.unique(place * len(whole) + item, return_counts=True)
-    place, item = np.divmod(pairs, max(1, len(whole)))
-    n_items = np.bincount(place, minlength=len(words))[place]
-    weight = np.log(1 + (len(whole) - n_items + 0.5) / (n_items + 0.5))
-    weight *= count * (K1 + 1) / (count + K1 * (1 - B + B * length[item] / max(1, length.sum() / max(1, len(whole)))))
-    impact = weight / np.bincount(item, weight, len(whole))[item]
+    split = [[w[at: at + 2 * STEP] for at in range(0, max(1, len(w) - STEP), STEP)] for w in whole]
+    of_part = np.repeat(np.arange(len(whole)), np.fromiter(map(len, split), np.int64, len(whole)))
+    parts = [x for own in split for x in own]
+    length = np.fromiter(map(len, parts), np.int64, len(parts))
+    part = np.repeat(np.arange(len(parts)), length)
+    words, place = np.unique(np.concatenate([np.zeros(0, np.uint64), *parts]), return_inverse=True)
+    pairs, count = np.unique(place * len(parts) + part, return_counts=True)
+    place, part = np.divmod(pairs, max(1, len(parts)))
+    n_parts = np.bincount(place, minlength=len(words))[place]
+    weight = np.log(1 + (len(parts) - n_parts + 0.5) / (n_parts + 0.5))
+    weight *= count * (K1 + 1) / (count + K1 * (1 - B + B * length[part] / max(1, length.sum() / max(1, len(parts)))))
+    impact = weight / np.bincount(part, weight, len(parts))[part]
 
     largest = np.zeros(len(words))
     np.maximum.at(largest, place, impact)
@@ -97,14 +103,14 @@ def build_index(ids: np.ndarray, questions: pa.Array, answers: pa.Array) -> Inde
     term = np.empty(len(words), np.int64)
     term[order] = np.arange(len(words))
 
-    by_term = np.lexsort((item, term[place]))
-    terms, item, impact = term[place][by_term], item[by_term], impact[by_term]
-    first = np.flatnonzero(np.diff(terms * (len(whole) + 1) + item // BLOCK_ITEMS, prepend=-1))
+    by_term = np.lexsort((part, term[place]))
+    terms, part, impact = term[place][by_term], part[by_term], impact[by_term]
+    first = np.flatnonzero(np.diff(terms * (len(parts) + 1) + part // BLOCK_ITEMS, prepend=-1))
     block_max = np.maximum.reduceat(impact, first) if len(first) else impact
     edges = np.arange(len(words) + 1)
     return Index(
-        words, term, largest[order], Lists(np.searchsorted(terms, edges), item, impact),
-        Lists(np.searchsorted(terms[first], edges), item[first] // BLOCK_ITEMS, block_max), ids,
+        words, term, largest[order], Lists(np.searchsorted(terms, edges), part, impact),
+        Lists(np.searchsorted(terms[first], edges), part[first] // BLOCK_ITEMS, block_max), of_part, ids,
         [(_runs(q if len(a) >= MIN_WORDS <= len(q) else w), _runs(a if len(a) >= MIN_WORDS else a[:0]))
          for q, a, w in zip(asked, answered, whole, strict=True)])
 
@@ -113,7 +119,7 @@ def retrieve(block: texts.Block, words: texts.Words, index: Index,
              threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, item and score of every item that some passage finds with ``threshold`` or more."""
     none = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-    n_terms, n_blocks = len(index.words), len(index.ids) // BLOCK_ITEMS + 1
+    n_terms, n_blocks = len(index.words), len(index.item) // BLOCK_ITEMS + 1
     if not n_terms or not len(words.hash):
         return none
     at = np.minimum(np.searchsorted(index.words, words.hash), n_terms - 1)
@@ -153,7 +159,8 @@ def retrieve(block: texts.Block, words: texts.Words, index: Index,
         scores = np.bincount(item[inside], impact[inside])
         of_text = int(np.searchsorted(base, p, "right")) - 1
         for i in np.flatnonzero(scores >= threshold):
-            best[of_text, int(i)] = max(best.get((of_text, int(i)), 0.0), float(scores[i]))
+            key = of_text, int(index.item[i])
+            best[key] = max(best.get(key, 0.0), float(scores[i]))
     if not best:
         return none
     found = np.array(sorted(best))
@@ -168,7 +175,7 @@ def _leaks(column: pa.Array, index: Index, threshold: float, min_overlap: float)
         for text, item, score in zip(*retrieve(block, words, index, threshold), strict=True):
             if text != last:
                 last, runs = text, _runs(words.hash[slice(*np.searchsorted(words.text, [text, text + 1]))])
-            question, answer = (float(np.isin(x, runs).mean()) if len(x) else None for x in index.parts[item])
+            question, answer = (float(np.isin(x, runs).mean()) if len(x) else None for x in index.runs[item])
             if min(1.0 if x is None else x for x in (question, answer)) >= min_overlap:
                 found[block.first + text].append(
                     {"item_id": int(index.ids[item]), "score": float(score),

@@ -24,6 +24,14 @@ def test_finds_whole_items_only(spark):
         0: [], 1: [], 2: [], 3: [7], 4: [], 5: [], 6: [7], 7: [8], 8: [7]}
 
 
+def test_finds_long_items(spark):
+    story = [f"story{i}" for i in range(300)]
+    items = [(1, " ".join(story), None), (2, " ".join(story[:290]), "It ends with the old mill of Marbeck."),
+             (3, QUESTION, ANSWER)]
+    texts = [f"{NOISE} {' '.join(story)} {NOISE}", f"{NOISE} {' '.join(story[:100])} {NOISE}"]
+    assert found(spark, items, texts) == {0: [1], 1: []}
+
+
 def test_without_items_or_texts(spark):
     docs = spark.createDataFrame([("a b c", 1)], "text string, leaks int")
     items = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
