@@ -75,3 +75,10 @@ def test_counts_are_exact(spark):
     for r in rows:
         window = characters(r)
         assert r["without"] == [plain[x] for n in range(1, 7) for x in (window[-n:], ("context", window[-n:-1]))]
+
+
+def test_weights_come_from_all_texts_left_out(spark):
+    left_out = ["abc abd"] * 1500 + ["zyx"] * 1500
+    texts = [x for text in left_out for x in ("abc abd", text)]
+    weights = language_model.learn_weights(language_model.with_shorter(windows_of(spark, texts)))
+    assert 0.1 < weights[0].max() < 0.9  # the second half has characters that don't occur in the counts
