@@ -34,9 +34,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of the best segmentation of each document, and the scores of the best ones."""
+    """Token ids and scores of the best segmentations of each document."""
     return (segment.encode(docs.select("doc_id", "text"), segment.default_model())
-            .select("doc_id", "encoded.ids", "encoded.scores", "encoded.restored"))
+            .select("doc_id", "encoded.ids", "encoded.scores", "encoded.restored", "encoded.others"))
 
 
 STAGES = [

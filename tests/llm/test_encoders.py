@@ -78,3 +78,12 @@ def test_segmentation_of_odd_texts(spark):
     assert len(rows) == len(ODD) + 1 and all(r["encoded"]["restored"] for r in rows)
     assert rows[0]["encoded"]["ids"] == []
     assert segment.encode(docs.limit(0), segment.default_model()).count() == 0
+
+
+def test_ids_of_all_segmentations(spark):
+    docs = spark.createDataFrame([(x,) for x in ODD[:10]], "text string")
+    segmenter = segment.Segmenter(segment.default_model(), 3)
+    for r in segment.encode(docs, segment.default_model(), n=3).collect():
+        found = r["encoded"]
+        assert list(zip(found["scores"], map(tuple, [found["ids"], *found["others"]]), strict=True)) == (
+            segmenter.n_best(r["text"]))
