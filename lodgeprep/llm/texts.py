@@ -1,7 +1,7 @@
 """Words, characters and their hashes over whole columns of texts, in numpy.
 
 A column arrives from Spark as an Arrow array: all its texts in one buffer of UTF-8 bytes. The
-functions here work on that buffer in blocks of about a megabyte, without a Python object for each
+functions here work on that buffer in blocks of a quarter of a megabyte, without a Python object for each
 text or word, so their memory doesn't depend on the size of a batch.
 """
 
@@ -35,23 +35,36 @@ class Block(NamedTuple):
         return len(self.starts) - 1
 
 
-def blocks(column: pa.Array, max_bytes: int = 1 << 20, max_texts: int = 1 << 30) -> Iterator[Block]:
-    """Cuts a column into blocks of whole texts; NULL counts as empty. A text above ``max_bytes``
-    has a block of its own."""
-    column = column.cast(pa.large_string()).fill_null("")
+def _offsets(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(column.buffers()[1], np.int64)[column.offset: column.offset + len(column) + 1]
+
+
+def slices(column: pa.Array, max_bytes: int, max_texts: int = 1 << 30) -> Iterator[tuple[int, int]]:
+    """Cuts a column into parts of whole texts: the first text of each and how many it has. A text above
+    ``max_bytes`` is a part of its own."""
     if not len(column):
         return
-    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset: column.offset + len(column) + 1]
-    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
-    i = 0
+    offsets, i = _offsets(column.cast(pa.large_string())), 0
     while i < len(column):
         j = int(np.searchsorted(offsets, offsets[i] + max_bytes, "right")) - 1
         j = min(max(j, i + 1), i + max_texts, len(column))
-        at = offsets[i: j + 1] - offsets[i]
-        yield Block(i, np.insert(data[offsets[i]: offsets[j]], at, 32), at + np.arange(j - i + 1))
+        yield i, j - i
         i = j
 
 
+def blocks(column: pa.Array, max_bytes: int = 1 << 18, max_texts: int = 1 << 30) -> Iterator[Block]:
+    """Cuts a column into blocks of whole texts; NULL counts as empty. A text above ``max_bytes``
+    has a block of its own."""
+    column = column.cast(pa.large_string()).fill_null("")
+    if not len(column):
+        return
+    offsets = _offsets(column)
+    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
+    for i, n in slices(column, max_bytes, max_texts):
+        at = offsets[i: i + n + 1] - offsets[i]
+        yield Block(i, np.insert(data[offsets[i]: offsets[i + n]], at, 32), at + np.arange(n + 1))
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spreads the differences between 64-bit values over all bits (the splitmix64 finaliser)."""
     h = h + U64(0x9E3779B97F4A7C15)
@@ -86,7 +99,7 @@ def words(block: Block, between: np.ndarray = SPACES) -> Words:
     space = between[block.data]
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     begin, end = edges[0::2], edges[1::2]
-    power, inverse = _powers(1 << max(20, len(block.data).bit_length()))
+    power, inverse = _powers(1 << max(19, len(block.data).bit_length()))
     sums = np.zeros(len(block.data) + 1, U64)
     np.cumsum(BYTE_VALUES[block.data] * power[: len(block.data)], out=sums[1:])
     hashes = mix((sums[end] - sums[begin]) * inverse[begin])

@@ -8,116 +8,31 @@ skips the parts that cannot hold the documents it looks for.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Callable, Iterator
-from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
-from tokenizers import Tokenizer
 
+from lodgeprep.llm import texts
+from lodgeprep.llm.encoder import encoder_of
 from lodgeprep.llm.frames import table
 from lodgeprep.sources.workspace import new_folder
 
 END = 2
-#: Words whose ids a Python worker remembers; beyond it the memory starts anew.
-MAX_WORDS = 600_000
-BATCH_TEXTS = 2500
-NEW_WORDS = 20_000
-
-BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
-
-
-class Words(dict):
-    """Numbers words as they are looked up, and lists the new ones."""
-
-    def __init__(self):
-        self.new = []
-
-    def __missing__(self, word) -> int:
-        self[word] = n = len(self)
-        self.new.append(word)
-        return n
-
-
-class Encoder:
-    """Encodes texts word by word, remembering the ids of words.
-
-    The tokenizer's split pattern always begins a new piece at a single space between two
-    characters that aren't spaces. So the ids of a text are those of its parts between such places,
-    and of each distinct part the tokenizer encodes only one. A part is known without the space
-    before it; the first of a text, which has none, as a tuple.
-    """
-
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task for each core
-        self.tokenizer = Tokenizer.from_file(path)
-        self.forget()
-
-    def forget(self) -> None:
-        self.words = Words()
-        self.begin = np.zeros(1, np.int64)  # where the ids of each word begin, and the end
-        self.ids = np.zeros(0, np.int32)
-        self.odd = np.zeros(0, bool)
-
-    def _learn(self) -> None:
-        lengths, ids = [], []
-        for k in range(0, len(self.words.new), NEW_WORDS):
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(
-                [x[0] if isinstance(x, tuple) else " " + x for x in self.words.new[k: k + NEW_WORDS]],
-                add_special_tokens=False)]
-            lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
-            ids.append(np.fromiter(chain.from_iterable(found), np.int32, lengths[-1].sum()))
-        if ids:
-            self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum(np.concatenate(lengths))])
-            self.ids = np.concatenate([self.ids, *ids])
-            # What begins or ends with white space, or is empty, may have a space beside its own.
-            plain = [x[0] if isinstance(x, tuple) else x for x in self.words.new]
-            self.odd = np.concatenate([self.odd, [not x or x != x.strip() for x in plain]])
-        self.words.new = []
-
-    def _numbers(self, parts: list[str]) -> list[int]:
-        parts[0] = (parts[0],)
-        return list(map(self.words.__getitem__, parts))
-
-    def encode(self, texts: list[str | None], end: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by ``end``, and how many each text has."""
-        if len(self.words) > MAX_WORDS:
-            self.forget()
-        used = [self._numbers(x.split(" ")) if x else [] for x in texts]
-        self._learn()
-        for i, numbers in enumerate(used):
-            if len(numbers) > 1 and self.odd[numbers].any():  # more than one space in a row
-                first, *rest = BETWEEN_WORDS.split(texts[i])
-                used[i] = self._numbers([first, *[x[1:] for x in rest]])
-        self._learn()
-
-        n_words = np.fromiter(map(len, used), np.int64, len(used))
-        word = np.fromiter(chain.from_iterable(used), np.int64, n_words.sum())
-        n = self.begin[word + 1] - self.begin[word]
-        till = np.concatenate([[0], np.cumsum(n)])
-        flat = self.ids[np.repeat(self.begin[word] - till[:-1], n) + np.arange(till[-1])]
-        ends = till[np.cumsum(n_words)]
-        return np.insert(flat, ends, end).astype(np.int32), np.diff(ends, prepend=0) + 1
-
-
-@lru_cache(maxsize=1)
-def encoder_of(path: str) -> Encoder:
-    """One encoder for each Python worker, which runs many tasks."""
-    return Encoder(path)
+#: Bytes of text that are encoded at once.
+BATCH_BYTES = 4 << 20
 
 
 def _encode_rows(path: str, end: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, start = encoder_of(path), 0
         for batch in batches:
-            for at in range(0, len(batch), BATCH_TEXTS):
-                part = batch.slice(at, BATCH_TEXTS)
+            for at, many in texts.slices(batch.column("text"), BATCH_BYTES):
+                part = batch.slice(at, many)
                 ids, n = encoder.encode(part.column("text").to_pylist(), end)
                 till = np.concatenate([[0], np.cumsum(n)])
                 yield pa.RecordBatch.from_arrays(

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from lodgeprep.llm import segment, token_files
+from lodgeprep.llm.encoder import MAX_CHARACTERS, Encoder, encoder_of
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 ODD = ["", " ", "a  b", " a ", "a \n b", "a\n\nb", "it's 12 o'clock!", "ünï çødé ☃ 漢字", "a  b c",
@@ -22,16 +23,24 @@ def whole():
     return Tokenizer.from_file(TOKENIZER)
 
 
-@settings(max_examples=300, deadline=None)
-@given(st.lists(SOME_TEXT, min_size=1, max_size=5))
-def test_words_encode_like_whole_texts(texts):
-    encoder = token_files.encoder_of(TOKENIZER)
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+@settings(max_examples=1000, deadline=None)
+@given(texts=st.lists(SOME_TEXT, min_size=1, max_size=5))
+def test_parts_encode_like_whole_texts(name, texts):
+    encoder = encoder_of(os.path.join(os.environ["TOKENIZER_DIR"], name))
     ids, n = encoder.encode(texts, 2)
     plain = [x.ids + [2] for x in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
     assert n.tolist() == [len(x) for x in plain]
     assert ids.tolist() == [i for x in plain for i in x]
 
 
+def test_texts_without_spaces_are_forgotten():
+    encoder = Encoder(TOKENIZER)
+    for k in range(8):  # made-up digits, 16 MB together
+        encoder.encode([str(i + 1000 * k) * 500 for i in range(1000)], 2)
+        assert encoder.characters <= MAX_CHARACTERS + 2_500_000
+
+
 def test_token_files_round_trip(spark, whole, tmp_path):
     rows = [(i * 7 % 100 - 5, x) for i, x in enumerate([*ODD, None, *ODD])]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
