@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from lodgeprep.llm import texts
 from lodgeprep.llm.encoder import encoder_of
-from lodgeprep.llm.frames import free_name, numbered, table
+from lodgeprep.llm.frames import free_name, numbered, table, written
 from lodgeprep.llm.token_files import BATCH_BYTES, ids_crc32
 
 CAPACITY = 4096
@@ -147,4 +147,5 @@ def pack_documents(spark: SparkSession, folder: str, tokenizer: str | None = Non
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = cut(table(spark, folder, "documents"), tokenizer)
-    return pack(pieces.withColumn("ids_crc32", ids_crc32("ids")).drop("ids"))
+    # Sorting reads its rows twice, so they are kept.
+    return pack(written(pieces.withColumn("ids_crc32", ids_crc32("ids")).drop("ids"), "pieces"))
