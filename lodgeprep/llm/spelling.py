@@ -38,7 +38,7 @@ FEW, FAR = 4, 40
 #: Words in one index.
 BLOCK = 40_000
 #: Different words that a task counts before it hands them on.
-COUNTED = 300_000
+COUNTED = 100_000
 
 RUN = re.compile(rf"[A-Za-zÀ-ÿ]{{{MIN_LENGTH},}}")
 FOUND = "word string, n_near long, near_n long, near string"
@@ -233,6 +233,7 @@ def spelling_groups(words: DataFrame, times: int = TIMES, block: int = BLOCK) ->
     ``times`` as frequent; ``form_n`` is its count and ``n_near`` the number of all words one error away.
     ``root`` is the word that following the forms leads to; a word without form is its own root.
     """
+    words = written(words, "words")
     near = near_words(words, block)
     usual = F.col("near_n") >= times * F.col("n")
     found = written(words.join(near, "word", "left").select(
