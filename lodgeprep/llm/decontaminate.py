@@ -65,7 +65,8 @@ class Index(NamedTuple):
     items: Lists
     blocks: Lists
     item: np.ndarray  #: the item of each indexed part; the lists number the parts
-    ids: np.ndarray
+    ids: list[int | None]
+    short: dict[int, np.ndarray]  #: the words of items that have too few for a run
     runs: list[tuple[np.ndarray, np.ndarray]]  #: hashed runs of each item's question and answer
 
 
@@ -81,7 +82,7 @@ def _words_by_text(column: pa.Array) -> list[np.ndarray]:
     return found
 
 
-def build_index(ids: np.ndarray, questions: pa.Array, answers: pa.Array) -> Index:
+def build_index(ids: list[int | None], questions: pa.Array, answers: pa.Array) -> Index:
     asked, answered = _words_by_text(questions), _words_by_text(answers)
     whole = [np.concatenate(x) for x in zip(asked, answered, strict=True)]
     split = [[w[at: at + 2 * STEP] for at in range(0, max(1, len(w) - STEP), STEP)] for w in whole]
@@ -111,6 +112,7 @@ def build_index(ids: np.ndarray, questions: pa.Array, answers: pa.Array) -> Inde
     return Index(
         words, term, largest[order], Lists(np.searchsorted(terms, edges), part, impact),
         Lists(np.searchsorted(terms[first], edges), part[first] // BLOCK_ITEMS, block_max), of_part, ids,
+        {i: w for i, w in enumerate(whole) if len(w) < RUN},
         [(_runs(q if len(a) >= MIN_WORDS <= len(q) else w), _runs(a if len(a) >= MIN_WORDS else a[:0]))
          for q, a, w in zip(asked, answered, whole, strict=True)])
 
@@ -171,14 +173,17 @@ def _leaks(column: pa.Array, index: Index, threshold: float, min_overlap: float)
     found: list[list[dict]] = [[] for _ in range(len(column))]
     for block in texts.blocks(column):
         words = texts.words(block, texts.PUNCTUATION)
-        last, runs = -1, np.zeros(0, np.uint64)
+        last, own, runs = -1, words.hash[:0], words.hash[:0]
         for text, item, score in zip(*retrieve(block, words, index, threshold), strict=True):
             if text != last:
-                last, runs = text, _runs(words.hash[slice(*np.searchsorted(words.text, [text, text + 1]))])
+                last, own = text, words.hash[slice(*np.searchsorted(words.text, [text, text + 1]))]
+                runs = _runs(own)
+            if item in index.short and not np.array_equal(index.short[item], own):
+                continue
             question, answer = (float(np.isin(x, runs).mean()) if len(x) else None for x in index.runs[item])
             if min(1.0 if x is None else x for x in (question, answer)) >= min_overlap:
                 found[block.first + text].append(
-                    {"item_id": int(index.ids[item]), "score": float(score),
+                    {"item_id": index.ids[item], "score": float(score),
                      "question_overlap": question, "answer_overlap": answer})
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64()),
                                ("question_overlap", pa.float64()), ("answer_overlap", pa.float64())]))
@@ -198,8 +203,9 @@ def leaks(items: DataFrame, text: Column, threshold: float = THRESHOLD,
 
     ``items`` has the columns item_id (an integer), question and answer. Words are compared without
     punctuation and case. If the question or the answer has fewer than five words, both are compared
-    as one text; an item with fewer than three words in all is found by its score alone. NULL texts
-    contain nothing, and items without words are never found.
+    as one text; an item with fewer than three words in all is found only where it is the whole text.
+    NULL texts contain nothing, and items without words are never found. Each row of ``items`` is an
+    item of its own, even if it repeats another one or has no item_id.
     """
     n_indexes = items.count() // MAX_ITEMS + 1
     found = []
@@ -208,7 +214,7 @@ def leaks(items: DataFrame, text: Column, threshold: float = THRESHOLD,
         rows = part.select("item_id", "question", "answer").toArrow().combine_chunks()
         columns = [pa.concat_arrays(rows[c].chunks) if rows[c].num_chunks else pa.array([], pa.string())
                    for c in ("question", "answer")]
-        index = items.sparkSession.sparkContext.broadcast(build_index(rows["item_id"].to_numpy(), *columns))
+        index = items.sparkSession.sparkContext.broadcast(build_index(rows["item_id"].to_pylist(), *columns))
         found.append(_search(index, threshold, min_overlap)(text))
     return F.concat(*found)
 

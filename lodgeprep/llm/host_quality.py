@@ -30,6 +30,8 @@ HOST_RULES = BASE_RULES | {
 }
 #: A host is rejected if it must be expected to break a rule in more than this share of documents.
 MAX_HOST_RATE = 0.5
+#: The most documents that the prior weighs as much as.
+MAX_PRIOR = 20.0
 
 
 def _repeat_words(words: Column) -> Column:
@@ -79,9 +81,9 @@ def rejected_hosts(measured: DataFrame, host: str, max_rate: float = MAX_HOST_RA
     one row each.
 
     ``measured`` has the columns of ``measures`` and the host. The beta prior of a rule has the
-    mean and variance of the hosts' rates (method of moments). Where the hosts don't differ, or
-    there is only one, the prior weighs as much as ten documents. Documents without host are
-    judged by themselves only.
+    mean of the hosts' rates, and their variance without the part that chance explains, as rates of
+    few documents spread even if the hosts are alike (method of moments). The prior weighs as much as
+    one document at least, and MAX_PRIOR at most, so a large host is judged by its own. Documents without host are judged by themselves only.
     """
     hosts = measured.where(F.col(host).isNotNull()).groupBy(host).agg(
         F.count("*").alias("n"),
@@ -89,11 +91,14 @@ def rejected_hosts(measured: DataFrame, host: str, max_rate: float = MAX_HOST_RA
     hosts = written(hosts, "host-failures")
     prior = hosts.agg(F.struct(*[x for r in HOST_RULES for x in (
         F.avg(F.col(r) / F.col("n")).alias(f"{r}_mean"),
-        F.var_pop(F.col(r) / F.col("n")).alias(f"{r}_var"))])).scalar()
+        F.var_pop(F.col(r) / F.col("n")).alias(f"{r}_var"))],
+        F.avg(1 / F.col("n")).alias("chance"))).scalar()
 
     def too_high(rule: str) -> Column:
-        mean, var = F.col(f"prior.{rule}_mean"), F.col(f"prior.{rule}_var")
-        weight = F.when(var > 0, F.greatest(mean * (1 - mean) / var - 1, F.lit(1.0))).otherwise(10.0)
+        mean = F.col(f"prior.{rule}_mean")
+        var = F.col(f"prior.{rule}_var") - mean * (1 - mean) * F.col("prior.chance")
+        weight = F.when(var > 0, F.greatest(mean * (1 - mean) / var - 1, F.lit(1.0)))
+        weight = F.least(weight, F.lit(MAX_PRIOR))  # which skips NULL
         shrunk = (F.col(rule) + mean * weight) / (F.col("n") + weight)
         return F.least(shrunk, F.col(rule) / F.col("n")) > max_rate
 

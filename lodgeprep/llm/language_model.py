@@ -39,7 +39,8 @@ ANY_CHARACTER = 1 / 65536
 FREQUENT_WORDS = 200_000
 #: Windows are broadcast in 2**SLOTS slots by their hash, in each slot the WAYS most frequent ones.
 SLOTS, WAYS = 20, 4
-EM_STEPS = 20
+#: Learning ends when a step moves no weight by more than this.
+TOLERANCE = 0.01
 
 
 def _symbols(block: texts.Block) -> tuple[np.ndarray, np.ndarray]:
@@ -168,12 +169,15 @@ def learn_weights(counted: DataFrame) -> np.ndarray:
     left_out = written(counted.where("left_out > 0").select("left_out", "without"), "left-out")
     weights = np.full((ORDER, BUCKETS), 0.5)
     weights[:, 0] = 0
-    for _ in range(EM_STEPS):
+    moved = 1.0
+    while moved > TOLERANCE:
         rows = (left_out.mapInArrow(_expect(weights), "length long, bucket long, reached double, used double")
                 .groupBy("length", "bucket").agg(F.sum("reached").alias("reached"), F.sum("used").alias("used"))
                 .toArrow())
         at = rows["length"].to_numpy(), rows["bucket"].to_numpy()
-        weights[at] = np.minimum(rows["used"].to_numpy() / np.maximum(rows["reached"].to_numpy(), 1e-300), 0.9999)
+        better = np.minimum(rows["used"].to_numpy() / np.maximum(rows["reached"].to_numpy(), 1e-300), 0.9999)
+        moved = np.abs(better - weights[at]).max(initial=0)
+        weights[at] = better
     reached = np.zeros(weights.shape, np.int64)
     reached[at] = at[1]
     return np.take_along_axis(weights, np.maximum.accumulate(reached, axis=1), 1)

@@ -32,6 +32,12 @@ def test_finds_long_items(spark):
     assert found(spark, items, texts) == {0: [1], 1: []}
 
 
+def test_short_repeated_and_nameless_items(spark):
+    items = [(1, "The", None), (2, "the mill", ""), (3, QUESTION, ANSWER), (3, QUESTION, ANSWER), (None, QUESTION, ANSWER)]
+    texts = ["The quick mill", "the", "The mill!", "the mill the mill", f"{NOISE} {QUESTION} {ANSWER}"]
+    assert found(spark, items, texts) == {0: [], 1: [1], 2: [2], 3: [], 4: [3, 3, None]}
+
+
 def test_without_items_or_texts(spark):
     docs = spark.createDataFrame([("a b c", 1)], "text string, leaks int")
     items = spark.createDataFrame([(1, "a b c")], "item_id long, text string")

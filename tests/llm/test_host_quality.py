@@ -39,3 +39,24 @@ def test_hosts(spark):
     assert kept == {"good": 30, "few": 1, None: 1}
     assert host_quality.keep_good_documents(docs.limit(0)).columns == docs.columns
     assert host_quality.keep_good_documents(docs.limit(0)).count() == 0
+
+
+def plain_rejected(hosts, mean, chance, var):
+    """The hosts {name: (documents, failures)} whose shrunk and own rates are both above a half."""
+    var -= mean * (1 - mean) * chance
+    weight = min(max(mean * (1 - mean) / var - 1, 1), 20) if var > 0 else 20
+    return {h for h, (n, k) in hosts.items() if min((k + mean * weight) / (n + weight), k / n) > 0.5}
+
+
+def test_small_hosts_are_no_worse_than_chance(spark):
+    good, marked = " ".join(map(str, range(40))), " ".join(f"{i}#####" for i in range(40))
+    for extra in ({}, {"large": (300, 290)}, {"large": (300, 290), "middle": (6, 4)}):
+        hosts = {f"h{i}": (1, int(i < 30)) for i in range(300)} | extra
+        rows = [(h, marked if i < k else good) for h, (n, k) in hosts.items() for i in range(n)]
+        docs = spark.createDataFrame(rows, "source string, text string")
+        kept = {r[0] for r in host_quality.keep_good_documents(docs).select("source").distinct().collect()}
+        rates = [k / n for n, k in hosts.values()]
+        mean = sum(rates) / len(rates)
+        assert set(hosts) - kept == plain_rejected(
+            hosts, mean, sum(1 / n for n, _ in hosts.values()) / len(hosts),
+            sum((r - mean) ** 2 for r in rates) / len(rates)) == {"large"} & set(extra)
