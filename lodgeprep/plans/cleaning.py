@@ -19,13 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeprep.columns import CORE34, DETAIL41, HOST38, LATEST34, WIDE51
-from lodgeprep.functions.parsing import (parse_double, text_to_decimal, text_to_double,
+from lodgeprep.functions.parsing import (parse_double, strip_blanks, text_to_decimal, text_to_double,
                                          text_to_integer, text_to_rounded, with_number_text)
-from lodgeprep.functions.recode import (flag_to_label, month_name, month_title, recode,
-                                        rescale_score)
+from lodgeprep.functions.recode import (MONTH_NAMES, flag_to_label, month_name, month_title, recode,
+                                        replace_values, rescale_score)
 from lodgeprep.operators.impute import fitted_statistic, replace_sentinels
 from lodgeprep.operators.rows import drop_duplicates, drop_missing, union_feeds
-from lodgeprep.operators.schema import as_text, backfill_columns, select_columns
+from lodgeprep.operators.schema import as_text, backfill_columns, conform_schema, select_columns
 from lodgeprep.plans import sqlexpr as S
 from lodgeprep.sources import feeds
 from lodgeprep.sources.files import write_parquet
@@ -237,6 +237,34 @@ def clean_listings_detailed(historical: DataFrame) -> DataFrame:
                        DETAILED_NUMERIC)
 
 
+_DETAILED_TYPES = {"id": "bigint", "price": "double", "security_deposit": "double", "extra_people": "double",
+                   **{c: "double" for c in _DETAILED_DOUBLES}, **{c: "int" for c in _INT_TRUNCATED}}
+
+
+def merge_detailed_feeds(historical: DataFrame, latest: DataFrame) -> DataFrame:
+    """Both feeds in the 41 detailed columns, exact repeated rows dropped, typed by
+    ``clean_listings_detailed``'s rules.
+
+    The latest feed is partly recoded already, so its own policy and month texts are known too.
+    Missing minimum nights take the exact mean of all parsed values, rounded half to even.
+    """
+    rows = drop_duplicates(project_union(historical, latest, DETAIL41))
+    plain = {c: F.translate(c, "$,", "") for c in ("price", "security_deposit", "extra_people")}
+    month = F.lower(strip_blanks("month"))
+    texts = {m: name for m, name in zip(BACKFILL_DOMAINS["month"], MONTH_NAMES, strict=True)}
+    typed = conform_schema(rows.withColumns(plain), ", ".join(f"{c} {t}" for c, t in _DETAILED_TYPES.items()))
+    nights = F.col("minimum_minimum_nights")
+    return typed.withColumns({
+        "host_response_time": F.coalesce(F.nullif("host_response_time", F.lit("")), F.lit("within a few hours")),
+        "security_deposit": F.coalesce("security_deposit", F.lit(0.0)),
+        "instant_bookable": flag_to_label("instant_bookable", missing="yes"),
+        "cancellation_policy": recode("cancellation_policy", POLICY_RECODE | {
+            v: v for v in POLICY_RECODE.values()}, POLICY_DEFAULT),
+        "month": F.coalesce(month_title("month"), F.initcap(replace_values(F.when(month.isin(list(texts)), month), texts))),
+        "minimum_minimum_nights": F.coalesce(nights, fitted_statistic(typed, nights, "half_even")),
+    })
+
+
 def clean_listings_availability(historical: DataFrame) -> DataFrame:
     """The 51-column availability view: label availability, fill missing minimum nights.
 
@@ -368,6 +396,10 @@ def clean_listings_detailed_job(spark: SparkSession, folder: str) -> DataFrame:
     return clean_listings_detailed(feeds.listing_history(spark, folder))
 
 
+def merge_detailed_feeds_job(spark: SparkSession, folder: str) -> DataFrame:
+    return merge_detailed_feeds(*_feeds(spark, folder))
+
+
 def clean_listings_availability_job(spark: SparkSession, folder: str) -> DataFrame:
     return clean_listings_availability(feeds.listing_history(spark, folder))
 
@@ -495,6 +527,22 @@ def _detailed_sql_rules() -> dict[str, str]:
 # Detailed 41-column typing of the historical feed, every row kept.
 CLEAN_LISTINGS_DETAILED_SQL = f"SELECT {_select(_detailed_sql_rules(), DETAIL41)}\nFROM listing_history"
 
+_DETAILED_RULES = _detailed_sql_rules()
+_MERGED_RULES = _DETAILED_RULES | {
+    "cancellation_policy": f"CASE WHEN cancellation_policy = 'within_15_days' THEN cancellation_policy "
+                           f"ELSE {_DETAILED_RULES['cancellation_policy']} END",
+    "month": f"coalesce({_DETAILED_RULES['month']}, CASE lower({S.trimmed('month')}) "
+             + " ".join(f"WHEN '{m}' THEN '{name.capitalize()}'" for m, name in
+                        zip(BACKFILL_DOMAINS["month"], MONTH_NAMES, strict=True)) + " END)",
+    "minimum_minimum_nights": f"coalesce({S.dbl('minimum_minimum_nights')}, (SELECT round_even("
+                              f"{S.exact_mean(S.dbl('minimum_minimum_nights'))}, 0) FROM m))",
+}
+_DETAILED_TEXT = S.text_cols(DETAIL41)
+# Both feeds in the detailed shape, repeats dropped, minimum nights filled.
+MERGE_DETAILED_FEEDS_SQL = (
+    f"WITH m AS (SELECT {_DETAILED_TEXT} FROM listing_history UNION SELECT {_DETAILED_TEXT} FROM listing_latest)\n"
+    f"SELECT {_select(_MERGED_RULES, DETAIL41)}\nFROM m")
+
 _NIGHTS = S.dbl(S.q("minimum_minimum_nights"))
 # The 51-column availability view with fitted minimum nights.
 CLEAN_LISTINGS_AVAILABILITY_SQL = (

@@ -3,9 +3,14 @@
 import pytest
 
 from helpers import assert_same
-from lodgeprep.plans import cleaning, feed_reports, incremental, models, publish, reports
+from lodgeprep.plans import (cleaning, comparables, feed_reports, incremental, models, publish, reports,
+                             versions)
 
 CASES = {
+    "merge_detailed_feeds": (cleaning.merge_detailed_feeds_job, cleaning.MERGE_DETAILED_FEEDS_SQL),
+    "listing_versions": (versions.listing_versions_job, versions.LISTING_VERSIONS_SQL),
+    "comparable_home_prices": (comparables.comparable_home_prices_job,
+                               comparables.COMPARABLE_HOME_PRICES_SQL),
     "clean_listings": (cleaning.clean_listings_job, cleaning.CLEAN_LISTINGS_SQL),
     "clean_listings_fitted": (cleaning.clean_listings_fitted_job,
                               cleaning.CLEAN_LISTINGS_FITTED_SQL),
