@@ -139,10 +139,16 @@ def approx_distinct_row_count(historical: DataFrame, latest: DataFrame,
 
 
 def approx_top_hosts(historical: DataFrame, k: int = 10, tracked: int = 20_000) -> DataFrame:
-    """The ``k`` heaviest hosts by rows, estimated in one pass with ``tracked`` counters at most."""
+    """The ``k`` heaviest hosts by rows, estimated in one pass with ``tracked`` counters at most.
+
+    Hosts with equal estimates are ordered by host_id, so more than ``k`` are taken from the counters.
+    """
     top = historical.where(F.col("host_id").isNotNull()).agg(
-        F.expr(f"approx_top_k(host_id, {k}, {tracked})").alias("top"))
-    return top.select(F.posexplode("top").alias("place", "t")).select(
+        F.expr(f"approx_top_k(host_id, {max(k, tracked // 20)}, {tracked})").alias("top"))
+    ordered = F.array_sort("top", lambda a, b: F.when(a["count"] != b["count"], F.when(
+        a["count"] > b["count"], -1).otherwise(1)).when(a["item"] < b["item"], -1).when(
+        a["item"] > b["item"], 1).otherwise(0))
+    return top.select(F.posexplode(F.slice(ordered, 1, k)).alias("place", "t")).select(
         (F.col("place") + 1).cast("int").alias("rank"), F.col("t.item").alias("host_id"),
         F.col("t.count").cast("bigint").alias("rows_estimate"))
 

@@ -220,3 +220,13 @@ STREAM_WEEKLY_NEIGHBOURHOOD_PRICES_SQL = (
     "SELECT make_timestamp(CAST(floor(epoch_us(delivered_at) / 604800000000) AS BIGINT) * "
     "604800000000) AS window_start, neighbourhood, count(*) AS records, "
     f"{S.exact_mean(S.dbl(S.q('price'), '$,'))} AS mean_price FROM d GROUP BY ALL")
+
+# Deliveries after which a listing didn't arrive for 28 days, up to the latest delivery of all.
+STOPPED_LISTINGS_SQL = """
+WITH d AS (SELECT DISTINCT delivery_id, id, delivered_at FROM latest_deliveries)
+SELECT id, delivered_at AS last_delivered,
+       (SELECT count(*) FROM d b WHERE b.id = a.id AND b.delivered_at <= a.delivered_at) AS deliveries
+FROM (SELECT DISTINCT id, delivered_at FROM d) a
+WHERE NOT EXISTS (SELECT 1 FROM d b WHERE b.id = a.id AND b.delivered_at > a.delivered_at
+                  AND b.delivered_at <= a.delivered_at + INTERVAL 28 DAY)
+  AND (SELECT max(delivered_at) FROM d) > a.delivered_at + INTERVAL 28 DAY"""

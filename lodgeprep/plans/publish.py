@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeprep.columns import CORE34, clean_ddl
@@ -22,7 +24,7 @@ from lodgeprep.sources import feeds
 from lodgeprep.sources.catalog import register_table, run_sql
 from lodgeprep.sources.files import (path_exists, read_csv, read_csv_dialect, read_feed, write_csv,
                                      write_files, write_parquet)
-from lodgeprep.sources.workspace import new_folder
+from lodgeprep.sources.workspace import new_folder, work_dir
 
 CLEAN_SCHEMA = clean_ddl(CORE34)
 #: Folder name of empty text, which Spark would otherwise write as NULL.
@@ -50,8 +52,21 @@ def ingest_table(source: DataFrame, raw_path: str, files: int | None = 1,
 def ingest_partitioned(source: DataFrame, raw_path: str, column: str = "id",
                        partitions: int = 4, files: int = 1,
                        mode: str = "errorifexists") -> DataFrame:
-    """As ``ingest_table``, in ``partitions`` parallel ranges of ``column`` with about as many rows."""
-    return ingest_table(source.repartitionByRange(partitions, column), raw_path, files, mode)
+    """As ``ingest_table``, reading ``partitions`` ranges of ``column`` side by side.
+
+    Each range has its own filter, which the source applies, and about as many rows as the others.
+    NULLs belong to the first one. With ``files=None`` each range becomes a file.
+    """
+    shares = [k / partitions for k in range(1, partitions)]
+    edges = source.agg(F.percentile_approx(column, shares)).first()[0] if shares else []
+    at, edges = F.col(column), sorted(set(edges or []))
+    ranges = [source]
+    if edges:
+        ranges = [source.where((at <= edges[0]) | at.isNull()),
+                  *[source.where((at > a) & (at <= b)) for a, b in zip(edges, edges[1:])],
+                  source.where(at > edges[-1])]
+    rows = reduce(DataFrame.union, ranges)
+    return ingest_table(rows.repartitionByRange(partitions, column) if files is None else rows, raw_path, files, mode)
 
 
 @dataclass(frozen=True)
@@ -63,6 +78,7 @@ class Zones:
 
     @property
     def raw(self) -> str:
+        """Holds one folder for each copy of the latest feed's table."""
         return f"{self.root}/raw/listing_latest"
 
     @property
@@ -91,7 +107,8 @@ def publish_listings(spark: SparkSession, latest_source: DataFrame, historical_p
                      steps: tuple[str, ...] = ("ingest", "clean", "register")) -> DataFrame:
     """The whole flow: snapshot the latest table, clean both feeds, publish for SQL.
 
-    1. ``ingest``: the latest feed's table is copied unchanged into the raw zone.
+    1. ``ingest``: the latest feed's table is copied unchanged to a new folder of the raw zone. Earlier
+       copies stay, so a run that stops leaves them readable.
     2. ``clean``: the historical feed (Parquet or headed CSV) and the raw-zone copy are cleaned and written to a new
        version folder of the clean zone.
     3. ``register``: the catalog table is created (database too, if absent) or re-pointed at
@@ -100,12 +117,10 @@ def publish_listings(spark: SparkSession, latest_source: DataFrame, historical_p
     ``steps`` runs a prefix of the flow (e.g. ingestion only). Returns the registered table.
     """
     _check_targets(spark, zones, mode)
-    if "ingest" in steps:
-        ingest_table(latest_source, zones.raw, files=files, mode=mode)
+    raw = ingest_table(latest_source, f"{zones.raw}/copy-{uuid.uuid4().hex}", files=files)
     if "clean" not in steps:
-        return spark.read.parquet(zones.raw)
-    historical = read_feed(spark, historical_path)
-    clean = clean_listings(historical, spark.read.parquet(zones.raw))
+        return raw
+    clean = clean_listings(read_feed(spark, historical_path), raw)
     version = f"{zones.clean}/listings-{uuid.uuid4().hex}"
     write_parquet(clean, version)
     if "register" not in steps:
@@ -113,6 +128,42 @@ def publish_listings(spark: SparkSession, latest_source: DataFrame, historical_p
     return register_table(spark, version, zones.database, zones.table, zones.database_location)
 
 
+def map_order(latitude: Column, longitude: Column) -> Column:
+    """The place of a point on a curve that visits near points one after another (a Z-order curve).
+
+    Both coordinates are scaled to 31 bits, whose bits then take turns.
+    """
+    def spread(share: Column) -> Column:
+        bits = F.floor(F.greatest(F.lit(0.0), F.least(F.lit(1.0), share)) * ((1 << 31) - 1)).cast("long")
+        for step, mask in ((16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F),
+                           (2, 0x3333333333333333), (1, 0x5555555555555555)):
+            bits = bits.bitwiseOR(F.shiftleft(bits, step)).bitwiseAND(F.lit(mask))
+        return bits
+    return F.shiftleft(spread((latitude + 90) / 180), 1).bitwiseOR(spread((longitude + 180) / 360))
+
+
+def publish_in_map_order(df: DataFrame, path: str, files: int = 16, mode: str = "errorifexists") -> DataFrame:
+    """Writes ``df`` as up to ``files`` equally large files, each with homes that are close on the map.
+
+    Returns the name, row count and bounds of each file. A reader that looks at a small area skips the
+    others by these bounds, which Parquet keeps too. Rows without coordinates share the first files.
+    """
+    work_dir(df.sparkSession)
+    place = map_order(F.col("latitude"), F.col("longitude")).asc_nulls_first()
+    # The hash lets homes at one place share several files.
+    order = [place, F.xxhash64(*df.columns)]
+    rows = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
+    counts = dict(rows.groupBy(F.spark_partition_id()).count().collect())
+    before = [0, *accumulate(counts.get(p, 0) for p in range(max(counts, default=0) + 1))]
+    number = F.get(F.lit(before), F.spark_partition_id()) + F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    file = F.floor(number * files / max(before[-1], 1)).cast("int")
+    (rows.repartitionById(files, file).write.mode(mode).option("maxRecordsPerFile", 0).parquet(path))
+    written = df.sparkSession.read.schema(df.schema).parquet(path)
+    return written.groupBy(F.col("_metadata.file_name").alias("file")).agg(
+        F.count("*").alias("rows"), *[f(c).alias(f"{name}_{c}") for c in ("latitude", "longitude")
+                                      for name, f in (("min", F.min), ("max", F.max))])
+
+
 def export_csv(df: DataFrame, path: str, schema: str, mode: str = "errorifexists") -> DataFrame:
     """Writes headed CSV and reads it back with ``schema`` in the same dialect."""
     write_csv(df, path, mode)
@@ -203,6 +254,11 @@ def publish_partitioned_by_month_job(spark: SparkSession, folder: str) -> DataFr
     return publish_partitioned(clean, new_folder(spark, "clean-by-month"), "month", CLEAN_SCHEMA)
 
 
+def publish_in_map_order_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    clean = clean_listings(feeds.listing_history(spark, folder), feeds.listing_latest(spark, folder))
+    return publish_in_map_order(clean, output or new_folder(spark, "clean-by-map"))
+
+
 def read_quoted_csv(spark: SparkSession, path: str) -> DataFrame:
     """Reads single-quoted, padded CSV; values trimmed, empty text as NULL, all columns text."""
     df = read_csv_dialect(spark, path, quote="'", trim=True)

@@ -19,7 +19,7 @@ import time
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -155,6 +155,31 @@ def stream_dedupe(spark: SparkSession, landing: str, schema: StructType, output:
                   lambda df: df.select(*cols)).select(*cols)
 
 
+def stopped_listings(records: DataFrame, days: int = 28) -> DataFrame:
+    """One row for each time that a listing stopped: ``days`` passed after a delivery without another one.
+
+    ``records`` (id, delivered_at) has each delivery once. Time goes on up to the latest delivery of all
+    listings, so one that may still arrive in time hasn't stopped.
+    """
+    times = records.groupBy("id", "delivered_at").agg(F.count("*").alias("n"))
+    by_time = Window.partitionBy("id").orderBy("delivered_at")
+    now = records.agg(F.max("delivered_at")).scalar()
+    end = F.col("delivered_at") + F.expr(f"make_dt_interval({days})")
+    return (times.withColumn("deliveries", F.sum("n").over(by_time))
+            .withColumn("following", F.lead("delivered_at").over(by_time))
+            .where((now > end) & (F.col("following").isNull() | (F.col("following") > end)))
+            .select("id", F.col("delivered_at").alias("last_delivered"), "deliveries"))
+
+
+def stream_stopped(spark: SparkSession, landing: str, schema: StructType, output: str, checkpoint: str,
+                   stop_after_batches: int | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """Listings that stopped arriving. The stream keeps when each listing was delivered, once for each
+    delivery, so neither copies, nor their order, nor a restart change the result."""
+    seen = append(read_deliveries(spark, landing, schema, files_per_trigger), output, checkpoint,
+                  lambda df: df.select("id", "delivery_id", "delivered_at"), stop_after_batches=stop_after_batches)
+    return stopped_listings(seen)
+
+
 def newest_key(columns: list[str]) -> Column:
     """Ordering of observations of one listing: newest scrape, then latest delivery, then id."""
     return F.struct(F.coalesce("last_scraped", F.lit("")).alias("_k1"),

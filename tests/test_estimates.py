@@ -109,3 +109,9 @@ def test_sample_before_cleaning_keeps_clean_rows(spark, folder):
     again = [tuple(r) for r in reports.sample_clean_listings(h.repartition(3), l_, seed=5,
                                                              fraction=0.2).collect()]
     assert sorted(map(str, got)) == sorted(map(str, again))
+
+
+def test_equal_hosts_are_ordered_by_id(spark):
+    df = spark.createDataFrame([(f"h{i}",) for i in (5, 2, 9, 1, 7, 3, 8, 8)], "host_id string")
+    top = feed_reports.approx_top_hosts(df, k=4).collect()
+    assert [tuple(r) for r in top] == [(1, "h8", 2), (2, "h1", 1), (3, "h2", 1), (4, "h3", 1)]

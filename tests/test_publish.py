@@ -88,6 +88,46 @@ def test_parallel_ranges_have_similar_row_counts(spark, tmp_dir):
     assert len(sizes) == 4 and max(sizes) < 200
 
 
+def test_each_range_is_read_by_its_own_filter(spark, tmp_dir):
+    spark.range(1000).write.parquet(f"{tmp_dir}/source")
+    seen = []
+    source = spark.read.parquet(f"{tmp_dir}/source")
+    keep = publish.ingest_table
+    try:
+        publish.ingest_table = lambda df, *rest: seen.append(df) or keep(df, *rest)
+        assert publish.ingest_partitioned(source, f"{tmp_dir}/copy", partitions=4).count() == 1000
+    finally:
+        publish.ingest_table = keep
+    plan = seen[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("GreaterThan(id") == 3 and seen[0].rdd.getNumPartitions() >= 4
+    assert len(files.data_files(spark, f"{tmp_dir}/copy")) == 1
+
+
+def test_a_stopped_ingestion_leaves_the_old_copy(spark, tmp_dir, folder):
+    zones = publish.Zones(f"{tmp_dir}/zones", "listings_test", "never_registered")
+    latest = feeds.listing_latest(spark, folder)
+    old = publish.publish_listings(spark, latest, "", zones, steps=("ingest",))
+    broken = latest.withColumn("name", F.raise_error(F.lit("the source went away")).cast("string"))
+    with pytest.raises(Exception, match="went away"):
+        publish.publish_listings(spark, broken, "", zones, mode="overwrite", steps=("ingest",))
+    assert multiset(old.collect()) == multiset(latest.collect())
+
+
+def test_map_order(spark, tmp_dir, folder):
+    clean = clean_listings(feeds.listing_history(spark, folder), feeds.listing_latest(spark, folder))
+    stats = publish.publish_in_map_order(clean, f"{tmp_dir}/map").collect()
+    back = spark.read.parquet(f"{tmp_dir}/map")
+    assert multiset(back.collect()) == multiset(clean.collect())
+    n = clean.count()
+    assert len(stats) <= 16 and sum(r["rows"] for r in stats) == n and max(r["rows"] for r in stats) <= n / 8 + 1
+    points = [tuple(r) for r in clean.select("latitude", "longitude").dropna().collect()]
+    hits = [sum(r["min_latitude"] <= a <= r["max_latitude"] and r["min_longitude"] <= b <= r["max_longitude"]
+                for r in stats if r["min_latitude"] is not None) for a, b in points]
+    assert min(hits) >= 1 and sum(hits) / len(hits) <= 5
+    with pytest.raises(Exception):
+        publish.publish_in_map_order(clean, f"{tmp_dir}/map")
+
+
 def test_every_file_gets_rows(spark, tmp_dir):
     df = spark.range(32, numPartitions=7)
     files.write_files(df, f"{tmp_dir}/sixteen", 16)
