@@ -39,8 +39,9 @@ ANY_CHARACTER = 1 / 65536
 FREQUENT_WORDS = 200_000
 #: Windows are broadcast in 2**SLOTS slots by their hash, in each slot the WAYS most frequent ones.
 SLOTS, WAYS = 20, 4
-#: Learning ends when a step moves no weight by more than this.
-TOLERANCE = 0.01
+#: Learning ends when expectation-maximisation would move no weight by more than this. Each step goes
+#: further than that by a factor, which takes about half as many steps to the same weights.
+TOLERANCE, FURTHER = 0.02, 1.8
 
 
 def _symbols(block: texts.Block) -> tuple[np.ndarray, np.ndarray]:
@@ -177,7 +178,7 @@ def learn_weights(counted: DataFrame) -> np.ndarray:
         at = rows["length"].to_numpy(), rows["bucket"].to_numpy()
         better = np.minimum(rows["used"].to_numpy() / np.maximum(rows["reached"].to_numpy(), 1e-300), 0.9999)
         moved = np.abs(better - weights[at]).max(initial=0)
-        weights[at] = better
+        weights[at] = np.clip(weights[at] + FURTHER * (better - weights[at]), np.minimum(better, 1e-6), 0.9999)
     reached = np.zeros(weights.shape, np.int64)
     reached[at] = at[1]
     return np.take_along_axis(weights, np.maximum.accumulate(reached, axis=1), 1)
