@@ -15,16 +15,22 @@ What each set indexes depends on its cost:
 
 Sets with a common signature are compared by bitmaps that never overstate their difference. What
 passes is compared exactly. A group of sets reports only enough pairs to connect it, not all of them.
+
+A large group is split into parts of bounded size, which different tasks compare. First each part is
+linked in itself and to a few representatives of the whole group. That joins most near copies. Then only
+the sets outside the group's largest component still have to meet all parts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain, groupby, islice
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -41,6 +47,12 @@ while BANDS[-1] < 1 << 40:
 BANDS = np.array(BANDS)
 #: From this band on sets have segments to spare instead of leaving out elements.
 SPARING = 5
+#: Groups of more sets are compared in parts of about this many; fewer if their bitmaps are large.
+PART_SETS, PART_BYTES = 4000, 16 << 20
+#: About so many sets of a large group are compared with all of its parts first.
+REPRESENTATIVES = 8
+#: Guests that a task holds at a time, and pairs that it collects before it hands them on.
+GUESTS, MAX_PAIRS = 1000, 100_000
 
 
 class Sets(NamedTuple):
@@ -150,55 +162,103 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                      pa.array(spare[of])], ["signature", "set", "spare"])
 
 
-def _apart(bits: np.ndarray, one: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(bits ^ one).sum(1, dtype=np.int64)
+class Members(NamedTuple):
+    """Some sets of a group."""
+
+    ids: np.ndarray
+    size: np.ndarray
+    label: np.ndarray  #: component, as far as known
+    travels: np.ndarray  #: whether the set visits all parts of its group
+    packed: np.ndarray  #: bitmaps
+
+    def where(self, chosen: np.ndarray) -> Members:
+        return Members(*[x[chosen] for x in self])
+
+
+def _members(rows: list[tuple]) -> Members:
+    ids, size, label, travels, packed = zip(*[r[3:] for r in rows], strict=True)
+    own = np.empty(len(packed), object)
+    own[:] = packed
+    return Members(np.array(ids), np.array(size), np.array(label), np.array(travels), own)
+
+
+def _folded(packed: np.ndarray, width: int) -> np.ndarray:
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(x, np.uint64).reshape(-1, width // 8), 0)
+                     for x in packed])
+
+
+def _pairs(home: Members, guests: Members, stays: np.ndarray, every: bool) -> Iterator[tuple[int, int]]:
+    """Pairs of a guest and a set at home that may be similar and aren't in one component yet: all of
+    them, or else just enough to connect the sets.
+
+    Sets at home that don't stay are guests as well, so they are met by guests with smaller ids only.
+    """
+    if not len(guests.ids):
+        return
+    width = min(map(len, chain(home.packed, guests.packed)))
+    bits, visiting = _folded(home.packed, width), _folded(guests.packed, width)
+    for i, own in enumerate(guests.ids):
+        size = guests.size[i]
+        other = np.flatnonzero((home.label != guests.label[i]) & (stays | (home.ids > own)))
+        other = other[5 * np.minimum(home.size[other], size) >= 4 * np.maximum(home.size[other], size)]
+        apart = np.bitwise_count(bits[other] ^ visiting[i]).sum(1, dtype=np.int64)
+        near = 9 * apart <= home.size[other] + size
+        other, apart = other[near], apart[near]
+        if not every and len(other):
+            other = other[np.argsort(apart, kind="stable")]
+            joined, first = np.unique(home.label[other], return_index=True)
+            other = other[first]
+            for label in (home.label, guests.label):
+                label[np.isin(label, joined)] = guests.label[i]
+        for j in other:
+            yield min(int(own), int(home.ids[j])), max(int(own), int(home.ids[j]))
 
 
 def _compare(every: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs of sets in a group that may be similar and aren't in one component yet: all of them, or
-    else just enough to connect the sets."""
-    def group_pairs(ids: np.ndarray, size: np.ndarray, label: np.ndarray, packed: list[bytes]):
-        width = min(map(len, packed))
-        bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(x, np.uint64).reshape(-1, width // 8), 0)
-                         for x in packed])
-        for i in range(len(ids) - 1):
-            other = i + 1 + np.flatnonzero(label[i + 1:] != label[i])
-            near = (5 * np.minimum(size[other], size[i]) >= 4 * np.maximum(size[other], size[i]))
-            other = other[near]
-            apart = _apart(bits[other], bits[i])
-            near = 9 * apart <= size[other] + size[i]
-            other, apart = other[near], apart[near]
-            if not every and len(other):
-                other = other[np.argsort(apart, kind="stable")]
-                joined, first = np.unique(label[other], return_index=True)
-                other = other[first]
-                label[np.isin(label, joined)] = label[i]
-            for j in other:
-                yield int(ids[i]), int(ids[j])
+    """Candidate pairs of each part of a group: those of the sets at home there, which come first, and
+    those with guests from other parts, which pass through in small numbers."""
+    def batch_of(found: set[tuple[int, int]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: set[tuple[int, int]] = set()
-        group, rows = None, []
-
-        def close() -> None:
-            if len(rows) > 1:
-                ids, size, label, packed = zip(*rows, strict=True)
-                found.update((min(p), max(p)) for p in group_pairs(
-                    np.array(ids), np.array(size), np.array(label), packed))
-
-        for batch in batches:
-            for g, *row in zip(*[batch.column(c).to_pylist() for c in
-                                 ("signature", "set", "size", "root", "bits")], strict=True):
-                if g != group:
-                    close()
-                    group, rows = g, []
-                rows.append(row)
-        close()
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+        rows = chain.from_iterable(
+            zip(*[batch.column(c).to_pylist() for c in ("signature", "part", "guest", "set", "size", "root",
+                                                        "travels", "bits")], strict=True)
+            for batch in batches)
+        for _, part in groupby(rows, itemgetter(0, 1)):
+            home = None
+            for guest, some in groupby(part, itemgetter(2)):
+                while chunk := list(islice(some, GUESTS if guest else None)):
+                    if not guest:
+                        home = _members(chunk)
+                        labels, count = np.unique(home.label, return_counts=True)
+                        stays = home.label == labels[count.argmax()]  # these are linked already
+                        pairs = _pairs(home, home.where(~stays), stays, every)
+                    elif home is not None:
+                        pairs = _pairs(home, _members(chunk), ~home.travels, every)
+                    else:
+                        continue
+                    for pair in pairs:
+                        found.add(pair)
+                        if len(found) >= MAX_PAIRS:
+                            yield batch_of(found)
+                            found.clear()
+        yield batch_of(found)
     return compare
 
 
+def _in_parts(rows: DataFrame, travels: Column) -> DataFrame:
+    """Each set in its part of the group. Those that travel are guests in all others."""
+    own = F.pmod(F.hash("set"), "parts")
+    rows = rows.withColumn("travels", F.coalesce((F.col("parts") > 1) & travels, F.lit(False)))
+    return (rows.withColumn("part", F.explode(
+                F.when(F.col("travels"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(own))))
+            .withColumn("guest", F.col("part") != own)
+            .select("signature", "part", "guest", "set", "size", "root", "travels", "bits"))
+
+
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in texts.blocks(batch.column("text")):
@@ -210,11 +270,13 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["set", "shingles"])
 
 
-def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                  part_sets: int = PART_SETS) -> DataFrame:
     """Rows (doc_id, n_shingles, component_id): for each row of ``docs``, the size of its shingle set
     and the least key that it reaches by links between texts of similarity 0.8 or more.
 
-    ``key`` is a unique integer. NULL and wordless texts have no shingles and no links.
+    ``key`` is a unique integer. NULL and wordless texts have no shingles and no links. Groups of more
+    than ``part_sets`` sets are compared in parts; the result is the same for any number.
     """
     docs = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     sets = written(docs.mapInArrow(_describe, "doc_id long, size long, set long, bits binary"), "sets")
@@ -223,24 +285,35 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     index = index.withColumn("n", F.count("*").over(Window.partitionBy("signature"))).where("n > 1")
     frequent = Window.partitionBy("set", "spare").orderBy(F.desc("n"), F.desc("signature"))
     index = written(index.distinct().withColumn("rank", F.row_number().over(frequent))
-                    .where("rank > (spare & 4294967295)").select("signature", "set"), "signatures")
+                    .where("rank > (spare & 4294967295)")
+                    .select("signature", "set", F.shiftright("spare", 32).alias("band")), "signatures")
     # Many signatures have the same sets; one of them is enough.
-    groups = (index.groupBy("signature").agg(F.bit_xor(F.xxhash64("set")).alias("sets"), F.count("*").alias("n"))
-              .where("n > 1").groupBy("sets", "n").agg(F.min("signature").alias("signature")))
+    groups = (index.groupBy("signature").agg(F.bit_xor(F.xxhash64("set")).alias("sets"),
+                                             F.count("*").alias("n"), F.max("band").alias("band"))
+              .where("n > 1").groupBy("sets", "n").agg(F.min(F.struct("signature", "band")).alias("g")))
+    # A bitmap has at most a byte for each shingle, and a band's sizes end where the next one begins.
+    most_bytes = F.greatest(F.lit(32.0), int(BANDS[SPARING]) * F.pow(F.lit(1.5), F.col("g.band") + 1 - SPARING))
+    groups = groups.select("g.signature", "n", F.ceil(F.col("n") * F.least(F.lit(1.0), F.greatest(
+        F.lit(1 / part_sets), most_bytes / PART_BYTES))).cast("int").alias("parts"))
     one = sets.groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"),
                                   F.first("bits").alias("bits"))
-    members = written(index.join(groups.select("signature"), "signature").join(one, "set"), "groups")
+    members = written(index.drop("band").join(groups, "signature").join(one, "set"), "groups")
     needed = written(members.select("doc_id").distinct(), "compared")
     shingles = written(docs.join(needed, "doc_id", "left_semi").select("text")
                        .mapInArrow(_shingles, "set long, shingles array<long>"), "shingles")
 
     links, roots = None, None
     for every in (False, True):
-        rows = members.select("signature", "set", "size", "bits")
-        rows = (rows.withColumn("root", F.col("set")) if roots is None else
-                rows.join(roots.withColumnRenamed("node", "set"), "set", "left")
-                .withColumn("root", F.coalesce("root", "set")))
-        pairs = (rows.repartition("signature").sortWithinPartitions("signature", "set")
+        if roots is None:
+            rows = _in_parts(members.withColumn("root", F.col("set")),
+                             F.pmod(F.xxhash64("set"), "n") < REPRESENTATIVES)
+        else:
+            rows = (members.join(roots.withColumnRenamed("node", "set"), "set", "left")
+                    .withColumn("root", F.coalesce("root", "set")))
+            largest = (rows.where("parts > 1").groupBy("signature", "root").agg(F.count("*").alias("of_root"))
+                       .groupBy("signature").agg(F.max_by("root", F.struct("of_root", "root")).alias("largest")))
+            rows = _in_parts(rows.join(largest, "signature", "left"), F.col("root") != F.col("largest"))
+        pairs = (rows.repartition("signature", "part").sortWithinPartitions("signature", "part", "guest", "set")
                  .mapInArrow(_compare(every), "a long, b long").distinct())
         common = F.size(F.array_intersect("x", "y"))
         found = (pairs.join(shingles.toDF("a", "x"), "a").join(shingles.toDF("b", "y"), "b")

@@ -1,6 +1,8 @@
 import random
 import re
 
+import pytest
+
 from lodgeprep.llm import similar_sets
 from lodgeprep.llm.components import components
 
@@ -47,10 +49,26 @@ def made_up_texts():
     return list(enumerate(texts, 100))
 
 
-def test_equals_comparing_all_pairs(spark):
+@pytest.mark.parametrize("part_sets", [similar_sets.PART_SETS, 3])
+def test_equals_comparing_all_pairs(spark, part_sets):
     rows = made_up_texts()
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = similar_sets.similar_texts(docs.repartition(4)).collect()
+    found = similar_sets.similar_texts(docs.repartition(4), part_sets=part_sets).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == plain(rows)
+
+
+def test_large_group_in_parts(spark):
+    """Many copies of one text with small changes, and texts that share most of it but are too different."""
+    draw = random.Random(2)
+    base = [f"w{i}" for i in range(120)]
+    rows = []
+    for key in range(400):
+        words = list(base)
+        for _ in range(draw.choice([0, 1, 1, 2, 5, 6])):
+            words[draw.randrange(len(words))] = f"new{draw.randrange(10**9)}"
+        rows.append((key, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = similar_sets.similar_texts(docs, part_sets=25).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == plain(rows)
 
 
