@@ -7,7 +7,8 @@ wins.
 Each distinct URL is expanded into the expressions that some rule could equal. Rule lists contain
 few combinations of label count and path length, so only those combinations are generated. The
 expressions meet the rules in an equality join on a short hash prefix, which keeps the join key
-small; the full digest then confirms the match.
+small. The few rules with that prefix lie in one row, and the full digest then finds the right ones
+among them.
 """
 
 from __future__ import annotations
@@ -73,9 +74,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url",
             "substring_index(host, '.', -s.labels) AS expr_host,"
             "substring(path, 1, s.length) AS expr_path)))")).alias("e"))
         .select("host", "path", "e.expr_host", "e.expr_path"))
+    same_prefix = _keyed(rules.distinct()).groupBy("key").agg(F.collect_list(
+        F.struct("digest", "expr_host", "expr_path", "rule_verdict")).alias("rules"))
     found = (
-        _keyed(expressions).drop("expr_host", "expr_path")
-        .join(_keyed(rules), ["key", "digest"])
+        _keyed(expressions).select("host", "path", "key", "digest")
+        .join(same_prefix, "key")
+        .select("host", "path", F.inline(F.expr("filter(rules, r -> r.digest = digest)")))
         .groupBy("host", "path")
         .agg(F.max(F.struct(
             (F.length("expr_host") + F.length("expr_path")).alias("length"),

@@ -1,3 +1,5 @@
+import hashlib
+
 import pytest
 
 from lodgeprep.llm import url_rules
@@ -43,3 +45,19 @@ def test_ties_block(spark):
                                   "host string, path string, verdict string")
     pages = spark.createDataFrame([("http://a.com/",)], "url string")
     assert url_rules.judge_urls(pages, rules).first()["verdict"] == "block"
+
+
+def test_rules_with_one_hash_prefix(spark):
+    seen = {}
+    for i in range(10**6):
+        host = f"h{i}.org"
+        other = seen.setdefault(hashlib.sha256(f"{host}/".encode()).hexdigest()[:8], host)
+        if other != host:
+            break
+    assert other != host
+    pages = spark.createDataFrame([(f"http://{host}/",), (f"http://{other}/",)], "url string")
+    rules = [(host, "/", "block"), (other, "/", "allow")]
+    for n in (1, 2):
+        found = url_rules.judge_urls(pages, spark.createDataFrame(rules[:n], "host string, path string, verdict string"))
+        assert {r["host"]: r["rule"] for r in found.collect()} == {
+            host: f"{host}/", other: f"{other}/" if n == 2 else None}
