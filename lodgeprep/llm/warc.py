@@ -29,8 +29,8 @@ SKIPPABLE_FRAMES = range(0x184D2A50, 0x184D2A60)
 #: A payload from so many bytes on is stored once; records with an equal one refer to it.
 MIN_SHARED_BYTES = 1000
 MAX_ARCHIVE_BYTES = 64 << 20
-#: The dictionary is trained on at most so many payloads.
-DICTIONARY_PAYLOADS, DICTIONARY_BYTES = 500, 64 << 10
+#: The dictionary is trained on the beginnings of at most so many payloads.
+DICTIONARY_PAYLOADS, SAMPLE_BYTES, DICTIONARY_BYTES = 500, 64 << 10, 64 << 10
 READ_BYTES = 1 << 20
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 
@@ -53,12 +53,23 @@ def with_references(pages: DataFrame, key: str, payload: str,
             .select("key", "url", "payload", "digest", "refers_to"))
 
 
-def train_dictionary(rows: DataFrame) -> bytes:
+def dictionary_samples(pages: DataFrame, key: str, payload: str) -> DataFrame:
+    """The beginnings of some payloads, one for each chosen key.
+
+    The keys are chosen first, so only the chosen payloads are sent anywhere.
+    """
+    rows = pages.select(F.col(key).alias("key"), F.encode(payload, "UTF-8").alias("payload"))
+    chosen = rows.select("key").distinct().orderBy(F.xxhash64("key"), "key").limit(DICTIONARY_PAYLOADS)
+    return (rows.join(F.broadcast(chosen), "key")
+            .groupBy("key").agg(F.max(F.substring("payload", 1, SAMPLE_BYTES)).alias("payload"))
+            .select("payload").where("payload IS NOT NULL"))
+
+
+def train_dictionary(pages: DataFrame, key: str, payload: str) -> bytes:
     """A dictionary for the payloads, or none if there are too few to learn from."""
-    chosen = rows.select("payload").orderBy(F.xxhash64("key")).limit(DICTIONARY_PAYLOADS)
-    payloads = [bytes(r[0]) for r in chosen.collect()]
+    samples = sorted(bytes(r[0]) for r in dictionary_samples(pages, key, payload).collect())
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, payloads).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except (zstandard.ZstdError, ValueError):
         return b""
 
@@ -119,14 +130,15 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", payload:
                    max_archive_bytes: int = MAX_ARCHIVE_BYTES) -> DataFrame:
     """Writes a record for each row and returns the archives as rows (path, n_records).
 
-    ``pages`` has a column url (NULL: the record names none). A NULL payload counts as empty.
+    ``pages`` has a column url (NULL: the record names none). A NULL payload counts as empty. Rows with
+    one key give a record each.
     ``folder`` is a URI that all executors can write to.
     """
     rows = with_references(pages, key, payload, min_shared_bytes)
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path)
     date = date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    task = _write(folder, train_dictionary(rows), date, max_archive_bytes)
+    task = _write(folder, train_dictionary(pages, key, payload), date, max_archive_bytes)
     return written(rows.mapInArrow(task, "path string, n_records long"), "archives")
 
 

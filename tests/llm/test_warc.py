@@ -33,6 +33,22 @@ def test_empty_table(spark, tmp_path):
     assert warc.read_archives(files, f"file://{tmp_path}/none").count() == 0
 
 
+def test_dictionary_samples_are_bounded(spark):
+    pages = spark.range(2000).selectExpr("id % 900 AS page_id", "repeat(concat(id, ' '), 30000) AS html")
+    samples = [bytes(r[0]) for r in warc.dictionary_samples(pages, "page_id", "html").collect()]
+    assert len(samples) == warc.DICTIONARY_PAYLOADS
+    assert max(map(len, samples)) == warc.SAMPLE_BYTES
+
+
+def test_repeated_keys(spark, tmp_path):
+    pages = spark.createDataFrame([(1, None, "x" * 2000), (1, None, "x" * 2000), (1, None, "y"), (None, None, "z")],
+                                  "page_id long, url string, html string")
+    files = warc.write_archives(pages, f"file://{tmp_path}/twice")
+    rows = warc.read_archives(files, f"file://{tmp_path}/twice").collect()
+    assert [r["problem"] for r in rows] == [None] * 4
+    assert sorted(r["payload_bytes"] for r in rows) == [1, 1, 2000, 2000]
+
+
 def record(text="hello"):
     row = {"key": 1, "url": "http://a/", "payload": text.encode(), "refers_to": None,
            "digest": hashlib.sha1(text.encode()).hexdigest()}
