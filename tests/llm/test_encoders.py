@@ -72,15 +72,22 @@ def all_paths(lattice, word):
     return sorted(found, reverse=True)
 
 
+@pytest.mark.parametrize("n", [1, 6, 40])
 @pytest.mark.parametrize("text", ["of to a is", "hello, world", "a  b", "x\ny ☃", "Marbeck"])
-def test_best_segmentations(text):
-    segmenter = segment.Segmenter(segment.default_model(), 6)
+def test_best_segmentations(text, n):
+    segmenter = segment.Segmenter(segment.default_model(), n)
     found = segmenter.n_best(text)
-    assert [s for s, _ in found] == pytest.approx(all_paths(segmenter.lattice, "▁" + text.replace(" ", "▁"))[:6])
+    assert [s for s, _ in found] == pytest.approx(all_paths(segmenter.lattice, "▁" + text.replace(" ", "▁"))[:n])
     assert len({ids for _, ids in found}) == len(found)
     assert all(segmenter.decode(ids) == text for _, ids in found)
 
 
+def test_segmenter_forgets_long_words():
+    segmenter = segment.Segmenter(segment.default_model(), 2)
+    segmenter.n_best("short words and " + "x" * 1000)
+    assert segmenter.known and max(map(len, segmenter.known)) <= segment.MAX_LENGTH
+
+
 def test_segmentation_of_odd_texts(spark):
     docs = spark.createDataFrame([(x, 1) for x in [None, *ODD]], "text string, encoded int")
     rows = segment.encode(docs, segment.default_model()).collect()
