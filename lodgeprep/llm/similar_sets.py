@@ -251,14 +251,29 @@ def _compare(every: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 
 def _in_parts(rows: DataFrame, travels: Column) -> DataFrame:
     """Each set in its part of the group. Those that travel are guests in all others."""
-    own = F.pmod(F.hash("set"), "parts")
     rows = rows.withColumn("travels", F.coalesce((F.col("parts") > 1) & travels, F.lit(False)))
     return (rows.withColumn("part", F.explode(
-                F.when(F.col("travels"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(own))))
-            .withColumn("guest", F.col("part") != own)
+                F.when(F.col("travels"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("own"))))
+            .withColumn("guest", F.col("part") != F.col("own"))
             .select("signature", "part", "guest", "set", "size", "root", "travels", "bits"))
 
 
+def _rooted(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Adds the component of each set; a set without links is its own."""
+    return (rows.join(roots.withColumnRenamed("node", "set"), "set", "left")
+            .withColumn("root", F.coalesce("root", "set")))
+
+
+def _unlinked(rows: DataFrame) -> DataFrame:
+    """The groups of more than one component, with the largest one: a row for each part (column own), so
+    that a join with the sets of a large group is spread over tasks."""
+    return (rows.groupBy("signature", "parts", "root").agg(F.count("*").alias("of_root"))
+            .groupBy("signature", "parts").agg(F.max_by("root", F.struct("of_root", "root")).alias("largest"),
+                                               F.count("*").alias("roots"))
+            .where("roots > 1")
+            .select("signature", "largest", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("own")))
+
+
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in texts.blocks(batch.column("text")):
@@ -297,7 +312,8 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text",
         F.lit(1 / part_sets), most_bytes / PART_BYTES))).cast("int").alias("parts"))
     one = sets.groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"),
                                   F.first("bits").alias("bits"))
-    members = written(index.drop("band").join(groups, "signature").join(one, "set"), "groups")
+    members = written(index.drop("band").join(groups, "signature").join(one, "set")
+                      .withColumn("own", F.pmod(F.hash("set"), "parts")), "groups")
     needed = written(members.select("doc_id").distinct(), "compared")
     shingles = written(docs.join(needed, "doc_id", "left_semi").select("text")
                        .mapInArrow(_shingles, "set long, shingles array<long>"), "shingles")
@@ -308,11 +324,9 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text",
             rows = _in_parts(members.withColumn("root", F.col("set")),
                              F.pmod(F.xxhash64("set"), "n") < REPRESENTATIVES)
         else:
-            rows = (members.join(roots.withColumnRenamed("node", "set"), "set", "left")
-                    .withColumn("root", F.coalesce("root", "set")))
-            largest = (rows.where("parts > 1").groupBy("signature", "root").agg(F.count("*").alias("of_root"))
-                       .groupBy("signature").agg(F.max_by("root", F.struct("of_root", "root")).alias("largest")))
-            rows = _in_parts(rows.join(largest, "signature", "left"), F.col("root") != F.col("largest"))
+            unlinked = _unlinked(_rooted(members.select("signature", "set", "parts"), roots))
+            rows = _in_parts(_rooted(members.join(written(unlinked, "unlinked"), ["signature", "own"]), roots),
+                             F.col("root") != F.col("largest"))
         pairs = (rows.repartition("signature", "part").sortWithinPartitions("signature", "part", "guest", "set")
                  .mapInArrow(_compare(every), "a long, b long").distinct())
         common = F.size(F.array_intersect("x", "y"))
