@@ -264,13 +264,18 @@ def _rooted(rows: DataFrame, roots: DataFrame) -> DataFrame:
             .withColumn("root", F.coalesce("root", "set")))
 
 
-def _unlinked(rows: DataFrame) -> DataFrame:
-    """The groups of more than one component, with the largest one: a row for each part (column own), so
-    that a join with the sets of a large group is spread over tasks."""
-    return (rows.groupBy("signature", "parts", "root").agg(F.count("*").alias("of_root"))
+def _unlinked(rows: DataFrame, doubtful: DataFrame) -> DataFrame:
+    """The groups with sets left to compare, with their largest component: a row for each part (column
+    own), so that a join with the sets of a large group is spread over tasks.
+
+    A group of one part was compared as a whole. Nothing is left there unless two of its sets, those of
+    ``doubtful`` among them, were taken for similar and aren't.
+    """
+    rows = rows.join(doubtful.withColumn("doubt", F.lit(1)), "set", "left")
+    return (rows.groupBy("signature", "parts", "root").agg(F.count("*").alias("of_root"), F.max("doubt").alias("doubt"))
             .groupBy("signature", "parts").agg(F.max_by("root", F.struct("of_root", "root")).alias("largest"),
-                                               F.count("*").alias("roots"))
-            .where("roots > 1")
+                                               F.count("*").alias("roots"), F.max("doubt").alias("doubt"))
+            .where("roots > 1 AND (parts > 1 OR doubt = 1)")
             .select("signature", "largest", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("own")))
 
 
@@ -318,19 +323,23 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text",
     shingles = written(docs.join(needed, "doc_id", "left_semi").select("text")
                        .mapInArrow(_shingles, "set long, shingles array<long>"), "shingles")
 
-    links, roots = None, None
+    pairs, links, roots = None, None, None
     for every in (False, True):
         if roots is None:
             rows = _in_parts(members.withColumn("root", F.col("set")),
                              F.pmod(F.xxhash64("set"), "n") < REPRESENTATIVES)
         else:
-            unlinked = _unlinked(_rooted(members.select("signature", "set", "parts"), roots))
+            doubtful = pairs.join(links, ["a", "b"], "left_anti").select(F.col("a").alias("set")).distinct()
+            unlinked = _unlinked(_rooted(members.select("signature", "set", "parts"), roots), doubtful)
             rows = _in_parts(_rooted(members.join(written(unlinked, "unlinked"), ["signature", "own"]), roots),
                              F.col("root") != F.col("largest"))
-        pairs = (rows.repartition("signature", "part").sortWithinPartitions("signature", "part", "guest", "set")
-                 .mapInArrow(_compare(every), "a long, b long").distinct())
+        pairs = written(rows.repartition("signature", "part")
+                        .sortWithinPartitions("signature", "part", "guest", "set")
+                        .mapInArrow(_compare(every), "a long, b long").distinct(), "pairs")
+        paired = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+        needed = shingles.join(paired, "set", "left_semi")
         common = F.size(F.array_intersect("x", "y"))
-        found = (pairs.join(shingles.toDF("a", "x"), "a").join(shingles.toDF("b", "y"), "b")
+        found = (pairs.join(needed.toDF("a", "x"), "a").join(needed.toDF("b", "y"), "b")
                  .where(100 * common >= 80 * (F.size("x") + F.size("y") - common)).select("a", "b"))
         links = written(found if links is None else found.union(links), "similar")
         roots = written(components(links), "components")
