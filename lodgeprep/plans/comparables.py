@@ -5,6 +5,9 @@ sizes, each twice as large as the one before. A home starts at the smallest size
 holds enough comparable homes, so dense and sparse areas look at about equally many. It is compared with
 the homes in its cube and the 26 around it. Whatever lies outside of these is further away than the side
 of a cube; if not all neighbours found are nearer than that, the home is tried again one size up.
+
+All joins are sorted on both sides. The joined tables grow with the feed and hold much that repeats: a few
+compressed MB, which would look small enough to broadcast, are hundreds in memory.
 """
 
 from __future__ import annotations
@@ -61,8 +64,9 @@ def nearest_homes(homes: DataFrame, n: int = NEAREST) -> DataFrame:
     every = smallest.select("*", sizes).select("*", *above)
     full = (every.groupBy(*KIND, "size", "x_", "y_", "z_").agg(F.sum("count").alias("n"))
             .where(F.col("n") > n).drop("n"))
-    start = every.join(full, [*KIND, "size", "x_", "y_", "z_"]).groupBy(*KIND, *CUBE).agg(F.min("size").alias("size"))
-    left = (_with_cubes(homes.select("id", *PLACE).distinct()).join(start, [*KIND, *CUBE], "left")
+    start = (every.join(full.hint("merge"), [*KIND, "size", "x_", "y_", "z_"])
+             .groupBy(*KIND, *CUBE).agg(F.min("size").alias("size")))
+    left = (_with_cubes(homes.select("id", *PLACE).distinct()).join(start.hint("merge"), [*KIND, *CUBE], "left")
             .withColumn("size", F.coalesce("size", F.lit(SIZES - 1))).checkpoint())
 
     around = F.explode(F.array(*[F.array(*map(F.lit, o)) for o in itertools.product((-1, 0, 1), repeat=3)]))
@@ -81,14 +85,14 @@ def nearest_homes(homes: DataFrame, n: int = NEAREST) -> DataFrame:
                             F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), *CUBE,
                             F.explode(F.array(*map(F.lit, used))).alias("size")).select("*", *above).drop(*CUBE)
         km = haversine_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon"))
-        nearest = (asked.join(near, cube).where("near_id <> id").withColumn("km", km)
+        nearest = (asked.join(near.hint("merge"), cube).where("near_id <> id").withColumn("km", km)
                    .select(*of, "size", "km", "near_id", "near_price")
                    .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).checkpoint())
         side = SIDE * F.pow(F.lit(2.0), "size")
         chord = 2 * F.sin(F.col("km") / (2 * EARTH_RADIUS_KM))
         done = (nearest.groupBy(*of, "size").agg(F.count("*").alias("n"), F.max(chord).alias("far"))
                 .where((F.col("size") == SIZES - 1) | ((F.col("n") == n) & (F.col("far") < side * (1 - 1e-9))))
-                .select(*of))
+                .select(*of).hint("merge"))
         found.append(nearest.join(done, of, "left_semi").drop("size", "rank"))
         left = (left.where(F.col("size") < SIZES - 1).join(done, of, "left_anti")
                 .withColumn("size", F.col("size") + 1).checkpoint())
@@ -108,7 +112,7 @@ def comparable_home_prices(latest: DataFrame) -> DataFrame:
     near = nearest_homes(homes).groupBy(*of).agg(
         F.count("*").alias("comparables"), F.median("near_price").alias("median_price"),
         F.max("km").alias("farthest_km"))
-    return homes.join(near, of, "left").select(
+    return homes.join(near.hint("merge"), of, "left").select(
         *of, "price", F.coalesce("comparables", F.lit(0)).alias("comparables"), "median_price", "farthest_km")
 
 

@@ -35,3 +35,12 @@ def test_comparables_equal_all_pairs(spark):
         else:
             assert price is None and far is None
     assert comparable_home_prices(df.limit(0)).count() == 0
+
+
+def test_growing_tables_are_not_broadcast(spark):
+    rows = [(i, str(i / 1000), "1", "room", "2", "$5") for i in range(300)]
+    found = comparable_home_prices(spark.createDataFrame(
+        rows, "id long, latitude string, longitude string, room_type string, accommodates string, price string"))
+    assert len(found.collect()) == 300
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
