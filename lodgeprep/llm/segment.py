@@ -183,7 +183,8 @@ def encode(docs: DataFrame, model_file: str, text: str = "text", n: int = N_BEST
            to: str = "encoded") -> DataFrame:
     """``docs`` with the struct column ``to``, which is replaced if there: ids of the best
     segmentation, the scores of the n best ones (fewer if there aren't as many), whether decoding
-    the ids restores the text, and the ids of the other segmentations in the order of their scores.
+    restores the text from each of them, and the ids of the other segmentations in the order of their
+    scores.
 
     NULL and empty texts have no ids and the score 0. A space mark of the model in a text comes back
     as a space.
@@ -204,7 +205,7 @@ def encode(docs: DataFrame, model_file: str, text: str = "text", n: int = N_BEST
                     ids.append(np.array(best, np.int32))
                     scores.append([score for score, _ in found])
                     others.append([np.array(path, np.int32) for _, path in other])
-                    restored.append(own.decode(best) == x)
+                    restored.append(all(own.decode(path) == x for _, path in found))
                 till = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 parts.append(pa.StructArray.from_arrays(
                     [pa.ListArray.from_arrays(pa.array(till), pa.array(np.concatenate(ids))),
@@ -221,11 +222,13 @@ def default_model() -> str:
 
 
 def segment_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The two best segmentations of every document by size and score, and whether decoding restores
-    the text."""
+    """The two best segmentations of every document by size, score and a hash of their ids, and whether
+    decoding restores the text from both. What belongs to the second one is NULL if there is only one."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     found = encode(docs, default_model()).drop("text")
+    other = F.get("encoded.others", F.lit(0))
     return found.select("doc_id", F.size("encoded.ids").alias("n_pieces"),
                         F.get("encoded.scores", F.lit(0)).alias("score"),
                         F.get("encoded.scores", F.lit(1)).alias("next_score"), "encoded.restored",
-                        F.size(F.get("encoded.others", F.lit(0))).alias("next_n_pieces"))
+                        F.size(other).alias("next_n_pieces"), F.xxhash64("encoded.ids").alias("ids_hash"),
+                        F.when(other.isNotNull(), F.xxhash64(other)).alias("next_ids_hash"))

@@ -103,3 +103,15 @@ def test_ids_of_all_segmentations(spark):
         found = r["encoded"]
         assert list(zip(found["scores"], map(tuple, [found["ids"], *found["others"]]), strict=True)) == (
             segmenter.n_best(r["text"]))
+
+
+def test_documents_show_both_segmentations(spark, tmp_path):
+    spark.createDataFrame(enumerate([None, *ODD]), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    segmenter = segment.Segmenter(segment.default_model(), 2)
+    wanted = spark.createDataFrame([(i, *[list(ids) for _, ids in segmenter.n_best(x or "")], None)[:3]
+                                    for i, x in enumerate([None, *ODD])], "doc_id long, ids array<int>, next array<int>")
+    hashes = {r[0]: tuple(r)[1:] for r in wanted.selectExpr(
+        "doc_id", "xxhash64(ids)", "if(next is null, null, xxhash64(next))").collect()}
+    found = segment.segment_documents(spark, str(tmp_path)).collect()
+    assert {r["doc_id"]: (r["ids_hash"], r["next_ids_hash"]) for r in found} == hashes
+    assert all(r["restored"] for r in found)
