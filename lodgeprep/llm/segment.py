@@ -12,13 +12,16 @@ word is searched once, and a text's n best paths are put together from those of
 
 from __future__ import annotations
 
+import gc
 import heapq
 import os
 import re
 import string
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import chain
+from threading import Timer
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +38,8 @@ N_BEST = 2
 #: memory starts anew. Longer words aren't remembered: without spaces, a whole text is one word.
 MAX_WORDS, MAX_CHARACTERS, MAX_LENGTH = 900_000, 15_000_000, 60
 BATCH_TEXTS = 500
+#: A worker that hasn't segmented texts for so long forgets all words, as other work may need the memory.
+IDLE_SECONDS = 5.0
 
 Path = tuple[float, tuple[int, ...]]
 
@@ -170,10 +175,29 @@ class Segmenter:
         return b"".join(map(self.lattice.text.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
-@lru_cache(maxsize=1)
-def segmenter_of(model_file: str, n: int) -> Segmenter:
-    """One for each Python worker, which runs many tasks."""
-    return Segmenter(model_file, n)
+segmenter_of = lru_cache(maxsize=1)(Segmenter)
+
+
+def _give_up() -> None:
+    segmenter_of.cache_clear()
+    gc.collect()  # else Python keeps much of the memory
+
+
+_forget = Timer(0, _give_up)
+
+
+@contextmanager
+def shared_segmenter(model_file: str, n: int) -> Iterator[Segmenter]:
+    """One for each Python worker, which runs many tasks. It is given up when no task has used it for
+    ``IDLE_SECONDS``: Spark keeps workers for whatever comes next."""
+    global _forget
+    _forget.cancel()
+    try:
+        yield segmenter_of(model_file, n)
+    finally:
+        _forget = Timer(IDLE_SECONDS, _give_up)
+        _forget.daemon = True
+        _forget.start()
 
 
 ENCODED = "struct<ids: array<int>, scores: array<double>, restored: boolean, others: array<array<int>>>"
@@ -194,24 +218,24 @@ def encode(docs: DataFrame, model_file: str, text: str = "text", n: int = N_BEST
 
     @F.arrow_udf(ENCODED)
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = segmenter_of(model_file, n)
-        for batch in batches:
-            parts = []
-            for at in range(0, len(batch), BATCH_TEXTS):
-                texts = [x or "" for x in batch.slice(at, BATCH_TEXTS).to_pylist()]
-                ids, scores, restored, others = [], [], [], []
-                for x in texts:
-                    (_, best), *other = found = own.n_best(x)
-                    ids.append(np.array(best, np.int32))
-                    scores.append([score for score, _ in found])
-                    others.append([np.array(path, np.int32) for _, path in other])
-                    restored.append(all(own.decode(path) == x for _, path in found))
-                till = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                parts.append(pa.StructArray.from_arrays(
-                    [pa.ListArray.from_arrays(pa.array(till), pa.array(np.concatenate(ids))),
-                     pa.array(scores, pa.list_(pa.float64())), pa.array(restored),
-                     pa.array(others, kind.field("others").type)], fields=list(kind)))
-            yield pa.concat_arrays(parts) if parts else pa.array([], kind)
+        with shared_segmenter(model_file, n) as own:
+            for batch in batches:
+                parts = []
+                for at in range(0, len(batch), BATCH_TEXTS):
+                    texts = [x or "" for x in batch.slice(at, BATCH_TEXTS).to_pylist()]
+                    ids, scores, restored, others = [], [], [], []
+                    for x in texts:
+                        (_, best), *other = found = own.n_best(x)
+                        ids.append(np.array(best, np.int32))
+                        scores.append([score for score, _ in found])
+                        others.append([np.array(path, np.int32) for _, path in other])
+                        restored.append(all(own.decode(path) == x for _, path in found))
+                    till = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                    parts.append(pa.StructArray.from_arrays(
+                        [pa.ListArray.from_arrays(pa.array(till), pa.array(np.concatenate(ids))),
+                         pa.array(scores, pa.list_(pa.float64())), pa.array(restored),
+                         pa.array(others, kind.field("others").type)], fields=list(kind)))
+                yield pa.concat_arrays(parts) if parts else pa.array([], kind)
 
     return docs.withColumn(to, encoded(F.col(text)))
 

@@ -1,6 +1,8 @@
 """Token files and SentencePiece segmentation against the tokenizers themselves."""
 
 import os
+import time
+import weakref
 import zlib
 
 import numpy as np
@@ -88,6 +90,21 @@ def test_segmenter_forgets_long_words():
     assert segmenter.known and max(map(len, segmenter.known)) <= segment.MAX_LENGTH
 
 
+def test_idle_worker_forgets_all_words(monkeypatch):
+    monkeypatch.setattr(segment, "IDLE_SECONDS", 1.0)
+    seen = []
+    for _ in range(2):
+        with segment.shared_segmenter(segment.default_model(), 2) as segmenter:
+            segmenter.n_best("some words")
+            seen.append(weakref.ref(segmenter))
+    assert seen[0]() is seen[1]() is segmenter  # the next task still knows them
+    del segmenter
+    until = time.monotonic() + 30
+    while seen[0]() and time.monotonic() < until:
+        time.sleep(0.1)
+    assert seen[0]() is None
+
+
 def test_segmentation_of_odd_texts(spark):
     docs = spark.createDataFrame([(x, 1) for x in [None, *ODD]], "text string, encoded int")
     rows = segment.encode(docs, segment.default_model()).collect()
