@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lodgeprep.sources.workspace import work_dir
+from lodgeprep.sources.workspace import new_folder, work_dir
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -70,13 +70,17 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 def compact(df: DataFrame, files: int = 1) -> DataFrame:
     """Deals the rows out to exactly ``files`` partitions, none empty while there are enough rows.
 
-    Everything before the shuffle still runs in full parallel; only the write uses ``files`` tasks.
-    For more than one file the rows are numbered, from the row count of each task of a checkpoint.
+    Everything before still runs in full parallel; only the write uses ``files`` tasks. For one file the
+    rows are first written as Parquet parts in the work folder: the one task then reads them packed by
+    column, a fraction of what shuffled rows take. For more files the rows are numbered, from the row
+    count of each task of a checkpoint.
     """
     if files < 1:
         raise ValueError("files must be at least 1")
     if files == 1:
-        return df.repartition(1)
+        parts = new_folder(df.sparkSession, "parts")
+        df.write.option("compression", "zstd").parquet(parts)
+        return df.sparkSession.read.schema(df.schema).parquet(parts).coalesce(1)
     work_dir(df.sparkSession)
     rows = df.checkpoint()
     counts = dict(rows.select(F.spark_partition_id().alias("p")).groupBy("p").count().collect())
@@ -90,6 +94,8 @@ def compact(df: DataFrame, files: int = 1) -> DataFrame:
 
 def write_files(df: DataFrame, path: str, files: int, mode: str = "errorifexists") -> None:
     """Writes Parquet as exactly ``files`` data files (fewer only when there are fewer rows)."""
+    if mode in ("error", "errorifexists") and path_exists(df.sparkSession, path):
+        raise FileExistsError(f"target exists (pass mode='overwrite'): {path}")
     compact(df, files).write.mode(mode).option("maxRecordsPerFile", 0).parquet(path)
 
 

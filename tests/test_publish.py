@@ -136,6 +136,20 @@ def test_every_file_gets_rows(spark, tmp_dir):
     assert back.count() == 32
 
 
+def test_one_file_is_made_of_parts_written_side_by_side(spark, tmp_dir):
+    df = spark.range(1000, numPartitions=7).withColumn("task", F.spark_partition_id())
+    one = files.compact(df)
+    assert one.rdd.getNumPartitions() == 1
+    assert "Exchange" not in one._jdf.queryExecution().executedPlan().toString()  # no shuffled rows
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, df.collect()))
+    assert one.select("task").distinct().count() == 7
+    files.write_files(df.limit(0), f"{tmp_dir}/empty", 1)
+    assert spark.read.parquet(f"{tmp_dir}/empty").columns == df.columns
+    broken = df.withColumn("id", F.raise_error(F.lit("computed in vain")).cast("long"))
+    with pytest.raises(FileExistsError):
+        files.write_files(broken, f"{tmp_dir}/empty", 1)
+
+
 def test_empty_month_text_stays(spark, tmp_dir):
     df = spark.createDataFrame([(1, ""), (2, None), (3, "may")], "id bigint, month string")
     back = publish.publish_partitioned(df, f"{tmp_dir}/months", "month", "id bigint, month string")
