@@ -7,7 +7,9 @@ the end of the text back to its start, so paths come out in order of their score
 leaves the best paths only for the next best ones.
 
 No piece continues after a space inside it, so the lattice falls apart between words. Each distinct
-word is searched once, and a text's n best paths are put together from those of its words.
+word is searched once, and a text's n best paths are put together from those of its words. Most words
+only need their best path and the score of the second one, which arrays find for thousands of words
+side by side.
 """
 
 from __future__ import annotations
@@ -17,12 +19,11 @@ import heapq
 import os
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain, groupby
 from threading import Timer
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +39,84 @@ N_BEST = 2
 #: memory starts anew. Longer words aren't remembered: without spaces, a whole text is one word.
 MAX_WORDS, MAX_CHARACTERS, MAX_LENGTH = 900_000, 15_000_000, 60
 BATCH_TEXTS = 500
+#: Characters of the texts, and of the new words, that are searched together (and one more text or word).
+TOGETHER_TEXTS, TOGETHER_WORDS = 500_000, 100_000
 #: A worker that hasn't segmented texts for so long forgets all words, as other work may need the memory.
 IDLE_SECONDS = 5.0
 
 Path = tuple[float, tuple[int, ...]]
+#: The score of a word's best path, how much less the second path scores, and the ids of the best one.
+Word = tuple[float, float, tuple[int, ...]]
+
+
+def together(texts: Iterable[str], characters: int) -> Iterator[list[str]]:
+    """The texts in groups of about so many characters."""
+    for _, group in groupby(zip(accumulate(map(len, texts)), texts), lambda x: x[0] // characters):
+        yield [text for _, text in group]
+
+
+class PieceTree:
+    """The pieces of a model as a tree in arrays, to search many words side by side."""
+
+    def __init__(self, pieces: dict[str, tuple[int, float]]):
+        nodes, steps = {"": 0}, []
+        for piece in pieces:
+            for k in range(len(piece)):
+                if piece[:k + 1] not in nodes:
+                    nodes[piece[:k + 1]] = len(nodes)
+                    steps.append(nodes[piece[:k]] << 21 | ord(piece[k]))
+        #: Steps from a node by a character, in order, and the nodes that they lead to.
+        self.steps = np.array(steps, np.int64)
+        self.nodes = np.argsort(self.steps) + 1
+        self.steps.sort()
+        #: Id and score of the piece that ends at a node. As objects, all paths share the same numbers.
+        self.ids = np.array([pieces.get(x, (-1, 0))[0] for x in nodes], object)
+        self.scores = np.array([pieces.get(x, (-1, -np.inf))[1] for x in nodes])
+        self.depth = max(map(len, pieces))
+        self.characters = {piece for piece in pieces if len(piece) == 1}
+
+    def search(self, words: list[str]) -> list[Word]:
+        """Each of ``words``, which aren't empty and have only ``characters``."""
+        sizes = np.array([len(w) for w in words])
+        ends = np.cumsum(sizes + 1) - 1  # one place after each word
+        text = np.full(ends[-1] + 1 + self.depth, -1, np.int64)
+        inside = np.ones(ends[-1] + 1, bool)
+        inside[ends] = False
+        text[:len(inside)][inside] = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
+
+        # The node of the piece with k + 1 characters from each place.
+        node = np.zeros((len(text), self.depth), np.int32)
+        at, here = np.flatnonzero(inside), 0
+        for k in range(self.depth):
+            step = here << 21 | text[at + k]
+            found = np.searchsorted(self.steps[:-1], step)
+            known = self.steps[found] == step
+            at, here = at[known], self.nodes[found[known]]
+            node[at, k] = here
+
+        # The two best scores from each place to its word's end, and the first piece's length in the best path.
+        best, second = np.zeros(len(text)), np.full(len(text), -np.inf)
+        length = np.zeros(len(text), np.int64)
+        for left in range(1, sizes.max() + 1):
+            at = ends[sizes >= left] - left
+            each, lengths = np.arange(len(at)), np.arange(1, min(left, self.depth) + 1)
+            own = self.scores[node[at, :len(lengths)]]
+            total = best[at[:, None] + lengths] + own
+            first = total.argmax(1)
+            best[at], length[at] = total[each, first], first + 1
+            total[each, first] = second[at + first + 1] + own[each, first]
+            second[at] = total.max(1)
+
+        starts = at = ends - sizes
+        path = np.zeros(len(text), bool)
+        while len(at):
+            path[at] = True
+            at = at + length[at]
+            at = at[text[at] >= 0]
+        ids = self.ids[node[path, length[path] - 1]].tolist()
+        till = np.cumsum(path)[ends].tolist()
+        return [(score, loss, tuple(ids[a:b])) for score, loss, a, b in zip(
+            best[starts].tolist(), (best - second)[starts].tolist(), [0, *till], till)]
 
 
 class Lattice:
@@ -115,36 +190,34 @@ class Lattice:
         return found
 
 
-class Word(NamedTuple):
-    score: float  #: of the best path
-    loss: float  #: how much less the second path scores
-    ids: tuple[int, ...]  #: of the best path
-
-
 class Segmenter:
     """Encodes and decodes texts, remembering the best path of each word."""
 
     def __init__(self, model_file: str, n: int):
         self.lattice, self.n = Lattice(model_file), n
+        self.tree = PieceTree(self.lattice.pieces)
         self.known: dict[str, Word] = {}
         self.characters = 0
 
     def _search(self, word: str) -> Word:
         (score, ids), *other = self.lattice.n_best(word, 2)
-        found = Word(score, score - other[0][0] if other else float("inf"), ids)
-        if len(word) <= MAX_LENGTH:
-            if len(self.known) >= MAX_WORDS or self.characters >= MAX_CHARACTERS:
-                self.known.clear()
-                self.characters = 0
-            self.known[word] = found
-            self.characters += len(word)
-        return found
-
-    def _split(self, text: str) -> tuple[list[str], list[Word]]:
-        """The words of a text. It begins with a space, as the model expects."""
-        get = self.known.get
-        words = self.lattice.words.findall(SPACE + text.replace(" ", SPACE)) if text else []
-        return words, [get(w) or self._search(w) for w in words]
+        return score, score - other[0][0] if other else float("inf"), ids
+
+    def _learn(self, words: set[str]) -> None:
+        """Remembers ``words``, apart from long ones."""
+        short = [w for w in words if len(w) <= MAX_LENGTH]
+        new = [w for w in short if w not in self.known]
+        if len(self.known) + len(new) > MAX_WORDS or self.characters + sum(map(len, new)) > MAX_CHARACTERS:
+            self.known.clear()
+            self.characters, new = 0, short
+        self.characters += sum(map(len, new))
+        usual = self.tree.characters.issuperset
+        for some in together([w for w in new if usual(w)], TOGETHER_WORDS):
+            self.known.update(zip(some, self.tree.search(some)))
+        for word in new:
+            # Characters without a piece, or two best paths, of which the lattice's search takes the first.
+            if word not in self.known or self.known[word][1] < 1e-6:
+                self.known[word] = self._search(word)
 
     def _choose(self, words: list[str], found: list[Word]) -> list[tuple[float, dict[int, Path]]]:
         """The n best segmentations: their score, and the words that don't take their best path.
@@ -162,14 +235,26 @@ class Segmenter:
 
     def n_best(self, text: str) -> list[Path]:
         """The n best segmentations with their scores, best first."""
-        words, found = self._split(text)
-        paths = []
-        for score, changed in self._choose(words, found):
-            ids = [w[2] for w in found]
-            for k, path in changed.items():
-                ids[k] = path[1]
-            paths.append((score, tuple(chain.from_iterable(ids))))
-        return paths
+        return next(self.n_best_of_all([text]))
+
+    def n_best_of_all(self, texts: list[str]) -> Iterator[list[Path]]:
+        """``n_best`` of each text. New words of many texts are searched together."""
+        get, split = self.known.get, self.lattice.words.findall
+        for some in together(texts, TOGETHER_TEXTS):
+            # A text begins with a space, as the model expects.
+            split_texts = [split(SPACE + text.replace(" ", SPACE)) if text else [] for text in some]
+            self._learn(set(chain.from_iterable(split_texts)))
+            for words in split_texts:
+                found = [get(w) or self._search(w) for w in words]
+                usual = [w[2] for w in found]
+                best, paths = list(chain.from_iterable(usual)), []
+                for score, changed in self._choose(words, found):
+                    ids = best.copy()
+                    for k in sorted(changed, reverse=True):
+                        start = sum(map(len, usual[:k]))
+                        ids[start:start + len(usual[k])] = changed[k][1]
+                    paths.append((score, tuple(ids)))
+                yield paths
 
     def decode(self, ids) -> str:
         return b"".join(map(self.lattice.text.__getitem__, ids)).decode("utf-8", "replace")[1:]
@@ -224,8 +309,8 @@ def encode(docs: DataFrame, model_file: str, text: str = "text", n: int = N_BEST
                 for at in range(0, len(batch), BATCH_TEXTS):
                     texts = [x or "" for x in batch.slice(at, BATCH_TEXTS).to_pylist()]
                     ids, scores, restored, others = [], [], [], []
-                    for x in texts:
-                        (_, best), *other = found = own.n_best(x)
+                    for x, found in zip(texts, own.n_best_of_all(texts)):
+                        (_, best), *other = found
                         ids.append(np.array(best, np.int32))
                         scores.append([score for score, _ in found])
                         others.append([np.array(path, np.int32) for _, path in other])

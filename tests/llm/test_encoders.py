@@ -84,6 +84,22 @@ def test_best_segmentations(text, n):
     assert all(segmenter.decode(ids) == text for _, ids in found)
 
 
+def test_new_words_are_searched_together(monkeypatch):
+    segmenter = segment.Segmenter(segment.default_model(), 2)
+    # Made-up words, some with characters that no piece has.
+    words = [f"{a}{b}{c}" for a in ("the", "Ré", "x", "☃") for b in ("tion", "ßa", "\0", "qqq") for c in ("ing", "", "漢e")]
+    texts = [" ".join(words[k:] + words[:k]) for k in range(3)] + ["", "a"]
+    alone, n_best = [], segment.Lattice.n_best
+    monkeypatch.setattr(segment.Lattice, "n_best", lambda self, word, n: alone.append(word) or n_best(self, word, n))
+    found = list(segmenter.n_best_of_all(texts))
+    usual = {w for w in alone if not set(w) & set("☃漢\0")}
+    assert len(usual) <= len(texts)  # only where a text's second segmentation differs from its best one
+    for word, (score, loss, ids) in segmenter.known.items():
+        first, *other = n_best(segmenter.lattice, word, 2)
+        assert (score, ids) == first and loss == (score - other[0][0] if other else float("inf"))
+    assert all(segmenter.decode(ids) == text for text, paths in zip(texts, found, strict=True) for _, ids in paths)
+
+
 def test_segmenter_forgets_long_words():
     segmenter = segment.Segmenter(segment.default_model(), 2)
     segmenter.n_best("short words and " + "x" * 1000)
