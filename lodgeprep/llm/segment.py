@@ -19,11 +19,13 @@ import heapq
 import os
 import re
 import string
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import lru_cache
-from itertools import accumulate, chain, groupby
+from itertools import accumulate, chain, compress, groupby
 from threading import Timer
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +39,7 @@ SPACE = "▁"
 N_BEST = 2
 #: Words whose segmentations a Python worker remembers, and their characters in all; beyond either the
 #: memory starts anew. Longer words aren't remembered: without spaces, a whole text is one word.
-MAX_WORDS, MAX_CHARACTERS, MAX_LENGTH = 900_000, 15_000_000, 60
+MAX_WORDS, MAX_CHARACTERS, MAX_LENGTH = 400_000, 15_000_000, 60
 BATCH_TEXTS = 500
 #: Characters of the texts, and of the new words, that are searched together (and one more text or word).
 TOGETHER_TEXTS, TOGETHER_WORDS = 500_000, 100_000
@@ -49,6 +51,58 @@ Path = tuple[float, tuple[int, ...]]
 Word = tuple[float, float, tuple[int, ...]]
 
 
+class Found(NamedTuple):
+    """What ``Word`` has, for many words."""
+
+    scores: np.ndarray
+    losses: np.ndarray
+    ids: np.ndarray  #: of all words, one after another
+    till: np.ndarray  #: 0, and where the ids of each word end
+
+
+class Memory(Mapping[str, Word]):
+    """Words in the order in which they came. Numbers lie in arrays, as objects take several times the memory."""
+
+    def __init__(self):
+        self.numbers: dict[str, int] = {}
+        self.scores, self.losses, self.ids, self.till = array("d"), array("d"), array("i"), array("q", [0])
+
+    def __len__(self) -> int:
+        return len(self.numbers)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.numbers)
+
+    def __contains__(self, word: object) -> bool:
+        return word in self.numbers
+
+    def __getitem__(self, word: str) -> Word:
+        k = self.numbers[word]
+        return self.scores[k], self.losses[k], tuple(self.ids[self.till[k]: self.till[k + 1]])
+
+    def add(self, words: Iterable[str], found: Found) -> None:
+        """Words that aren't there yet."""
+        self.numbers.update(zip(words, range(len(self), len(self) + len(found.scores)), strict=True))
+        self.till.frombytes((found.till[1:] + len(self.ids)).astype(np.int64).tobytes())
+        self.scores.frombytes(found.scores.tobytes())
+        self.losses.frombytes(found.losses.tobytes())
+        self.ids.frombytes(found.ids.astype(np.int32).tobytes())
+
+    def look_up(self, words: list[str]) -> Found:
+        at = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        start, end = (np.frombuffer(self.till, np.int64)[at + k] for k in (0, 1))
+        till = np.concatenate([[0], np.cumsum(end - start)])
+        place = np.repeat(start - till[:-1], end - start) + np.arange(till[-1])
+        return Found(np.frombuffer(self.scores)[at], np.frombuffer(self.losses)[at],
+                     np.frombuffer(self.ids, np.int32)[place], till)
+
+    def forget_last(self, n: int) -> None:
+        for _ in range(n):
+            self.numbers.popitem()
+        del self.scores[len(self):], self.losses[len(self):], self.till[len(self) + 1:]
+        del self.ids[self.till[-1]:]
+
+
 def together(texts: Iterable[str], characters: int) -> Iterator[list[str]]:
     """The texts in groups of about so many characters."""
     for _, group in groupby(zip(accumulate(map(len, texts)), texts), lambda x: x[0] // characters):
@@ -69,13 +123,13 @@ class PieceTree:
         self.steps = np.array(steps, np.int64)
         self.nodes = np.argsort(self.steps) + 1
         self.steps.sort()
-        #: Id and score of the piece that ends at a node. As objects, all paths share the same numbers.
-        self.ids = np.array([pieces.get(x, (-1, 0))[0] for x in nodes], object)
+        #: Id and score of the piece that ends at a node.
+        self.ids = np.array([pieces.get(x, (-1, 0))[0] for x in nodes], np.int32)
         self.scores = np.array([pieces.get(x, (-1, -np.inf))[1] for x in nodes])
         self.depth = max(map(len, pieces))
         self.characters = {piece for piece in pieces if len(piece) == 1}
 
-    def search(self, words: list[str]) -> list[Word]:
+    def search(self, words: list[str]) -> Found:
         """Each of ``words``, which aren't empty and have only ``characters``."""
         sizes = np.array([len(w) for w in words])
         ends = np.cumsum(sizes + 1) - 1  # one place after each word
@@ -113,10 +167,8 @@ class PieceTree:
             path[at] = True
             at = at + length[at]
             at = at[text[at] >= 0]
-        ids = self.ids[node[path, length[path] - 1]].tolist()
-        till = np.cumsum(path)[ends].tolist()
-        return [(score, loss, tuple(ids[a:b])) for score, loss, a, b in zip(
-            best[starts].tolist(), (best - second)[starts].tolist(), [0, *till], till)]
+        return Found(best[starts], best[starts] - second[starts], self.ids[node[path, length[path] - 1]],
+                     np.concatenate([[0], np.cumsum(path)[ends]]))
 
 
 class Lattice:
@@ -196,38 +248,47 @@ class Segmenter:
     def __init__(self, model_file: str, n: int):
         self.lattice, self.n = Lattice(model_file), n
         self.tree = PieceTree(self.lattice.pieces)
-        self.known: dict[str, Word] = {}
+        self.known = Memory()
         self.characters = 0
 
-    def _search(self, word: str) -> Word:
-        (score, ids), *other = self.lattice.n_best(word, 2)
-        return score, score - other[0][0] if other else float("inf"), ids
+    def _search(self, words: list[str]) -> Found:
+        """Each word alone, with any characters."""
+        paths = [self.lattice.n_best(word, 2) for word in words]
+        return Found(np.array([best[0] for best, *_ in paths], float),
+                     np.array([best[0] - other[0][0] if other else np.inf for best, *other in paths], float),
+                     np.array([i for best, *_ in paths for i in best[1]], np.int32),
+                     np.cumsum([0, *(len(best[1]) for best, *_ in paths)]))
 
-    def _learn(self, words: set[str]) -> None:
-        """Remembers ``words``, apart from long ones."""
+    def _learn(self, words: set[str]) -> int:
+        """Remembers ``words``. Returns how many of them are long: they come last, to be forgotten soon."""
         short = [w for w in words if len(w) <= MAX_LENGTH]
         new = [w for w in short if w not in self.known]
         if len(self.known) + len(new) > MAX_WORDS or self.characters + sum(map(len, new)) > MAX_CHARACTERS:
-            self.known.clear()
+            self.known = Memory()
             self.characters, new = 0, short
         self.characters += sum(map(len, new))
         usual = self.tree.characters.issuperset
         for some in together([w for w in new if usual(w)], TOGETHER_WORDS):
-            self.known.update(zip(some, self.tree.search(some)))
-        for word in new:
-            # Characters without a piece, or two best paths, of which the lattice's search takes the first.
-            if word not in self.known or self.known[word][1] < 1e-6:
-                self.known[word] = self._search(word)
-
-    def _choose(self, words: list[str], found: list[Word]) -> list[tuple[float, dict[int, Path]]]:
+            found = self.tree.search(some)
+            # Of two best paths the lattice's search takes the first.
+            clear = found.losses >= 1e-6
+            size = np.diff(found.till)
+            self.known.add(compress(some, clear.tolist()), Found(
+                found.scores[clear], found.losses[clear], found.ids[np.repeat(clear, size)],
+                np.concatenate([[0], np.cumsum(size[clear])])))
+        alone = [w for w in new if w not in self.known]
+        long = [w for w in words if len(w) > MAX_LENGTH]
+        self.known.add(alone + long, self._search(alone + long))
+        return len(long)
+
+    def _choose(self, words: list[str], scores: list[float], loss: list[float]) -> list[tuple[float, dict[int, Path]]]:
         """The n best segmentations: their score, and the words that don't take their best path.
 
         Only the n - 1 words that lose least by their second path can be among those. They are added one
         by one, keeping the n best combinations each time.
         """
-        loss = [w[1] for w in found]
-        ways: list[tuple[float, dict[int, Path]]] = [(sum([w[0] for w in found]), {})]
-        for k in heapq.nsmallest(self.n - 1, range(len(found)), key=loss.__getitem__):
+        ways: list[tuple[float, dict[int, Path]]] = [(sum(scores), {})]
+        for k in heapq.nsmallest(self.n - 1, range(len(words)), key=loss.__getitem__):
             first, *other = self.lattice.n_best(words[k], self.n)
             ways += [(score + path[0] - first[0], changed | {k: path}) for score, changed in ways for path in other]
             ways = heapq.nsmallest(self.n, ways, key=lambda x: -x[0])
@@ -235,28 +296,32 @@ class Segmenter:
 
     def n_best(self, text: str) -> list[Path]:
         """The n best segmentations with their scores, best first."""
-        return next(self.n_best_of_all([text]))
+        return [(score, tuple(ids.tolist())) for score, ids in next(self.n_best_of_all([text]))]
 
-    def n_best_of_all(self, texts: list[str]) -> Iterator[list[Path]]:
-        """``n_best`` of each text. New words of many texts are searched together."""
-        get, split = self.known.get, self.lattice.words.findall
+    def n_best_of_all(self, texts: list[str]) -> Iterator[list[tuple[float, np.ndarray]]]:
+        """``n_best`` of each text, with ids in arrays. New words of many texts are searched together."""
+        split = self.lattice.words.findall
         for some in together(texts, TOGETHER_TEXTS):
             # A text begins with a space, as the model expects.
             split_texts = [split(SPACE + text.replace(" ", SPACE)) if text else [] for text in some]
-            self._learn(set(chain.from_iterable(split_texts)))
+            n_long = self._learn(set(chain.from_iterable(split_texts)))
+            found = self.known.look_up(list(chain.from_iterable(split_texts)))
+            self.known.forget_last(n_long)
+            end = 0
             for words in split_texts:
-                found = [get(w) or self._search(w) for w in words]
-                usual = [w[2] for w in found]
-                best, paths = list(chain.from_iterable(usual)), []
-                for score, changed in self._choose(words, found):
-                    ids = best.copy()
-                    for k in sorted(changed, reverse=True):
-                        start = sum(map(len, usual[:k]))
-                        ids[start:start + len(usual[k])] = changed[k][1]
-                    paths.append((score, tuple(ids)))
+                begin, end = end, end + len(words)
+                till, paths = found.till[begin: end + 1], []
+                for score, changed in self._choose(
+                        words, found.scores[begin:end].tolist(), found.losses[begin:end].tolist()):
+                    parts, at = [], till[0]
+                    for k in sorted(changed):
+                        parts += [found.ids[at: till[k]], np.array(changed[k][1], np.int32)]
+                        at = till[k + 1]
+                    paths.append((score, np.concatenate([*parts, found.ids[at: till[-1]]])))
                 yield paths
 
     def decode(self, ids) -> str:
+        ids = np.asarray(ids, np.int32).tolist()
         return b"".join(map(self.lattice.text.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
@@ -286,6 +351,29 @@ def shared_segmenter(model_file: str, n: int) -> Iterator[Segmenter]:
 
 
 ENCODED = "struct<ids: array<int>, scores: array<double>, restored: boolean, others: array<array<int>>>"
+ENCODED_ARROW = pa.struct([("ids", pa.list_(pa.int32())), ("scores", pa.list_(pa.float64())),
+                           ("restored", pa.bool_()), ("others", pa.list_(pa.list_(pa.int32())))])
+
+
+def encoded_parts(batches: Iterator[pa.Array], model_file: str, n: int) -> Iterator[pa.Array]:
+    """What ``encode`` adds to each text, in parts of at most ``BATCH_TEXTS``: the ids of a whole batch
+    would take much memory here and in the executor."""
+    with shared_segmenter(model_file, n) as own:
+        for batch in batches:
+            for at in range(0, len(batch), BATCH_TEXTS):
+                texts = [x or "" for x in batch.slice(at, BATCH_TEXTS).to_pylist()]
+                ids, scores, restored, others = [], [], [], []
+                for x, found in zip(texts, own.n_best_of_all(texts)):
+                    (_, best), *other = found
+                    ids.append(best)
+                    scores.append([score for score, _ in found])
+                    others.append([path for _, path in other])
+                    restored.append(all(own.decode(path) == x for _, path in found))
+                till = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                yield pa.StructArray.from_arrays(
+                    [pa.ListArray.from_arrays(pa.array(till), pa.array(np.concatenate(ids))),
+                     pa.array(scores, pa.list_(pa.float64())), pa.array(restored),
+                     pa.array(others, ENCODED_ARROW.field("others").type)], fields=list(ENCODED_ARROW))
 
 
 def encode(docs: DataFrame, model_file: str, text: str = "text", n: int = N_BEST,
@@ -298,29 +386,9 @@ def encode(docs: DataFrame, model_file: str, text: str = "text", n: int = N_BEST
     NULL and empty texts have no ids and the score 0. A space mark of the model in a text comes back
     as a space.
     """
-    kind = pa.struct([("ids", pa.list_(pa.int32())), ("scores", pa.list_(pa.float64())),
-                      ("restored", pa.bool_()), ("others", pa.list_(pa.list_(pa.int32())))])
-
     @F.arrow_udf(ENCODED)
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        with shared_segmenter(model_file, n) as own:
-            for batch in batches:
-                parts = []
-                for at in range(0, len(batch), BATCH_TEXTS):
-                    texts = [x or "" for x in batch.slice(at, BATCH_TEXTS).to_pylist()]
-                    ids, scores, restored, others = [], [], [], []
-                    for x, found in zip(texts, own.n_best_of_all(texts)):
-                        (_, best), *other = found
-                        ids.append(np.array(best, np.int32))
-                        scores.append([score for score, _ in found])
-                        others.append([np.array(path, np.int32) for _, path in other])
-                        restored.append(all(own.decode(path) == x for _, path in found))
-                    till = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                    parts.append(pa.StructArray.from_arrays(
-                        [pa.ListArray.from_arrays(pa.array(till), pa.array(np.concatenate(ids))),
-                         pa.array(scores, pa.list_(pa.float64())), pa.array(restored),
-                         pa.array(others, kind.field("others").type)], fields=list(kind)))
-                yield pa.concat_arrays(parts) if parts else pa.array([], kind)
+        yield from encoded_parts(batches, model_file, n)
 
     return docs.withColumn(to, encoded(F.col(text)))
 

@@ -1,11 +1,14 @@
 """Token files and SentencePiece segmentation against the tokenizers themselves."""
 
+import gc
 import os
 import time
+import tracemalloc
 import weakref
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -138,6 +141,28 @@ def test_ids_of_all_segmentations(spark):
             segmenter.n_best(r["text"]))
 
 
+def test_many_texts_are_handed_on_in_small_parts(spark):
+    docs = spark.range(2 * segment.BATCH_TEXTS + 7, numPartitions=1).selectExpr("id", "concat('text ', id) AS text")
+    segmenter = segment.Segmenter(segment.default_model(), 2)
+    encoded = segment.encode(docs, segment.default_model()).orderBy("id").collect()
+    assert [tuple(r["encoded"]["ids"]) for r in encoded] == [
+        segmenter.n_best(f"text {i}")[0][1] for i in range(2 * segment.BATCH_TEXTS + 7)]
+    # Spark hands over all texts in one batch.
+    parts = segment.encoded_parts(iter([pa.array([r["text"] for r in encoded])]), segment.default_model(), 2)
+    assert [len(x) for x in parts] == [segment.BATCH_TEXTS, segment.BATCH_TEXTS, 7]
+
+
+def test_remembered_words_take_little_memory():
+    words = [f"word{chr(97 + i % 26)}{i}" for i in range(50_000)]  # made up
+    segmenter = segment.Segmenter(segment.default_model(), 2)
+    tracemalloc.start()
+    segmenter.n_best(" ".join(words))
+    gc.collect()
+    taken = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert len(segmenter.known) == len(words) and taken < 250 * len(words)
+
+
 def test_documents_show_both_segmentations(spark, tmp_path):
     spark.createDataFrame(enumerate([None, *ODD]), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     segmenter = segment.Segmenter(segment.default_model(), 2)
