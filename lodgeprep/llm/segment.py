@@ -39,7 +39,7 @@ SPACE = "▁"
 N_BEST = 2
 #: Words whose segmentations a Python worker remembers, and their characters in all; beyond either the
 #: memory starts anew. Longer words aren't remembered: without spaces, a whole text is one word.
-MAX_WORDS, MAX_CHARACTERS, MAX_LENGTH = 400_000, 15_000_000, 60
+MAX_WORDS, MAX_CHARACTERS, MAX_LENGTH = 250_000, 15_000_000, 60
 BATCH_TEXTS = 500
 #: Characters of the texts, and of the new words, that are searched together (and one more text or word).
 TOGETHER_TEXTS, TOGETHER_WORDS = 500_000, 100_000
@@ -330,7 +330,8 @@ segmenter_of = lru_cache(maxsize=1)(Segmenter)
 
 def _give_up() -> None:
     segmenter_of.cache_clear()
-    gc.collect()  # else Python keeps much of the memory
+    gc.collect()  # else Python and Arrow keep much of the memory
+    pa.default_memory_pool().release_unused()
 
 
 _forget = Timer(0, _give_up)
