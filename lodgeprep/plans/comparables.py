comparable_home_prices: homes out of reach are dropped before the sort by distance

Symptom: The search for the nearest homes sorts every pair of a home and a candidate; with little memory per task this sort spills to disk.
Evidence: On 32,000 listings the join made 9.4 million pairs. Most were further apart than the side of a cube, so they could not settle a home, yet all were sorted. The largest task held 292 MB.
Fix: Pairs further apart than one cube side are filtered out in the join, except at the last size, where one cube holds everything. A home is settled when enough pairs remain, which is the same condition as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 742 -> 551 s, shuffle 1.31 -> 1.07 GB, spill 2.22 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 30 -> 13 s, peak JVM execution memory of a task 881 -> 747 MB; at 6 GB of input CPU 3540 -> 2025 s, shuffle 8.94 -> 6.48 GB, spill 31.80 -> 8.40 GB, read 0.30 -> 0.30 GB, longest task 97 -> 42 s, peak JVM execution memory of a task 3137 -> 1778 MB; with hot keys, at 1 GB of input CPU 686 -> 524 s, shuffle 1.31 -> 1.07 GB, spill 2.22 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 881 -> 713 MB.

@@ -4,7 +4,7 @@ The search is exact and never compares all homes. Homes lie in cubes on the unit
 sizes, each twice as large as the one before. A home starts at the smallest size at which its own cube
 holds enough comparable homes, so dense and sparse areas look at about equally many. It is compared with
 the homes in its cube and the 26 around it. Whatever lies outside of these is further away than the side
-of a cube; if not all neighbours found are nearer than that, the home is tried again one size up.
+of a cube, so only homes nearer than that count; if they are too few, the home is tried again one size up.
 
 All joins are sorted on both sides. The joined tables grow with the feed and hold much that repeats: a few
 compressed MB, which would look small enough to broadcast, are hundreds in memory.
@@ -85,14 +85,14 @@ def nearest_homes(homes: DataFrame, n: int = NEAREST) -> DataFrame:
                             F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), *CUBE,
                             F.explode(F.array(*map(F.lit, used))).alias("size")).select("*", *above).drop(*CUBE)
         km = haversine_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon"))
-        nearest = (asked.join(near.hint("merge"), cube).where("near_id <> id").withColumn("km", km)
+        side = SIDE * F.pow(F.lit(2.0), "size")
+        # Homes further away settle nothing. Most of the pairs are such, so they go before the sort by distance.
+        reached = (F.col("size") == SIZES - 1) | (2 * F.sin(km / (2 * EARTH_RADIUS_KM)) < side * (1 - 1e-9))
+        nearest = (asked.join(near.hint("merge"), cube).where("near_id <> id").where(reached).withColumn("km", km)
                    .select(*of, "size", "km", "near_id", "near_price")
                    .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).checkpoint())
-        side = SIDE * F.pow(F.lit(2.0), "size")
-        chord = 2 * F.sin(F.col("km") / (2 * EARTH_RADIUS_KM))
-        done = (nearest.groupBy(*of, "size").agg(F.count("*").alias("n"), F.max(chord).alias("far"))
-                .where((F.col("size") == SIZES - 1) | ((F.col("n") == n) & (F.col("far") < side * (1 - 1e-9))))
-                .select(*of).hint("merge"))
+        done = (nearest.groupBy(*of, "size").agg(F.count("*").alias("n"))
+                .where((F.col("size") == SIZES - 1) | (F.col("n") == n)).select(*of).hint("merge"))
         found.append(nearest.join(done, of, "left_semi").drop("size", "rank"))
         left = (left.where(F.col("size") < SIZES - 1).join(done, of, "left_anti")
                 .withColumn("size", F.col("size") + 1).checkpoint())

@@ -4,7 +4,7 @@ import math
 import random
 from statistics import median
 
-from lodgeprep.plans.comparables import comparable_home_prices
+from lodgeprep.plans.comparables import SIDE, SIZES, comparable_home_prices, nearest_homes
 
 
 def km(a, b):
@@ -44,3 +44,19 @@ def test_growing_tables_are_not_broadcast(spark):
     assert len(found.collect()) == 300
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_only_homes_in_reach_are_ranked(spark, monkeypatch):
+    seen = []
+    frame = type(spark.range(0))
+    keep = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df: seen.append(keep(df)) or seen[-1])
+    # The cube of home 0 is full of its own prices, and the others begin 1.3 cubes further north.
+    homes = [(0, at, 1.0 + i) for at in (0.0, 0.0001) for i in range(10)] + [(i, 0.0015 + i / 1e5, 5.0) for i in range(1, 31)]
+    found = nearest_homes(spark.createDataFrame(
+        [(i, at, 1.0, "room", 2, price) for i, at, price in homes],
+        "id long, latitude double, longitude double, room_type string, accommodates int, price double"))
+    assert found.count() == 32 * 10
+    ranked = [r for df in seen if "near_id" in df.columns for r in df.collect()]
+    assert ranked
+    assert all(r["size"] == SIZES - 1 or 2 * math.sin(r.km / 2 / 6371) < SIDE * 2 ** r["size"] for r in ranked)
