merge_detailed_feeds: rows without a copy no longer go through the shuffle

Symptom: The merge shuffles far more than it reads. Every row, long descriptions included, is shuffled to find the few exact copies, and the shuffled rows are read twice: for the mean of the minimum nights and for the result.
Evidence: For 59 MB of input, 170 MB were shuffled and 340 MB read. Of 217,000 rows about 1,800 can have a copy.
Fix: A hash of the short columns shows which rows may have a copy, and only these are shuffled and compared as a whole. The hashes are folded into at most about a million numbers, so what is broadcast stays small at any data size. conform_schema now checks number text in a projection of its own; otherwise the generated code outgrew the JVM's limit for one method.
Effect: at 1 GB of input CPU 918 -> 772 s, shuffle 1.70 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 1.09 GB, longest task 26 -> 34 s, peak JVM execution memory of a task 277 -> 42 MB; at 6 GB of input CPU 3731 -> 3077 s, shuffle 10.25 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 6.54 GB, longest task 26 -> 46 s, peak JVM execution memory of a task 520 -> 138 MB; with hot keys, at 1 GB of input CPU 807 -> 644 s, shuffle 1.70 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 1.09 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 277 -> 42 MB.

@@ -126,15 +126,24 @@ def _named_number_text(c: str, strip: str, prefix: str) -> Column:
     return number_text(c, strip).alias(f"{prefix}{c}")
 
 
-def parse_as(c: Column | str, data_type: str, strip: str = "") -> Column:
-    """Lenient typed parse used by schema conformance: integers truncate, doubles keep fractions."""
+def is_numeric(data_type: str) -> bool:
+    t = data_type.lower()
+    return t in _INTEGER_TYPES or t in ("double", "float") or t.startswith("decimal")
+
+
+def text_as(n: Column | str, data_type: str) -> Column:
+    """Already validated number text to a numeric type: integers truncate, doubles keep fractions."""
     t = data_type.lower()
     if t in _INTEGER_TYPES:
-        return parse_integer(c, t, strip)
-    if t in ("double", "float"):
-        return parse_double(c, strip).cast(t)
-    if t.startswith("decimal"):
-        return number_text(c, strip).try_cast(t)
+        return text_to_integer(n, t)
+    return _col(n).try_cast(t) if t.startswith("decimal") else text_to_double(n).cast(t)
+
+
+def parse_as(c: Column | str, data_type: str, strip: str = "") -> Column:
+    """Lenient typed parse: integers truncate, doubles keep fractions."""
+    t = data_type.lower()
+    if is_numeric(t):
+        return text_as(number_text(c, strip), t)
     if t == "string":
         return _col(c).cast("string")
     return _col(c).try_cast(t)

@@ -28,6 +28,25 @@ def drop_duplicates(df: DataFrame, subset: Sequence[str] | None = None) -> DataF
     return df.dropDuplicates(list(subset) if subset else None)
 
 
+#: How many numbers ``drop_rare_duplicates`` sends to every task at most.
+SLOTS = 2 ** 20
+
+
+def drop_rare_duplicates(df: DataFrame, compared: Sequence[str]) -> DataFrame:
+    """``drop_duplicates`` for wide rows of which few repeat: only rows that may have a copy are shuffled.
+
+    Copies have the same hash of the ``compared`` columns; choose short ones that seldom all agree. The
+    hashes that occur more than once are folded into ``SLOTS`` numbers, so the table that is broadcast
+    stays small at any size of ``df``. Rows that share a number by chance are compared like the others.
+    """
+    hashed = F.xxhash64(*compared)
+    repeated = (df.groupBy(hashed.alias("hash")).count().where("count > 1")
+                .select(F.pmod("hash", F.lit(SLOTS)).alias("slot")).distinct())
+    rows = df.withColumn("slot", F.pmod(hashed, F.lit(SLOTS)))
+    alone, maybe = (rows.join(F.broadcast(repeated), "slot", how).drop("slot") for how in ("left_anti", "left_semi"))
+    return alone.unionByName(drop_duplicates(maybe))
+
+
 def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drops rows with NULL in any listed column; empty text stays.
 

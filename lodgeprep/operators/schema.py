@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lodgeprep.functions.parsing import parse_as
+from lodgeprep.functions.parsing import is_numeric, parse_as, text_as, with_number_text
 from lodgeprep.functions.recode import choose_by_key, draw_key
 
 
@@ -31,11 +31,16 @@ def cast_columns(df: DataFrame, types: Mapping[str, str],
 
 
 def conform_schema(df: DataFrame, schema: StructType | str) -> DataFrame:
-    """Cast every field the schema names, in one projection; other columns and the order stay."""
+    """Cast every field the schema names; other columns and the order stay.
+
+    Number text is checked in a projection of its own, once for each column.
+    """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     wanted = {f.name: f.dataType.simpleString() for f in schema.fields}
-    return df.select(*[
+    numbers = {c: "" for c in df.columns if is_numeric(wanted.get(c, ""))}
+    return with_number_text(df, numbers).select(*[
+        text_as(f"_n_{c}", wanted[c]).alias(c) if c in numbers else
         parse_as(F.col(c), wanted[c]).alias(c) if c in wanted else F.col(c) for c in df.columns])
 
 

@@ -24,7 +24,7 @@ from lodgeprep.functions.parsing import (parse_double, strip_blanks, text_to_dec
 from lodgeprep.functions.recode import (MONTH_NAMES, flag_to_label, month_name, month_title, recode,
                                         replace_values, rescale_score)
 from lodgeprep.operators.impute import fitted_statistic, replace_sentinels
-from lodgeprep.operators.rows import drop_duplicates, drop_missing, union_feeds
+from lodgeprep.operators.rows import drop_duplicates, drop_missing, drop_rare_duplicates, union_feeds
 from lodgeprep.operators.schema import as_text, backfill_columns, conform_schema, select_columns
 from lodgeprep.plans import sqlexpr as S
 from lodgeprep.sources import feeds
@@ -248,7 +248,8 @@ def merge_detailed_feeds(historical: DataFrame, latest: DataFrame) -> DataFrame:
     The latest feed is partly recoded already, so its own policy and month texts are known too.
     Missing minimum nights take the exact mean of all parsed values, rounded half to even.
     """
-    rows = drop_duplicates(project_union(historical, latest, DETAIL41))
+    rows = drop_rare_duplicates(project_union(historical, latest, DETAIL41),
+                                [c for c in DETAIL41 if c not in ("description", "amenities")])
     plain = {c: F.translate(c, "$,", "") for c in ("price", "security_deposit", "extra_people")}
     month = F.lower(strip_blanks("month"))
     texts = {m: name for m, name in zip(BACKFILL_DOMAINS["month"], MONTH_NAMES, strict=True)}

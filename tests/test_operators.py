@@ -115,3 +115,23 @@ def test_mean_counts_values_beyond_exact_decimals(spark):
     df = spark.createDataFrame([(1e29,), (2.0,), (None,)], "v double")
     assert df.agg(impute.exact_mean(F.col("v"))).first()[0] == (1e29 + 2) / 2
     assert df.where("v < 3").agg(impute.exact_mean(F.col("v"))).first()[0] == 2.0
+
+
+def test_rare_duplicates_are_dropped_like_all_others(spark):
+    # Made-up rows: copies, a row with very many copies, NULLs in either column, and rows that differ in the long text only.
+    data = [(i, str(i), None, "long") for i in range(50)] + [(1, "1", None, "long"), (2, None, "2", "long")] * 2
+    data += [(7, "a", "b", "same")] * 500 + [(7, "a", "b", t) for t in ("other", None, None, "")] + [(None,) * 4] * 3
+    df = spark.createDataFrame(data, "id int, a string, b string, text string").repartition(4)
+    for frame in (df, df.limit(0)):
+        found = rows.drop_rare_duplicates(frame, ["id", "a", "b"])
+        assert found.schema == frame.schema
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, rows.drop_duplicates(frame).collect()))
+
+
+def test_rows_without_a_copy_are_not_shuffled(spark, monkeypatch):
+    seen = []
+    drop = rows.drop_duplicates
+    monkeypatch.setattr(rows, "drop_duplicates", lambda df: seen.append(df) or drop(df))
+    df = spark.range(1000).selectExpr("id", "repeat('x', 100) AS text")
+    assert rows.drop_rare_duplicates(df.union(df.where("id < 5")), ["id"]).count() == 1000
+    assert 10 <= seen[0].count() < 50

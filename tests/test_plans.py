@@ -23,3 +23,8 @@ def test_sample_filter_runs_before_the_shuffle(spark, folder):
     plan = _plan(reports.sample_clean_listings(h, l_))
     below_shuffle = plan.split("Exchange hashpartitioning", 1)[1]
     assert "xxhash64" in below_shuffle
+
+
+def test_detailed_merge_lets_rows_without_a_copy_past_the_shuffle(spark, folder):
+    h, l_ = feeds.listing_history(spark, folder), feeds.listing_latest(spark, folder)
+    assert "LeftAnti, BuildRight" in _plan(cleaning.merge_detailed_feeds(h, l_))
